@@ -86,3 +86,6 @@ SELECT lot_id, auction_id, seller_id, buyer_id, auction_date, industry, category
 CURATE_LOT_BIDS_SQL = f"""WITH {S.CLEAN_BIDS}
 SELECT bid_id, lot_id, bidder_id, bid_at, amount, bid_type FROM clean_bids
 WHERE lot_id IN (SELECT lot_id FROM lots)"""
+
+
+QUERIES = ("curate_survey_responses", "curate_lots", "curate_lot_bids")

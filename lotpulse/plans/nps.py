@@ -441,3 +441,6 @@ SELECT l.nps_score_label, m.metric, coalesce(z.responses, 0) AS responses,
 FROM labels l CROSS JOIN metrics m
 LEFT JOIN sizes z ON z.nps_score_label = l.nps_score_label
 LEFT JOIN stats s ON s.nps_score_label = l.nps_score_label AND s.metric = m.metric"""
+
+
+QUERIES = ("nps_overall", "nps_by_fiscal_year", "nps_headline", "nps_quarterly_trend", "nps_by_dimension", "nps_by_region", "score_distribution", "nps_by_source", "comment_stats_by_label", "segment_tables", "segment_year_over_year", "engagement_value_profile", "behavior_by_label")

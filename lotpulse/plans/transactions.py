@@ -200,3 +200,6 @@ DETRACTOR_TRANSACTION_ROLES_SQL = f"""WITH {_PRIOR},
 rows AS (SELECT * FROM prior WHERE nps_score_label = 'detractor' AND has_prior_txn)
 SELECT txn_role, count(*) AS transactions, quantile_cont(CAST(contract_price AS DOUBLE), 0.5) AS median_price
 FROM rows GROUP BY 1 HAVING (SELECT count(*) FROM rows) >= 5"""
+
+
+QUERIES = ("nearest_transactions", "lot_account_enrichment", "join_prior_transactions", "detractor_transaction_roles")

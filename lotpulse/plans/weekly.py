@@ -601,3 +601,6 @@ SELECT p.rule, p.fiscal_year, p.fiscal_week,
   CASE WHEN p.predicted = 'hit' THEN 'false_positive' ELSE 'false_negative' END AS error,
   l.avg_lot_value, l.construction_pct, l.passenger_pct, l.pct_items_10k_plus, l.construction_alv
 FROM preds p JOIN labelled l USING (fiscal_year, fiscal_week) WHERE NOT p.correct"""
+
+
+QUERIES = ("weekly_summary", "weekly_by_dimension", "weekly_enriched", "weekly_anomalies", "category_stats", "fiscal_year_trend", "top_industries", "outcome_bands", "driver_thresholds", "rule_predictions", "explain_weeks", "class_mean_gaps", "classification_metrics", "misclassified_weeks")
