@@ -94,3 +94,57 @@ CLEAN_BIDS = """clean_bids AS (
   SELECT * REPLACE (lower(trim(bid_type)) AS bid_type)
   FROM (SELECT DISTINCT ON (bid_id) * FROM lot_bids ORDER BY bid_id)
 )"""
+
+
+def normal_tail(z: str) -> str:
+    """P(Z > |z|) by Hart's approximation, as SQL text."""
+    from lotpulse.functions.stats import HART_DENOMINATOR, HART_NUMERATOR, HART_SWITCH, SQRT_2PI
+    a = f"abs({z})"
+
+    def horner(cs):
+        acc = repr(cs[0])
+        for c in cs[1:]:
+            acc = f"({acc}) * {a} + {c!r}"
+        return acc
+    frac = f"({a} + 0.65)"
+    for k in (4, 3, 2, 1):
+        frac = f"({a} + {k}.0 / {frac})"
+    e = f"exp(-{a} * {a} / 2)"
+    return (f"(CASE WHEN {a} > 37 THEN 0.0 WHEN {a} < {HART_SWITCH} "
+            f"THEN {e} * ({horner(HART_NUMERATOR)}) / ({horner(HART_DENOMINATOR)}) "
+            f"ELSE {e} / {frac} / {SQRT_2PI} END)")
+
+
+def two_sided_p(z: str) -> str:
+    return f"least(1.0, 2 * {normal_tail(z)})"
+
+
+def upper_tail(z: str) -> str:
+    return f"(CASE WHEN {z} >= 0 THEN {normal_tail(z)} ELSE 1 - {normal_tail(z)} END)"
+
+
+def pooled_z(da: str, na: str, db: str, nb: str) -> str:
+    p = f"(({da}) + ({db})) / CAST(({na}) + ({nb}) AS DOUBLE)"
+    se = f"sqrt({p} * (1 - {p}) * (1.0 / ({na}) + 1.0 / ({nb})))"
+    return (f"(CASE WHEN ({na}) > 0 AND ({nb}) > 0 THEN CASE WHEN {se} > 0 THEN "
+            f"(({da}) / CAST({na} AS DOUBLE) - ({db}) / CAST({nb} AS DOUBLE)) / {se} ELSE 0.0 END END)")
+
+
+def chi2_tail(x: str, dof: str) -> str:
+    even = (f"exp(-({x}) / 2) * list_sum(list_transform(range(0, CAST({dof} // 2 AS BIGINT)), "
+            f"lambda i: exp(i * ln(({x}) / 2) - lgamma(i + 1))))")
+    odd = (f"2 * {normal_tail(f'sqrt({x})')} + coalesce(list_sum(list_transform(range(1, CAST(({dof} - 1) // 2 + 1 AS BIGINT)), "
+           f"lambda r: exp(ln(2) - ({x}) / 2 - 0.5 * ln(2 * pi()) + (2 * r - 1) * ln(sqrt({x})) "
+           f"- (lgamma(2 * r + 1) - r * ln(2) - lgamma(r + 1))))), 0)")
+    return (f"(CASE WHEN ({x}) <= 0 THEN 1.0 ELSE least(1.0, CASE WHEN ({dof}) % 2 = 0 "
+            f"THEN {even} ELSE {odd} END) END)")
+
+
+def fisher_p(a: str, r1: str, r2: str, c1: str) -> str:
+    """Two-sided Fisher p over the full support, as a scalar SQL expression."""
+    def lp(x):
+        return f"-(lgamma({x} + 1) + lgamma({r1} - {x} + 1) + lgamma({c1} - {x} + 1) + lgamma({r2} - {c1} + {x} + 1))"
+    support = f"range(CAST(greatest(0, {c1} - {r2}) AS BIGINT), CAST(least({r1}, {c1}) + 1 AS BIGINT))"
+    obs = lp(a)
+    return (f"least(1.0, list_sum(list_transform({support}, lambda x: CASE WHEN {lp('x')} <= {obs} + ln(1 + 1e-7) "
+            f"THEN exp({lp('x')} - {obs}) ELSE 0 END)) / list_sum(list_transform({support}, lambda x: exp({lp('x')} - {obs}))))")
