@@ -390,6 +390,124 @@ def misclassified_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("rule", *WEEK)
 
 
+# ---------------------------------------------------------------- geography matrix
+
+GEO_KINDS = (("region", "region_id"), ("district", "district_id"), ("territory", "territory_id"))
+
+
+def geo_ids(territories: DataFrame) -> dict[str, list[int]]:
+    """Ids of each geography kind in the territories table (a fixed dimension table, so its
+    distinct ids are a small list that defines the output schema)."""
+    rows = territories.select(*[F.collect_set(c).alias(k) for k, c in GEO_KINDS]).first()
+    return {k: sorted(rows[k]) for k, _ in GEO_KINDS}
+
+
+def geo_matrix_of(lots: DataFrame, territories: DataFrame, week_rows: DataFrame) -> DataFrame:
+    ids = geo_ids(territories)
+    geo = lots.join(territories.select("territory_id", "district_id", "region_id"), "territory_id")
+    week_n = F.count(F.lit(1))
+    aggs = [week_n.alias("_n")]
+    cols = []
+    for kind, c in GEO_KINDS:
+        for i in ids[kind]:
+            member = F.col(c) == i
+            aggs += [F.count_if(member).alias(f"_{kind}_{i}_n"),
+                     F.avg(F.when(member, _price()).cast("double")).alias(f"_{kind}_{i}_alv")]
+            cols += [F.coalesce(_ratio(F.col(f"_{kind}_{i}_n") * 100, F.col("_n")), F.lit(0.0))
+                     .alias(f"share_{kind}_{i}"),
+                     F.coalesce(F.col(f"_{kind}_{i}_alv"), F.lit(0.0)).alias(f"alv_{kind}_{i}")]
+    agg = geo.groupBy(*WEEK).agg(*aggs)
+    return week_rows.select(*WEEK).join(agg, WEEK, "left").select(*WEEK, *cols)
+
+
+def geo_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide weekly matrix of item share and ALV per region, district and territory id."""
+    t = Tables(spark, data_dir)
+    return geo_matrix_of(weekly_lots(t), t.territories, weeks(t.week_goals))
+
+
+def dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct regions, districts and territories reached by sold lots."""
+    t = Tables(spark, data_dir)
+    geo = sold_lots(t.lots).select("territory_id").join(
+        t.territories.select("territory_id", "district_id", "region_id"), "territory_id")
+    return geo.agg(F.count_distinct("region_id").alias("regions"),
+                   F.count_distinct("district_id").alias("districts"),
+                   F.count_distinct("territory_id").alias("territories"))
+
+
+# ---------------------------------------------------------------- class balance
+
+def class_balance_of(labelled: DataFrame, responses: DataFrame) -> DataFrame:
+    from lotpulse.functions.calendar import yyyymmdd
+    week = labelled.select(F.lit("week_hit").alias("target"),
+                           (F.col("goal_status") == "hit").cast("int").alias("y"),
+                           (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("int").alias("period"))
+    det = (responses.where(F.col("nps_score_label").isin("detractor", "promoter"))
+           .select(F.lit("detractor").alias("target"),
+                   (F.col("nps_score_label") == "detractor").cast("int").alias("y"),
+                   yyyymmdd(F.col("nps_submitted_date")).alias("period")))
+    agg = week.unionByName(det).groupBy("target").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("y").cast("long").alias("positives"),
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"))
+    names = labelled.sparkSession.createDataFrame([("week_hit",), ("detractor",)], "target string")
+    share = F.col("positives") / F.col("rows")
+    out = names.join(agg, "target", "left").select(
+        "target", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
+        F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+        (F.coalesce("rows", F.lit(0)) - F.coalesce("positives", F.lit(0))).cast("long").alias("negatives"),
+        F.when(F.col("rows") > 0, share).alias("positive_share"), "first_period", "last_period")
+    return out.withColumn("baseline_accuracy", F.greatest(F.col("positive_share"), 1 - F.col("positive_share")))
+
+
+def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts, shares, period range and majority baseline for the week and survey targets."""
+    from lotpulse.operators.curation import valid_responses
+    t = Tables(spark, data_dir)
+    return class_balance_of(labelled_weeks(t), valid_responses(t.survey_responses))
+
+
+# ---------------------------------------------------------------- explanation report
+
+REPORT_COLUMNS = ["fiscal_year", "fiscal_week", "total_items_sold", "avg_lot_value", "alv_target",
+                  "goal_status", "outcome", "top_revenue_industry", "anomaly_industry",
+                  "anomaly_pct_above_typical", "drivers_met", "met_drivers", "missed_drivers"]
+
+
+def explanation_report_of(enriched: DataFrame, anomalies: DataFrame, explained: DataFrame) -> DataFrame:
+    drivers = explained.groupBy(*WEEK).agg(
+        F.count_if("met").cast("int").alias("drivers_met"),
+        F.array_sort(F.collect_list(F.when(F.col("met"), F.col("driver")))).alias("met_drivers"),
+        F.array_sort(F.collect_list(F.when(~F.col("met"), F.col("driver")))).alias("missed_drivers"))
+    active = enriched.where("has_auctions")
+    return (active.join(anomalies, WEEK, "left").join(drivers, WEEK, "left")
+            .withColumn("outcome", outcome_of(F.col("avg_lot_value")))
+            .select(*REPORT_COLUMNS))
+
+
+def weekly_explanation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per active week: metrics, goal outcome, top industry, anomaly and the drivers
+    met or missed. Written as CSV (driver lists joined by ';') and returned as read back."""
+    from pyspark.sql import types as T
+
+    from lotpulse.session import run_dir
+    from lotpulse.sources.export import read_csv, write_csv
+    t = Tables(spark, data_dir)
+    lots = with_geography(weekly_lots(t), t.territories).cache()
+    enriched = enriched_of(lots, weeks(t.week_goals)).cache()
+    labelled = enriched.where(F.col("goal_status").isin("hit", "miss"))
+    report = explanation_report_of(enriched, anomalies_of(lots), explain_of(enriched, thresholds_of(labelled)))
+    path = f"{run_dir(spark, 'weekly_report')}/report"
+    flat = report.withColumns({c: F.array_join(c, ";") for c in ("met_drivers", "missed_drivers")})
+    write_csv(flat, path, REPORT_COLUMNS)
+    schema = T.StructType([T.StructField(f.name, T.StringType() if f.name.endswith("_drivers") else f.dataType)
+                           for f in report.schema.fields])
+    back = read_csv(spark, path, schema)
+    as_list = lambda c: F.when(F.coalesce(F.col(c), F.lit("")) == "", F.array().cast("array<string>")).otherwise(
+        F.split(F.col(c), ";"))
+    return back.withColumns({c: as_list(c) for c in ("met_drivers", "missed_drivers")})
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WEEKLY_LOTS = f"""{S.SOLD}, {S.WEEK_DAYS},
@@ -603,4 +721,60 @@ SELECT p.rule, p.fiscal_year, p.fiscal_week,
 FROM preds p JOIN labelled l USING (fiscal_year, fiscal_week) WHERE NOT p.correct"""
 
 
-QUERIES = ("weekly_summary", "weekly_by_dimension", "weekly_enriched", "weekly_anomalies", "category_stats", "fiscal_year_trend", "top_industries", "outcome_bands", "driver_thresholds", "rule_predictions", "explain_weeks", "class_mean_gaps", "classification_metrics", "misclassified_weeks")
+QUERIES = ("weekly_summary", "weekly_by_dimension", "weekly_enriched", "weekly_anomalies", "category_stats", "fiscal_year_trend", "top_industries", "outcome_bands", "driver_thresholds", "rule_predictions", "explain_weeks", "class_mean_gaps", "classification_metrics", "misclassified_weeks",
+           "geo_feature_matrix", "dimension_cardinality", "class_balance", "weekly_explanation_report")
+
+_GEO_REF = f"""geo AS (SELECT l.*, t.district_id AS d_id, t.region_id AS r_id FROM wlots l
+  JOIN territories t ON t.territory_id = l.territory_id)"""
+
+DIMENSION_CARDINALITY_SQL = f"""WITH {S.SOLD}
+SELECT count(DISTINCT t.region_id) AS regions, count(DISTINCT t.district_id) AS districts,
+  count(DISTINCT t.territory_id) AS territories
+FROM sold s JOIN territories t USING (territory_id)"""
+
+CLASS_BALANCE_SQL = f"""WITH {_WEEKLY_LOTS}, {_ENRICHED}, {S.VALID},
+rows AS (
+  SELECT 'week_hit' AS target, CAST(goal_status = 'hit' AS INTEGER) AS y, fiscal_year * 100 + fiscal_week AS period FROM labelled
+  UNION ALL
+  SELECT 'detractor', CAST(nps_score_label = 'detractor' AS INTEGER),
+    year(nps_submitted_date) * 10000 + month(nps_submitted_date) * 100 + day(nps_submitted_date)
+  FROM valid WHERE nps_score_label IN ('detractor', 'promoter')
+),
+names AS (SELECT unnest(['week_hit', 'detractor']) AS target),
+a AS (SELECT target, count(*) AS rows, sum(y) AS positives, min(period) AS first_period, max(period) AS last_period FROM rows GROUP BY 1)
+SELECT n.target, coalesce(a.rows, 0) AS rows, CAST(coalesce(a.positives, 0) AS BIGINT) AS positives,
+  coalesce(a.rows, 0) - coalesce(a.positives, 0) AS negatives,
+  CASE WHEN a.rows > 0 THEN a.positives / CAST(a.rows AS DOUBLE) END AS positive_share,
+  CAST(a.first_period AS INTEGER) AS first_period, CAST(a.last_period AS INTEGER) AS last_period,
+  greatest(a.positives / CAST(a.rows AS DOUBLE), 1 - a.positives / CAST(a.rows AS DOUBLE)) AS baseline_accuracy
+FROM names n LEFT JOIN a USING (target)"""
+
+WEEKLY_EXPLANATION_REPORT_SQL = f"""WITH {_WEEKLY_LOTS}, {_ENRICHED}, {_THRESHOLDS}, ex AS ({_EXPLAIN_UNION}),
+expl AS (
+  SELECT e.fiscal_year, e.fiscal_week, e.driver,
+    coalesce(CASE WHEN e.driver = 'passenger_pct' THEN e.value < 20 ELSE e.value > t.threshold END, false) AS met
+  FROM ex e LEFT JOIN thresholds t USING (driver)
+),
+met_lists AS (
+  SELECT fiscal_year, fiscal_week, CAST(count(*) FILTER (WHERE met) AS INTEGER) AS drivers_met,
+    coalesce(list_sort(list(driver) FILTER (WHERE met)), []) AS met_drivers,
+    coalesce(list_sort(list(driver) FILTER (WHERE NOT met)), []) AS missed_drivers
+  FROM expl GROUP BY 1, 2
+),
+weekly AS (
+  SELECT fiscal_year, fiscal_week, industry, CAST(sum(contract_price) AS DOUBLE) / count(*) AS anomaly_alv
+  FROM wlots WHERE industry IS NOT NULL AND contract_price IS NOT NULL GROUP BY 1, 2, 3
+),
+scored AS (SELECT *, avg(anomaly_alv) OVER (PARTITION BY industry) AS typical_alv FROM weekly),
+anom AS (
+  SELECT fiscal_year, fiscal_week, industry AS anomaly_industry,
+    (anomaly_alv - typical_alv) * 100 / typical_alv AS anomaly_pct_above_typical FROM scored
+  QUALIFY row_number() OVER (PARTITION BY fiscal_year, fiscal_week
+    ORDER BY (anomaly_alv - typical_alv) * 100 / typical_alv DESC, industry) = 1
+)
+SELECT e.fiscal_year, e.fiscal_week, e.total_items_sold, e.avg_lot_value, e.alv_target, e.goal_status,
+  CASE WHEN e.avg_lot_value >= 12000 THEN 'EXCEEDED' WHEN e.avg_lot_value >= 10000 THEN 'HIT' ELSE 'MISSED' END AS outcome,
+  e.top_revenue_industry, a.anomaly_industry, a.anomaly_pct_above_typical, d.drivers_met, d.met_drivers, d.missed_drivers
+FROM enriched e LEFT JOIN anom a USING (fiscal_year, fiscal_week) LEFT JOIN met_lists d USING (fiscal_year, fiscal_week)
+WHERE e.has_auctions"""
+
