@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.calendar import fiscal_quarter, fiscal_year
 from lotpulse.functions.nps import has_text, score_label, valid_score
+from lotpulse.functions.text import tidy
 
 
 def latest_version(df: DataFrame, key: str, order_col: str) -> DataFrame:
@@ -46,8 +47,8 @@ def valid_responses(responses: DataFrame) -> DataFrame:
 
 
 def tidy_text(c: str):
-    """Trimmed, lower-cased text; null stays null."""
-    return F.lower(F.trim(F.col(c)))
+    """Text with surrounding white space removed and lower-cased; null stays null."""
+    return tidy(F.col(c))
 
 
 def current_lots(lots: DataFrame) -> DataFrame:
