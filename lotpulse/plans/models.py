@@ -201,6 +201,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = (base.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
              .join(folded.select("row_id", "fold"), "row_id")
              .withColumn("label", (F.col("goal_status") == "hit").cast("double"))).cache()
+    frame.count()
+
     def evaluate(item):
         name, cols = item
         df = with_vector(frame.fillna(0.0, subset=cols), cols)
@@ -208,7 +210,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         return name, len(cols), mean, 2 * std
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
+    with ThreadPoolExecutor(max_workers=3) as pool:
         results = list(pool.map(evaluate, sets.items()))
     ref = results[0][2]
     return spark.createDataFrame([(n, k, m, s2, m - ref) for n, k, m, s2 in results],

@@ -403,21 +403,25 @@ def geo_ids(territories: DataFrame) -> dict[str, list[int]]:
 
 
 def geo_matrix_of(lots: DataFrame, territories: DataFrame, week_rows: DataFrame) -> DataFrame:
+    """Aggregate in long form (week, kind, id), gather each week's cells into one map (its
+    size is bounded by the territories table) and project the fixed column list from it."""
     ids = geo_ids(territories)
     geo = lots.join(territories.select("territory_id", "district_id", "region_id"), "territory_id")
-    week_n = F.count(F.lit(1))
-    aggs = [week_n.alias("_n")]
+    cells = geo.select(*WEEK, "contract_price", F.explode(F.array(*[
+        F.concat(F.lit(kind + "_"), F.col(c).cast("string")) for kind, c in GEO_KINDS])).alias("_key"))
+    per_cell = cells.groupBy(*WEEK, "_key").agg(F.count(F.lit(1)).alias("_n"),
+                                                F.avg(F.col("contract_price").cast("double")).alias("_alv"))
+    week_n = F.sum("_n").over(Window.partitionBy(*WEEK)) / len(GEO_KINDS)
+    per_cell = per_cell.withColumn("_share", F.col("_n") * 100.0 / week_n)
+    maps = per_cell.groupBy(*WEEK).agg(
+        F.map_from_entries(F.collect_list(F.struct("_key", F.struct("_share", "_alv")))).alias("_m"))
     cols = []
-    for kind, c in GEO_KINDS:
+    for kind, _ in GEO_KINDS:
         for i in ids[kind]:
-            member = F.col(c) == i
-            aggs += [F.count_if(member).alias(f"_{kind}_{i}_n"),
-                     F.avg(F.when(member, _price()).cast("double")).alias(f"_{kind}_{i}_alv")]
-            cols += [F.coalesce(_ratio(F.col(f"_{kind}_{i}_n") * 100, F.col("_n")), F.lit(0.0))
-                     .alias(f"share_{kind}_{i}"),
-                     F.coalesce(F.col(f"_{kind}_{i}_alv"), F.lit(0.0)).alias(f"alv_{kind}_{i}")]
-    agg = geo.groupBy(*WEEK).agg(*aggs)
-    return week_rows.select(*WEEK).join(agg, WEEK, "left").select(*WEEK, *cols)
+            cell = F.element_at(F.col("_m"), F.lit(f"{kind}_{i}"))
+            cols += [F.coalesce(cell["_share"], F.lit(0.0)).alias(f"share_{kind}_{i}"),
+                     F.coalesce(cell["_alv"], F.lit(0.0)).alias(f"alv_{kind}_{i}")]
+    return week_rows.select(*WEEK).join(maps, WEEK, "left").select(*WEEK, *cols)
 
 
 def geo_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
