@@ -278,5 +278,14 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction").cast("int").alias("predicted_detractor"))
 
 
-QUERIES = ("logistic_drivers", "risk_model", "decision_rules", "forest_scorecard", "compare_feature_sets",
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per response and feature, the exact additive attribution (log-odds) of the boosted
+    detractor model's prediction, with the base value and the row's margin."""
+    from lotpulse.operators.treeshap import tree_attributions_of
+    df = survey_frame(Tables(spark, data_dir), include_passives=True)
+    model = booster().fit(df)
+    return tree_attributions_of(model, df, list(FE.NUMERIC_FEATURES))
+
+
+QUERIES = ("tree_attributions", "logistic_drivers", "risk_model", "decision_rules", "forest_scorecard", "compare_feature_sets",
            "compare_rules_to_models", "boosted_model", "score_with_saved_model")
