@@ -65,14 +65,20 @@ def split_bids(bids: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
             distinct.join(known, "lot_id", "left_anti"))
 
 
+def flag_orphans(bids: DataFrame, lots: DataFrame) -> DataFrame:
+    """Distinct bids with ``quarantined`` true when their lot does not exist."""
+    known = lots.select("lot_id").distinct().withColumn("_known", F.lit(True))
+    return (clean_bids(bids).join(known, "lot_id", "left")
+            .withColumn("quarantined", F.col("_known").isNull()).drop("_known"))
+
+
 def curate_lot_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean bid table and the quarantine of bids for unknown lots."""
+    """Write clean bids and the quarantine of bids for unknown lots in one pass, as the two
+    partitions of one table (quarantined=false and quarantined=true)."""
     t = Tables(spark, data_dir)
     out = run_dir(spark, "clean_bids")
-    clean, orphans = split_bids(t.lot_bids, t.lots)
-    _write(clean.select(*BID_COLUMNS), f"{out}/bids")
-    _write(orphans, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/bids").select(*BID_COLUMNS)
+    _write(flag_orphans(t.lot_bids, t.lots).select(*BID_COLUMNS, "quarantined"), f"{out}/bids", ["quarantined"])
+    return spark.read.parquet(f"{out}/bids/quarantined=false").select(*BID_COLUMNS)
 
 
 CURATE_SURVEY_RESPONSES_SQL = f"""WITH {S.VALID}

@@ -139,19 +139,20 @@ def fisher_p(df: DataFrame, key: str) -> DataFrame:
     base = df.withColumns({
         "_lo": F.greatest(lo, mode - span), "_hi": F.least(hi, mode + span),
         "_ref": logp(mode), "_obs": logp(F.col("detractors_a").cast("long"))})
-    support = base.select(key, "n_a", "n_b", "detractors_a", "detractors_b", "_ref", "_obs",
-                          F.explode(F.sequence("_lo", "_hi")).alias("_x"))
-    w = F.exp(logp(F.col("_x")) - F.col("_ref"))
+    support = (base.select(key, "n_a", "n_b", "detractors_a", "detractors_b", "_ref", "_obs",
+                           F.explode(F.sequence("_lo", "_hi")).alias("_x"))
+               .withColumn("_lp", logp(F.col("_x"))))
+    w = F.exp(F.col("_lp") - F.col("_ref"))
     slack = math.log1p(FISHER_SLACK)
     sums = support.groupBy(key).agg(
-        F.sum(F.when(logp(F.col("_x")) <= F.col("_obs") + slack, w).otherwise(0.0)).alias("_in"),
+        F.sum(F.when(F.col("_lp") <= F.col("_obs") + slack, w).otherwise(0.0)).alias("_in"),
         F.sum(w).alias("_all"))
     return df.join(sums, key, "left").withColumn(
         "fisher_p", F.least(F.lit(1.0), F.col("_in") / F.col("_all"))).drop("_in", "_all")
 
 
 def exact_interaction_tests_of(pop: DataFrame) -> DataFrame:
-    counts = pair_counts(pop, interaction_pairs())
+    counts = pair_counts(pop, interaction_pairs()).cache()
     skipped = (F.col("n_a") < MIN_SIDE) | (F.col("n_b") < MIN_SIDE)
     tested = fisher_p(counts.where(~skipped), "pair").select("pair", "fisher_p")
     return counts.join(tested, "pair", "left").select(
@@ -197,7 +198,7 @@ def period_spike_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_sum_of(pop: DataFrame, metrics: tuple[str, ...] = RANK_METRICS) -> DataFrame:
     long_rows = pop.select("is_detractor", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics
-    ])).alias("_m")).select("is_detractor", "_m.metric", "_m.v").where(F.col("v").isNotNull())
+    ])).alias("_m")).select("is_detractor", "_m.metric", "_m.v").where(F.col("v").isNotNull()).cache()
     ranked = ranked_values(value_counts(long_rows, ["metric"], "v", "is_detractor"), ["metric"])
     sums = ranked.groupBy("metric").agg(
         F.sum(F.col("cnt_true") * (F.col("below") + (F.col("cnt") + 1) / 2)).alias("_r1"),
@@ -301,7 +302,7 @@ def proximity_of(pop: DataFrame, nearest: DataFrame, days: int = 30) -> DataFram
         F.struct(F.lit("prior_vs_none").alias("test"), F.col("a1").alias("n_a"), F.col("b1").alias("detractors_a"),
                  F.col("a2").alias("n_b"), F.col("b2").alias("detractors_b")),
         F.struct(F.lit("within_30_days").alias("test"), F.col("a3").alias("n_a"), F.col("b3").alias("detractors_a"),
-                 F.col("a4").alias("n_b"), F.col("b4").alias("detractors_b")))).alias("_t")).select("_t.*")
+                 F.col("a4").alias("n_b"), F.col("b4").alias("detractors_b")))).alias("_t")).select("_t.*").cache()
     z_rows = z_test_columns(tests.where(F.col("test") == "prior_vs_none")).select(
         "test", "n_a", "detractors_a", "n_b", "detractors_b", F.col("z").alias("statistic"),
         F.when(F.col("z").isNotNull(), F.col("p_value")).alias("p_value"), F.lit(False).alias("skipped"))
