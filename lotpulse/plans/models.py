@@ -287,5 +287,14 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_attributions_of(model, df, list(FE.NUMERIC_FEATURES))
 
 
-QUERIES = ("tree_attributions", "logistic_drivers", "risk_model", "decision_rules", "forest_scorecard", "compare_feature_sets",
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature of the boosted detractor model: mean absolute attribution and its rank,
+    mean attribution above and at-or-below the median value, and the value-attribution
+    correlation."""
+    from lotpulse.operators.treeshap import attribution_direction, attribution_importance
+    attr = tree_attributions(spark, data_dir).cache()
+    return attribution_importance(attr).join(attribution_direction(attr), "feature").orderBy("rank")
+
+
+QUERIES = ("tree_attributions", "attribution_summary", "logistic_drivers", "risk_model", "decision_rules", "forest_scorecard", "compare_feature_sets",
            "compare_rules_to_models", "boosted_model", "score_with_saved_model")

@@ -141,6 +141,21 @@ def export_response_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, RESPONSE_CSV_SCHEMA)
 
 
+def segment_transactions_of(members: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Per segment and account: its members' nearest transactions in role order (buyer, then
+    seller), each once. The list per account holds at most two roles per member response."""
+    rows = members.select("segment", "response_id", "entity_id").join(nearest, "response_id")
+    return (rows.groupBy("segment", "entity_id").agg(F.array_sort(F.collect_set(F.struct(
+        "txn_role", "lot_id", "auction_date", "contract_price", "industry", "days_from_nps"))).alias("transactions")))
+
+
+def segment_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest transactions of each preset segment's accounts, grouped per account."""
+    t = Tables(spark, data_dir)
+    members = members_of(valid_responses(t.survey_responses))
+    return segment_transactions_of(members, nearest_for(t))
+
+
 def account_value() -> Column:
     return (F.coalesce(F.col("bought_hammer_total"), F.lit(0))
             + F.coalesce(F.col("sold_hammer_total"), F.lit(0))).cast("decimal(20,2)")
@@ -258,4 +273,4 @@ FROM (SELECT *, row_number() OVER (PARTITION BY nps_score_label ORDER BY account
 WHERE rank <= 50"""
 
 
-QUERIES = ("segment_members", "segment_coverage", "drilldown_rows", "presentation_table", "export_response_csv", "top_accounts", "top_comments_per_label")
+QUERIES = ("segment_transactions", "segment_members", "segment_coverage", "drilldown_rows", "presentation_table", "export_response_csv", "top_accounts", "top_comments_per_label")
