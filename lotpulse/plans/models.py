@@ -158,7 +158,7 @@ def decision_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_importances(spark: SparkSession, names: list[str], values: list[float]) -> DataFrame:
-    """Rank, percent and cumulative percent of importances (W3)."""
+    """Rank, percent and cumulative percent of importances."""
     imp = spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("importance").desc(), "feature")
     total = F.sum("importance").over(Window.partitionBy(F.lit(1)))
