@@ -36,3 +36,11 @@ def write_json(df: DataFrame, path: str) -> None:
 
 def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
+
+
+def read_tag_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Per-response tags of written tag summary documents: (task, response_id, categories)."""
+    from lotpulse.plans.comments import SUMMARY_SCHEMA
+    from pyspark.sql import functions as F
+    docs = read_json(spark, path, SUMMARY_SCHEMA)
+    return docs.select("task", F.inline("classifications"))

@@ -100,3 +100,15 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
+
+
+def scan_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None,
+               where: str | None = None, limit: int | None = None) -> DataFrame:
+    """Read a table with a projection, a SQL filter and an optional row limit; the projection
+    and filter reach the Parquet scan."""
+    df = read_table(spark, data_dir, name)
+    if where:
+        df = df.where(where)
+    if columns:
+        df = df.select(*columns)
+    return df.limit(limit) if limit is not None else df

@@ -146,3 +146,37 @@ def test_topic_flags_are_idempotent_and_account_wide(spark):
     assert rows[3]["topic_website"] == 1 and rows[3]["topic_fees"] == 0
     assert all(v == 0 for k, v in rows[4].asDict().items() if k != "response_id")
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_scan_table_prunes_and_filters(spark, data_root):
+    from lotpulse.sources.tables import scan_table
+    df = scan_table(spark, f"{data_root}/sf0.001", "lots", ["lot_id", "status"], "status = 'sold'", 5)
+    rows = df.collect()
+    assert df.columns == ["lot_id", "status"] and len(rows) == 5 and {r["status"] for r in rows} == {"sold"}
+
+
+def test_tag_documents_round_trip(spark, data_root):
+    from lotpulse.plans.comments import export_tag_summary
+    from lotpulse.sources.export import read_tag_documents, write_json
+    docs = export_tag_summary(spark, f"{data_root}/sf0.001")
+    path = f"{spark.sparkContext.getCheckpointDir()}/docs-{id(docs)}"
+    write_json(docs, path)
+    back = read_tag_documents(spark, path)
+    assert back.count() == sum(r["total"] for r in docs.collect())
+
+
+def test_attribution_summaries(spark):
+    from lotpulse.operators.treeshap import (attribution_by_category, attribution_by_flag,
+                                             attribution_by_quartile, attribution_importance)
+    rows = [(i, f, float(v), float(a)) for i in range(40) for f, v, a in
+            (("topic_fees", -1 if i % 4 == 0 else 0, 0.5 if i % 4 == 0 else -0.1), ("bids", i, i / 40 - 0.5))]
+    attr = spark.createDataFrame(rows, "response_id long, feature string, value double, attribution double")
+    imp = {r["feature"]: r["rank"] for r in attribution_importance(attr).collect()}
+    assert set(imp.values()) == {1, 2}
+    flag = attribution_by_flag(attr, ["topic_fees"]).first()
+    assert flag["flagged_rows"] == 10 and flag["mean_when_flagged"] == pytest.approx(0.5)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "response_id long, label int")
+    cats = attribution_by_category(attr.where("feature = 'topic_fees'"), labels).collect()
+    assert sum(r["rows"] for r in cats) == 40
+    buckets = attribution_by_quartile(attr.where("feature = 'bids'")).collect()
+    assert sum(r["rows"] for r in buckets) == 40 and len(buckets) == 5
