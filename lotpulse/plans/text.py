@@ -97,9 +97,17 @@ def backend_replies(batches: DataFrame, backend: Callable[[pd.DataFrame], str])
 
 
 def tag_comments_of(valid: DataFrame, backend: Callable[[pd.DataFrame], str] | None = None) -> DataFrame:
+    """Tags of detractor and promoter comments. A caller's backend may be slow, paid or
+    non-deterministic, so its replies are written once to the shared folder and parsed from
+    there: a lost executor or a second action never calls the backend again."""
     batches = C.batches_of(valid).where(F.col("task").isin(C.COMPLAINT, C.PRAISE))
-    replies = keyword_replies(batches) if backend is None else backend_replies(batches, backend)
-    return C.parse_replies_of(replies)
+    if backend is None:
+        return C.parse_replies_of(keyword_replies(batches))
+    from lotpulse.session import run_dir
+    spark = valid.sparkSession
+    path = f"{run_dir(spark, 'tag_replies')}/replies"
+    backend_replies(batches, backend).write.mode("errorifexists").parquet(path)
+    return C.parse_replies_of(spark.read.parquet(path))
 
 
 def tag_comments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,3 +180,21 @@ def test_attribution_summaries(spark):
     assert sum(r["rows"] for r in cats) == 40
     buckets = attribution_by_quartile(attr.where("feature = 'bids'")).collect()
     assert sum(r["rows"] for r in buckets) == 40 and len(buckets) == 5
+
+
+def test_custom_tagging_backend_runs_per_batch(spark, data_root):
+    import json
+    from lotpulse.operators.curation import valid_responses
+    from lotpulse.plans import text
+    from lotpulse.sources.tables import Tables
+
+    def backend(batch):
+        # A stand-in for a language model: tags every comment in the batch with 'fees'.
+        assert len(batch) <= 15
+        return json.dumps({str(p): ["FEES "] for p in batch["position"]})
+
+    valid = valid_responses(Tables(spark, f"{data_root}/sf0.001").survey_responses)
+    tags = text.tag_comments_of(valid, backend)
+    rows = tags.collect()
+    assert rows and {r["tag"] for r in rows if r["task"] == "complaint_tags"} == {"fees"}
+    assert not [r for r in rows if r["task"] == "praise_tags"]  # 'fees' is not a praise category
