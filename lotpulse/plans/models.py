@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.nps import DETRACTOR, PROMOTER
 from lotpulse.operators.curation import valid_responses
-from lotpulse.operators.modeling import confusion, fold_accuracy, out_of_fold, with_vector
+from lotpulse.operators.modeling import confusion, fold_accuracy, out_of_fold, training_frame, with_vector
 from lotpulse.plans import features as FE
 from lotpulse.plans.weekly import GAP_FEATURES, WEEK, labelled_weeks, rules
 from lotpulse.session import run_dir
@@ -48,8 +48,9 @@ def survey_frame(t: Tables, include_passives: bool = False) -> DataFrame:
                                          F.col("label").cast("int").alias("target")), F.xxhash64("row_id"))
     df = rows.join(z, "response_id").join(folded.select(F.col("row_id").alias("response_id"), "fold"),
                                           "response_id")
-    n = df.count()
-    n1 = df.where(F.col("label") == 1).count()
+    df = training_frame(df)
+    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1")).first()
+    n, n1 = counts["n"], counts["n1"]
     n0 = n - n1
     df = df.withColumns({
         "balanced_weight": F.when(F.col("label") == 1, F.lit(n / (2 * n1) if n1 else 1.0))
@@ -67,7 +68,7 @@ def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
           .join(folded.select("row_id", "fold"), "row_id")
           .withColumn("label", (F.col("goal_status") == "hit").cast("double"))
           .fillna(0.0, subset=features))
-    return with_vector(df, features).cache()
+    return training_frame(with_vector(df, features))
 
 
 def logistic(weight_col: str | None = None, rows: int = 1) -> LogisticRegression:
@@ -200,8 +201,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     folded = FE.assign_folds(rows, F.col("row_id"))
     frame = (base.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
              .join(folded.select("row_id", "fold"), "row_id")
-             .withColumn("label", (F.col("goal_status") == "hit").cast("double"))).cache()
-    frame.count()
+             .withColumn("label", (F.col("goal_status") == "hit").cast("double")))
+    frame = training_frame(frame)
 
     def evaluate(item):
         name, cols = item
@@ -210,7 +211,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         return name, len(cols), mean, 2 * std
 
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
         results = list(pool.map(evaluate, sets.items()))
     ref = results[0][2]
     return spark.createDataFrame([(n, k, m, s2, m - ref) for n, k, m, s2 in results],

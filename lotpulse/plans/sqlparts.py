@@ -60,7 +60,7 @@ VALID = f"""valid AS (
 )"""
 
 CURRENT_LOTS = """current_lots AS (
-  SELECT * REPLACE (lower(regexp_replace(industry, '^\s+|\s+$', '', 'g')) AS industry)
+  SELECT * REPLACE (lower(regexp_replace(industry, '^\\s+|\\s+$', '', 'g')) AS industry)
   FROM (SELECT DISTINCT ON (lot_id) * FROM lots ORDER BY lot_id, loaded_at DESC)
 )"""
 
@@ -91,7 +91,7 @@ def week_of(d: str) -> str:
 
 
 CLEAN_BIDS = """clean_bids AS (
-  SELECT * REPLACE (lower(regexp_replace(bid_type, '^\s+|\s+$', '', 'g')) AS bid_type)
+  SELECT * REPLACE (lower(regexp_replace(bid_type, '^\\s+|\\s+$', '', 'g')) AS bid_type)
   FROM (SELECT DISTINCT ON (bid_id) * FROM lot_bids ORDER BY bid_id)
 )"""
 
