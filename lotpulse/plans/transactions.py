@@ -41,7 +41,9 @@ def account_responses(t: Tables) -> DataFrame:
 def nearest_of(resp: DataFrame, sold: DataFrame) -> DataFrame:
     keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct().select(
         "entity_id", "day", F.explode(F.array(F.lit("buyer"), F.lit("seller"))).alias("txn_role"))
-    events = lot_roles(sold).withColumnRenamed("auction_date", "day")
+    # Lots of accounts that never answered a survey cannot be anyone's nearest lot.
+    events = (lot_roles(sold).withColumnRenamed("auction_date", "day")
+              .join(keys.select("entity_id").distinct(), "entity_id", "left_semi"))
     near = nearest_event(keys, events, ["entity_id", "txn_role"], "day",
                          ["lot_id", "contract_price", "industry"], "lot_id")
     joined = resp.select("response_id", "entity_id", F.col("nps_submitted_date").alias("day")).join(
@@ -68,15 +70,19 @@ def nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFrame:
     keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct()
-    roles = lot_roles(sold).withColumnRenamed("auction_date", "day")
+    # Only surveyed accounts' events up to their last survey day can reach a total, so lots
+    # and bids are cut to those before any aggregation or sort.
+    horizon = keys.groupBy("entity_id").agg(F.max("day").alias("_last"))
+    within = lambda df: df.join(horizon, "entity_id").where(F.col("day") <= F.col("_last")).drop("_last")
+    roles = within(lot_roles(sold).withColumnRenamed("auction_date", "day"))
     is_buy, is_sell = F.col("txn_role") == "buyer", F.col("txn_role") == "seller"
     lot_side = roles.select(
         "entity_id", "day",
         F.when(is_buy, 1).otherwise(0).alias("b_n"), F.when(is_buy, F.col("contract_price")).alias("b_sum"),
         F.when(is_sell, 1).otherwise(0).alias("s_n"), F.when(is_sell, F.col("contract_price")).alias("s_sum"),
         is_buy.alias("_buy"), is_sell.alias("_sell"), F.lit(0).alias("bid_n"), F.lit(0).alias("new_lot"))
-    by_bidder = bids.where(F.col("bidder_id").isNotNull()).select(
-        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
+    by_bidder = within(bids.where(F.col("bidder_id").isNotNull()).select(
+        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day")))
     bid_days = by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n"))
     first_bid = by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day")).groupBy(
         "entity_id", "day").agg(F.count(F.lit(1)).alias("new_lot"))
