@@ -29,6 +29,7 @@ from lotpulse.sources.tables import Tables
 SEED = 42
 PREDICTIVE_MARGIN = 0.05
 FOREST_TREES, FOREST_DEPTH = 100, 5
+FOREST_PASS_MB = 64
 BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP = 60, 4, 0.15
 TREE_DEPTHS = (2, 3, 4)
 CHOSEN_DEPTH = 3
@@ -169,8 +170,11 @@ def ranked_importances(spark: SparkSession, names: list[str], values: list[float
 
 
 def forest(seed: int = SEED) -> RandomForestClassifier:
+    """The weekly forest. Split statistics of one pass are capped at FOREST_PASS_MB, so the
+    five concurrent fold fits of a cross-validation stay within a small heap even on wide
+    geography feature sets; wider sets just take more passes."""
     return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH,
-                                  featureSubsetStrategy="sqrt", seed=seed)
+                                  featureSubsetStrategy="sqrt", seed=seed, maxMemoryInMB=FOREST_PASS_MB)
 
 
 def forest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,9 +214,8 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
         mean, std, _ = fold_accuracy(out_of_fold(df, lambda d: forest().fit(d), list(range(FE.FOLDS))))
         return name, len(cols), mean, 2 * std
 
-    from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=len(sets)) as pool:
-        results = list(pool.map(evaluate, sets.items()))
+    # Sets run one after another; each set's five fold fits run concurrently.
+    results = [evaluate(item) for item in sets.items()]
     ref = results[0][2]
     return spark.createDataFrame([(n, k, m, s2, m - ref) for n, k, m, s2 in results],
                                  "feature_set string, features int, cv_accuracy double, "
