@@ -198,3 +198,17 @@ def test_custom_tagging_backend_runs_per_batch(spark, data_root):
     rows = tags.collect()
     assert rows and {r["tag"] for r in rows if r["task"] == "complaint_tags"} == {"fees"}
     assert not [r for r in rows if r["task"] == "praise_tags"]  # 'fees' is not a praise category
+
+
+def test_training_frame_partitions_follow_row_count(spark, monkeypatch):
+    from lotpulse.operators import modeling
+    df = spark.range(0, 1000, numPartitions=8).withColumn("label", (F.col("id") % 3 == 0).cast("double"))
+    small = modeling.training_frame(df)
+    assert small.rdd.getNumPartitions() == 1
+    assert small.count() == 1000
+    monkeypatch.setattr(modeling, "ROWS_PER_TRAINING_PARTITION", 300)
+    wide = modeling.training_frame(df)
+    assert wide.rdd.getNumPartitions() == 4
+    assert sorted(r.id for r in wide.select("id").collect()) == list(range(1000))
+    wide.unpersist()
+    small.unpersist()
