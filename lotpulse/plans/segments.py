@@ -168,6 +168,16 @@ def top_by_value(rows: DataFrame, group: Column, k: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def top_overall(rows: DataFrame, k: int) -> DataFrame:
+    """The k rows of highest account value (ties by response_id), ranked 1..k.
+
+    ``orderBy().limit()`` runs as a take-ordered: each task keeps its own k best rows and
+    only those are merged, so the rank window sees k rows, not the whole input.
+    """
+    order = [F.col("account_value").desc(), F.col("response_id")]
+    return rows.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most valuable respondents: 50 detractors, 50 promoters, 100 commented detractors."""
     valid = valid_responses(Tables(spark, data_dir).survey_responses).withColumn(
@@ -175,7 +185,7 @@ def top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = {"detractors": (F.col("nps_score_label") == DETRACTOR, 50),
              "promoters": (F.col("nps_score_label") == PROMOTER, 50),
              "commented_detractors": ((F.col("nps_score_label") == DETRACTOR) & F.col("has_comment"), 100)}
-    parts = [top_by_value(valid.where(cond).withColumn("list", F.lit(name)), F.col("list"), k)
+    parts = [top_overall(valid.where(cond), k).withColumn("list", F.lit(name))
              for name, (cond, k) in lists.items()]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("list", "response_id", F.col("rank").cast("int"), "entity_id", "nps_score",
