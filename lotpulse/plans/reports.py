@@ -33,7 +33,13 @@ def _value(df: DataFrame, cond, col: str):
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four prioritized actions: engagement gap, seller-to-buyer detractor ratio, detractor
     win rate, and whether account profiles predict detractors."""
-    valid = valid_responses(Tables(spark, data_dir).survey_responses).cache()
+    return recommendations_of(spark, valid_responses(Tables(spark, data_dir).survey_responses),
+                              models.risk_model(spark, data_dir))
+
+
+def recommendations_of(spark: SparkSession, valid: DataFrame, risk: DataFrame) -> DataFrame:
+    """Recommendations from clean responses and the risk model's one-row verdict."""
+    valid = valid.cache()
     year = valid.where(F.col("fiscal_year") == REPORT_YEAR)
     eng = year.groupBy("engagement_level").agg(
         (F.count_if(F.col("nps_score_label") == "detractor") * 100.0 / F.count(F.lit(1))).alias("d"))
@@ -48,7 +54,7 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     win = year.groupBy("nps_score_label").agg(F.avg("win_rate_pct").alias("w"))
     win_d, win_p = _value(win, F.col("nps_score_label") == "detractor", "w"), _value(
         win, F.col("nps_score_label") == "promoter", "w")
-    verdict = models.risk_model(spark, data_dir).select("predictive", "cv_accuracy", "baseline").first()
+    verdict = risk.select("predictive", "cv_accuracy", "baseline").first()
     rows = [
         (1, "engagement", "very_high minus low detractor share (points)", gap,
          gap is not None and gap >= ENGAGEMENT_GAP_POINTS,
@@ -111,6 +117,8 @@ DATASET_SCHEMA = "layer string, section string, rows long, payload string"
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive, diagnostic, predictive, prescriptive and drill-down sections, each one
     JSON document of its (small, aggregated) rows; written as JSON and read back."""
+    risk = models.risk_model(spark, data_dir)
+    valid = valid_responses(Tables(spark, data_dir).survey_responses)
     sections = {
         ("descriptive", "headline"): nps.nps_headline(spark, data_dir),
         ("descriptive", "by_fiscal_year"): nps.nps_by_fiscal_year(spark, data_dir),
@@ -122,8 +130,8 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         ("diagnostic", "dimension_ranking"): stats.rank_dimensions(spark, data_dir),
         ("diagnostic", "engagement_value"): nps.engagement_value_profile(spark, data_dir),
         ("diagnostic", "behavior"): nps.behavior_by_label(spark, data_dir),
-        ("predictive", "risk_model"): models.risk_model(spark, data_dir),
-        ("prescriptive", "recommendations"): recommendations(spark, data_dir),
+        ("predictive", "risk_model"): risk,
+        ("prescriptive", "recommendations"): recommendations_of(spark, valid, risk),
         ("drill_down", "segment_coverage"): segments.segment_coverage(spark, data_dir),
         ("drill_down", "top_accounts"): segments.top_accounts(spark, data_dir),
     }
