@@ -83,14 +83,17 @@ def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFram
         is_buy.alias("_buy"), is_sell.alias("_sell"), F.lit(0).alias("bid_n"), F.lit(0).alias("new_lot"))
     by_bidder = within(bids.where(F.col("bidder_id").isNotNull()).select(
         F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day")))
-    bid_days = by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n"))
-    first_bid = by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day")).groupBy(
-        "entity_id", "day").agg(F.count(F.lit(1)).alias("new_lot"))
-    bid_side = bid_days.join(first_bid, ["entity_id", "day"], "full").select(
+    # Bids enter as two kinds of event rows: bids per day, and one row on the day of the
+    # account's first bid on each lot. The running totals sum rows per (account, day) anyway,
+    # so the two need no join.
+    bid_days = by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n")).withColumn(
+        "new_lot", F.lit(0).cast("bigint"))
+    first_bid = by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day")).select(
+        "entity_id", "day", F.lit(0).cast("bigint").alias("bid_n"), F.lit(1).cast("bigint").alias("new_lot"))
+    bid_side = bid_days.unionByName(first_bid).select(
         "entity_id", "day", F.lit(0).alias("b_n"), F.lit(None).cast("decimal(18,2)").alias("b_sum"),
         F.lit(0).alias("s_n"), F.lit(None).cast("decimal(18,2)").alias("s_sum"),
-        F.lit(False).alias("_buy"), F.lit(False).alias("_sell"),
-        F.coalesce("bid_n", F.lit(0)).alias("bid_n"), F.coalesce("new_lot", F.lit(0)).alias("new_lot"))
+        F.lit(False).alias("_buy"), F.lit(False).alias("_sell"), "bid_n", "new_lot")
     events = lot_side.unionByName(bid_side)
     totals = running_totals(
         keys, events, ["entity_id"], "day",
