@@ -25,11 +25,6 @@ SELLER_RATIO = 1.2
 RATIO_FLOOR = 0.1
 
 
-def _value(df: DataFrame, cond, col: str):
-    row = df.where(cond).select(col).first()
-    return None if row is None else row[0]
-
-
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four prioritized actions: engagement gap, seller-to-buyer detractor ratio, detractor
     win rate, and whether account profiles predict detractors."""
@@ -39,21 +34,22 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendations_of(spark: SparkSession, valid: DataFrame, risk: DataFrame) -> DataFrame:
     """Recommendations from clean responses and the risk model's one-row verdict."""
-    valid = valid.cache()
     year = valid.where(F.col("fiscal_year") == REPORT_YEAR)
-    eng = year.groupBy("engagement_level").agg(
-        (F.count_if(F.col("nps_score_label") == "detractor") * 100.0 / F.count(F.lit(1))).alias("d"))
-    gap_hi, gap_lo = _value(eng, F.col("engagement_level") == "very_high", "d"), _value(
-        eng, F.col("engagement_level") == "low", "d")
+    label = F.col("nps_score_label")
+    det = label == "detractor"
+    # Detractor share (percent) of the responses matching ``cond``; null when none match.
+    share = lambda cond: F.count_if(cond & det) * 100.0 / F.nullif(F.count_if(cond), F.lit(0))
+    m = year.agg(
+        share(F.col("engagement_level") == "very_high").alias("gap_hi"),
+        share(F.col("engagement_level") == "low").alias("gap_lo"),
+        share(F.col("transaction_role") == "seller_only").alias("seller"),
+        share(F.col("transaction_role") == "buyer_only").alias("buyer"),
+        F.avg(F.when(det, F.col("win_rate_pct"))).alias("win_d"),
+        F.avg(F.when(label == "promoter", F.col("win_rate_pct"))).alias("win_p")).first()
+    gap_hi, gap_lo, seller, buyer, win_d, win_p = (m[c] for c in ("gap_hi", "gap_lo", "seller", "buyer",
+                                                                  "win_d", "win_p"))
     gap = None if gap_hi is None or gap_lo is None else gap_hi - gap_lo
-    role = year.groupBy("transaction_role").agg(
-        (F.count_if(F.col("nps_score_label") == "detractor") * 100.0 / F.count(F.lit(1))).alias("d"))
-    seller, buyer = _value(role, F.col("transaction_role") == "seller_only", "d"), _value(
-        role, F.col("transaction_role") == "buyer_only", "d")
     ratio = None if seller is None or buyer is None else seller / max(buyer, RATIO_FLOOR)
-    win = year.groupBy("nps_score_label").agg(F.avg("win_rate_pct").alias("w"))
-    win_d, win_p = _value(win, F.col("nps_score_label") == "detractor", "w"), _value(
-        win, F.col("nps_score_label") == "promoter", "w")
     verdict = risk.select("predictive", "cv_accuracy", "baseline").first()
     rows = [
         (1, "engagement", "very_high minus low detractor share (points)", gap,
