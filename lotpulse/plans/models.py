@@ -49,15 +49,18 @@ def survey_frame(t: Tables, include_passives: bool = False) -> DataFrame:
                                          F.col("label").cast("int").alias("target")), F.xxhash64("row_id"))
     df = rows.join(z, "response_id").join(folded.select(F.col("row_id").alias("response_id"), "fold"),
                                           "response_id")
-    df = training_frame(df)
-    counts = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1")).first()
+    sized = training_frame(df)
+    counts = sized.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1")).first()
     n, n1 = counts["n"], counts["n1"]
     n0 = n - n1
-    df = df.withColumns({
+    weighted = sized.withColumns({
         "balanced_weight": F.when(F.col("label") == 1, F.lit(n / (2 * n1) if n1 else 1.0))
                             .otherwise(F.lit(n / (2 * n0) if n0 else 1.0)),
         "positive_weight": F.when(F.col("label") == 1, F.lit(n0 / n1 if n1 else 1.0)).otherwise(F.lit(1.0))})
-    return with_vector(df, list(FE.NUMERIC_FEATURES)).cache()
+    out = with_vector(weighted, list(FE.NUMERIC_FEATURES)).cache()
+    out.count()
+    sized.unpersist()
+    return out
 
 
 def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
