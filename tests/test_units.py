@@ -212,3 +212,13 @@ def test_training_frame_partitions_follow_row_count(spark, monkeypatch):
     assert sorted(r.id for r in wide.select("id").collect()) == list(range(1000))
     wide.unpersist()
     small.unpersist()
+
+
+def test_top_overall_matches_sorting_with_ties(spark):
+    from lotpulse.plans.segments import top_overall
+    rng = random.Random(7)
+    rows = [(i, float(rng.randint(0, 20))) for i in range(1, 1001)]
+    df = spark.createDataFrame(rows, "response_id long, account_value double").repartition(8)
+    got = [(r.response_id, r["rank"]) for r in top_overall(df, 25).orderBy("rank").collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
+    assert got == [(rid, k) for k, (rid, _) in enumerate(want, start=1)]
