@@ -81,14 +81,15 @@ def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFram
         F.when(is_buy, 1).otherwise(0).alias("b_n"), F.when(is_buy, F.col("contract_price")).alias("b_sum"),
         F.when(is_sell, 1).otherwise(0).alias("s_n"), F.when(is_sell, F.col("contract_price")).alias("s_sum"),
         is_buy.alias("_buy"), is_sell.alias("_sell"), F.lit(0).alias("bid_n"), F.lit(0).alias("new_lot"))
-    by_bidder = within(bids.where(F.col("bidder_id").isNotNull()).select(
-        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day")))
+    by_bidder = bids.where(F.col("bidder_id").isNotNull()).select(
+        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
     # Bids enter as two kinds of event rows: bids per day, and one row on the day of the
     # account's first bid on each lot. The running totals sum rows per (account, day) anyway,
-    # so the two need no join.
-    bid_days = by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n")).withColumn(
+    # so the two need no join. Bids are cut to surveyed accounts after these aggregates, so
+    # a busy bidder's bids are combined map-side before any shuffle.
+    bid_days = within(by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n"))).withColumn(
         "new_lot", F.lit(0).cast("bigint"))
-    first_bid = by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day")).select(
+    first_bid = within(by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day"))).select(
         "entity_id", "day", F.lit(0).cast("bigint").alias("bid_n"), F.lit(1).cast("bigint").alias("new_lot"))
     bid_side = bid_days.unionByName(first_bid).select(
         "entity_id", "day", F.lit(0).alias("b_n"), F.lit(None).cast("decimal(18,2)").alias("b_sum"),
