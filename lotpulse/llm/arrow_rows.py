@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows whose text column holds about ``limit`` bytes; at least one row each."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_pylist()
+    sizes = pyarrow.compute.fill_null(pyarrow.compute.binary_length(batch.column(column)), 0).to_pylist()
     first = total = 0
     for i, size in enumerate(sizes):
         if total + size > limit and i > first:

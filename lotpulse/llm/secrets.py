@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lotpulse.llm.arrow_rows import add_columns, read_documents
-from lotpulse.session import shared_dir
+from lotpulse.llm.staging import stage
 
 KINDS = ("assign", "access", "hex", "owned")
 MAX_OWNERS = 1
@@ -103,9 +103,8 @@ def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", rep
     it. ``live`` says that of base matches too. Null and empty texts have no spans; repeated
     rows get equal spans.
     """
-    shared_dir(docs.sparkSession)
     keep = tuple(dict.fromkeys((*keep, owner, repository)))
-    found = (scan(docs, text, keep).withColumn("_row", F.monotonically_increasing_id()).checkpoint())
+    found = stage(scan(docs, text, keep).withColumn("_row", F.monotonically_increasing_id()), "secret_matches")
     matches = found.select("_row", owner, repository, F.explode("matches").alias("match")).select(
         "*", F.col("match.value").alias("value"))
     live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)

@@ -15,6 +15,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text",
                         size = 0
             if pieces:
                 flush()
-            n_bytes = pa.compute.fill_null(pa.compute.binary_length(texts), 0).cast(pa.int64())
+            n_bytes = pyarrow.compute.fill_null(pyarrow.compute.binary_length(texts), 0).cast(pa.int64())
             return [n_bytes, pa.array(counts)]
 
         return count
