@@ -2,8 +2,9 @@
 
 Words and word pairs are hashed into a fixed number of buckets. Bucket counts over all
 documents give the raw-corpus distribution, counts over trusted documents (labelled good
-and not toxic) the target distribution, both smoothed. A document's score is the mean, over
-its words and word pairs, of log(target probability / raw probability). The score of every
+and not toxic) the target distribution. Both get the same number of expected counts, so a
+bucket that was hardly seen has a ratio near 1. A document's score is the mean, over its
+words and word pairs, of log(target probability / raw probability). The score of every
 document is held against one threshold, so reruns agree.
 """
 
@@ -23,7 +24,7 @@ from lotpulse.llm.arrow_rows import add_columns, read_documents
 
 BUCKETS = 1 << 16
 TRUSTED_ROWS = 50_000
-SMOOTHING = 1.0
+SMOOTHING = 20.0
 THRESHOLD = -0.15
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -139,11 +140,13 @@ def fit_ratio_model(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
 
     counts = (marked.mapInArrow(count, "bucket long, raw long, target long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    raw, target = np.full(buckets, SMOOTHING), np.full(buckets, SMOOTHING)
-    raw[counts["bucket"]] += counts["raw"]
-    target[counts["bucket"]] += counts["target"]
-    ratios = np.log(target / target.sum()) - np.log(raw / raw.sum())
-    return RatioModel(ratios if counts["target"].sum() else np.zeros(buckets), threshold)
+    raw, target = np.zeros(buckets), np.zeros(buckets)
+    raw[counts["bucket"]] = counts["raw"]
+    target[counts["bucket"]] = counts["target"]
+    if not target.any():
+        return RatioModel(np.zeros(buckets), threshold)
+    share = target.sum() / raw.sum()
+    return RatioModel(np.log((target / share + SMOOTHING) / (raw + SMOOTHING)), threshold)
 
 
 def _judge(model: RatioModel) -> Callable[[pa.Array], list[pa.Array]]:
