@@ -202,35 +202,22 @@ def link_nodes(profile: DataFrame, docs: DataFrame, text: str, k: int, percent:
     band = F.floor(F.log(F.col("n_shingles").cast("double")) / np.log(100 / percent)).cast("int")
     posts = stage(rare.unionByName(common).distinct().withColumn("band", band), "postings")
 
-    # Only documents with enough shared tokens can have a partner: their sets are made again.
+    # Only documents with enough shared tokens can have a partner.
     wanted = posts.groupBy(*columns).count().where(F.col("count") >= F.least(F.lit(MORE), need)).select("node")
-    keys = profile.join(wanted, "node", "left_semi").select("text_key")
-    bitmap = profile.sparkSession.sparkContext.broadcast(key_bitmap(keys, F.col("text_key"), NEEDED_BITS))
-
-    def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(in_bitmap(bitmap.value, batch.column(1).to_numpy())))
-            if batch.num_rows:
-                found = [s for s in shingle_sets(batch.column(0), k)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(1), pa.array([s.tobytes() for s in found], pa.binary())], ["text_key", "tokens"])
-
-    one_text = profile.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
-    sets = stage(docs.select(text, F.xxhash64(text).alias("text_key")).where(F.length(text) > 0)
-                 .mapInArrow(make_sets, "text_key long, tokens binary")
-                 .join(one_text, "text_key").dropDuplicates(["node"]).select("node", "tokens"), "shingle_sets")
 
     # Groups: every document joins the leader with which it shares most tokens, itself included.
     leaders = posts.groupBy("token", "band").agg(F.min("node").alias("leader"))
     groups = (posts.join(leaders, ["token", "band"]).groupBy("node", "leader").count()
               .groupBy("node").agg(F.min_by("leader", F.struct(-F.col("count"), "leader")).alias("group")))
-    grouped = stage(posts.join(groups, "node").join(wanted, "node", "left_semi"), "grouped_postings")
-
-    # The matrix: which groups hold a token, in which size band. A document visits every later
-    # group whose union shares enough tokens with it.
-    unions = grouped.select("token", F.col("group").alias("other"), F.col("band").alias("other_band")).distinct()
-    visits = (grouped.join(unions, "token").where("group < other and abs(band - other_band) <= 1")
-              .select("token", *columns, "other").distinct()
+    grouped = stage(posts.drop("band").join(groups, "node").join(wanted, "node", "left_semi"), "grouped_postings")
+
+    # The matrix: which groups hold a token, in sets of which sizes. A document visits every
+    # earlier group whose union shares enough tokens of sets of fitting size with it. Leaders are
+    # the smallest nodes, so the large groups come first and their members visit few others.
+    unions = grouped.groupBy("token", F.col("group").alias("other")).agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    fits = (F.col("least") * percent <= 100 * F.col("n_shingles")) & (F.col("n_shingles") * percent <= 100 * F.col("most"))
+    visits = (grouped.join(unions, "token").where((F.col("group") > F.col("other")) & fits)
               .groupBy(*columns, "other").count().where(F.col("count") >= F.least(F.lit(MORE), need))
               .select(*columns, F.col("other").alias("group")))
     present = stage(grouped.select(*columns, "group").distinct().unionByName(visits), "group_visits")
@@ -242,7 +229,21 @@ def link_nodes(profile: DataFrame, docs: DataFrame, text: str, k: int, percent:
     cells = (present.join(blocks, "group").withColumn("block", block)
              .select("node", "group", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
              .select("node", "group", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("other")))
-    links = (cells.join(sets, "node").select("group", "one", "other", "node", "tokens")
+
+    # One row of each node in a cell gives its whole set, made again from the text.
+    chosen = profile.groupBy("node").agg(F.min("row_key").alias("row_key"))
+    cells = stage(cells.join(chosen, "node"), "cells")
+    bitmap = profile.sparkSession.sparkContext.broadcast(key_bitmap(cells, F.col("row_key"), NEEDED_BITS))
+
+    def make_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(in_bitmap(bitmap.value, batch.column(1).to_numpy())))
+            if batch.num_rows:
+                found = [s.tobytes() for s in shingle_sets(batch.column(0), k)]
+                yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.binary())], ["row_key", "tokens"])
+
+    links = (docs.select(text, "row_key").where(F.length(text) > 0).mapInArrow(make_sets, "row_key long, tokens binary")
+             .join(cells, "row_key").select("group", "one", "other", "node", "tokens")
              .repartition("group", "one", "other").sortWithinPartitions("group", "one", "other")
              .mapInArrow(_cell_links(percent), "a long, b long"))
     return components(links)
@@ -258,9 +259,9 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     A null key takes part, but names no component unless all keys in it are null.
     """
     common = common_shingles(docs, text, k)
-    keyed = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text_in"), F.xxhash64(text).alias("text_key"))
-    profile = stage(profiles(keyed, common, "_text_in", ["_key", "text_key"], k, percent), "profiles")
-    nodes = link_nodes(profile.where("node is not null"), docs, text, k, percent)
+    keyed = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text_in"), F.xxhash64(key, text).alias("row_key"))
+    profile = stage(profiles(keyed, common, "_text_in", ["_key", "row_key"], k, percent), "profiles")
+    nodes = link_nodes(profile.where("node is not null"), keyed, "_text_in", k, percent)
     placed = (profile.select("_key", "n_shingles", "node").join(nodes, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     names = placed.where("component is not null").groupBy("component").agg(F.min("_key").alias("_name"))
