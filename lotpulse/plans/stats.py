@@ -127,8 +127,10 @@ def fisher_p(df: DataFrame, key: str) -> DataFrame:
     c1 = (F.col("detractors_a") + F.col("detractors_b")).cast("long")
     n = r1 + r2
     lo, hi = F.greatest(F.lit(0).cast("long"), c1 - r2), F.least(r1, c1)
-    sd = F.sqrt(r1 * r2 * c1 * (n - c1) / (n * n * F.greatest(n - 1, F.lit(1))).cast("double"))
-    mode = F.floor((r1 + 1) * (c1 + 1) / (n + 2).cast("double")).cast("long")
+    # Products of counts are taken as doubles: as integers they overflow on large tables.
+    r1_, r2_, c1_, n_ = (c.cast("double") for c in (r1, r2, c1, n))
+    sd = F.sqrt(r1_ * r2_ * c1_ * (n_ - c1_) / (n_ * n_ * F.greatest(n_ - 1, F.lit(1.0))))
+    mode = F.floor((r1_ + 1) * (c1_ + 1) / (n_ + 2)).cast("long")
     mode = F.least(F.greatest(mode, lo), hi)
     span = (F.ceil(sd * 40) + 1).cast("long")
 
@@ -255,7 +257,7 @@ def independence_of(valid: DataFrame, dims: tuple[str, ...] = SEGMENT_DIMENSIONS
         "_col": F.sum("o").over(Window.partitionBy("dimension", "nps_score_label")),
         "_n": F.sum("o").over(by_dim)})
     stats = cells.groupBy("dimension").agg(
-        (F.sum(F.col("o") * F.col("o") * F.col("_n") / (F.col("_row") * F.col("_col")))
+        (F.sum(F.col("o").cast("double") * F.col("o") * F.col("_n") / (F.col("_row").cast("double") * F.col("_col")))
          - F.first("_n")).alias("_chi2"),
         F.count_distinct("value").alias("_r"), F.count_distinct("nps_score_label").alias("_c"))
     names = valid.sparkSession.createDataFrame([(d,) for d in dims], "dimension string")
