@@ -52,12 +52,15 @@ REPLY_SCHEMA = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 
 # ---------------------------------------------------------------- batches
 
-def batches_of(valid: DataFrame) -> DataFrame:
-    """Usable comments (20+ characters, untrimmed) packed into numbered batches per task."""
+def batches_of(valid: DataFrame, whole: bool = False) -> DataFrame:
+    """Usable comments (20+ characters, untrimmed) packed into numbered batches per task.
+
+    Comments are cut to the length that a task's tagger reads, unless ``whole`` is set.
+    """
     usable = valid.where(F.length("nps_comment") >= MIN_COMMENT_CHARS)
     parts = []
     for task, (size, chars, prefixed) in BATCHING.items():
-        text = F.substring("nps_comment", 1, chars)
+        text = F.col("nps_comment") if whole else F.substring("nps_comment", 1, chars)
         if prefixed:
             text = F.concat(F.lit("["), F.col("nps_score_label"), F.lit("] "), text)
         parts.append(usable.where(F.col("nps_score_label").isin(*TASK_LABELS[task])).select(
@@ -90,9 +93,11 @@ def reply_body(reply: Column) -> Column:
 
 def parsed_reply(body: Column) -> Column:
     """The reply as a map from position to tags, or null when it is not one whole JSON object."""
-    parsed = F.from_json(body, REPLY_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    whole = body.startswith("{") & body.endswith("}")
-    return F.when(whole, parsed)
+    # The parser ignores what follows the first JSON value; inside a list it has to read on.
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(REPLY_SCHEMA),
+                         {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    whole = body.startswith("{") & body.endswith("}") & (F.size(parsed) == 1)
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def parse_replies_of(replies: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from collections.abc import Callable
 
 import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, IDF, Normalizer
+from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotpulse.functions.nps import DETRACTOR, LABELS
+from lotpulse.functions.nps import DETRACTOR, LABELS, has_text
 from lotpulse.operators.curation import valid_responses
 from lotpulse.plans import comments as C
 from lotpulse.plans.segments import members_of
@@ -27,20 +27,20 @@ from lotpulse.sources.tables import Tables
 # Keywords that signal each category in the default tagging backend (regular expressions,
 # matched case-insensitively on word starts).
 COMPLAINT_KEYWORDS = {
-    "fees": r"fee|premium|commission|surcharge|overcharg",
+    "fees": r"fees?\b|premium|commission|surcharge|overcharg",
     "item_accuracy": r"not as described|inaccurate|misrepresent|wrong (item|model|year)|missing part",
-    "item_condition": r"condition|broken|damage|rust|leak|won.t start|mechanical",
+    "item_condition": r"condition|broken|damage|rust(?:y|ed|ing)?\b|leak|won.t start|mechanical",
     "bidding_issues": r"bid|outbid|auction clos|soft close|proxy",
     "account_problems": r"account|login|log in|password|verification|locked",
-    "seller_honesty": r"seller|dishonest|lied|scam|shady|hid",
-    "payment_settlement": r"payment|paid|refund|settle|wire|payout|invoice",
-    "title_paperwork": r"title|paperwork|document|registration|lien",
+    "seller_honesty": r"seller|dishonest|lied\b|scam|shady|hid(?:den|ing)?\b",
+    "payment_settlement": r"payment|paid|refund|settle|wired?\b|payout|invoice",
+    "title_paperwork": r"title|paperwork|document|registration|liens?\b",
 }
 PRAISE_KEYWORDS = {
     "customer_service": r"service|staff|support|helpful|friendly|responsive",
     "inventory_selection": r"selection|variety|inventory|options|range of",
-    "website_ease": r"website|site|app|easy to use|online|search",
-    "pricing_deals": r"price|deal|value|bargain|cheap|afford",
+    "website_ease": r"website|sites?\b|apps?\b|easy to use|online|search",
+    "pricing_deals": r"price|deals?\b|value|bargain|cheap|afford",
     "bidding_experience": r"bid|auction|proxy|exciting",
     "selling_experience": r"sold|selling|consign|listing my",
     "trust_reliability": r"trust|reliable|honest|dependable|legit",
@@ -56,6 +56,7 @@ STOP_WORDS = (
     "dont didnt wasnt isnt cant wont thats"
 ).split()
 MIN_DF, MAX_TERMS = 3, 5000
+HASHED_TERMS = 1 << 13
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 CLUSTERS, MIN_CLUSTER = 12, 20
 KEYWORDS_PER_CLUSTER, EXAMPLES_PER_CLUSTER = 8, 3
@@ -67,7 +68,7 @@ GENERAL = "general feedback"
 # ---------------------------------------------------------------- tagging
 
 def keyword_tags(text: Column, keywords: dict[str, str]) -> Column:
-    return F.array_compact(F.array(*[F.when(F.lower(text).rlike(p), F.lit(cat)) for cat, p in keywords.items()]))
+    return F.array_compact(F.array(*[F.when(F.lower(text).rlike(rf"\b(?:{p})"), F.lit(cat)) for cat, p in keywords.items()]))
 
 
 def keyword_replies(batches: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def tag_comments_of(valid: DataFrame, backend: Callable[[pd.DataFrame], str] | N
     """Tags of detractor and promoter comments. A caller's backend may be slow, paid or
     non-deterministic, so its replies are written once to the shared folder and parsed from
     there: a lost executor or a second action never calls the backend again."""
-    batches = C.batches_of(valid).where(F.col("task").isin(C.COMPLAINT, C.PRAISE))
+    batches = C.batches_of(valid, whole=backend is None).where(F.col("task").isin(C.COMPLAINT, C.PRAISE))
     if backend is None:
         return C.parse_replies_of(keyword_replies(batches))
     from lotpulse.session import run_dir
@@ -136,16 +137,18 @@ def terms_of(docs: DataFrame) -> DataFrame:
     return with_tokens.select("response_id", F.explode(F.concat("_tok", bigrams)).alias("term"))
 
 
-def tfidf_of(docs: DataFrame, min_df: int = MIN_DF, max_terms: int = MAX_TERMS) -> DataFrame:
+def tfidf_of(docs: DataFrame, min_df: int = MIN_DF, max_terms: int | None = MAX_TERMS) -> DataFrame:
     """(response_id, term, tf, df, idf, weight): smoothed idf ln((1+n)/(1+df)) + 1, weights
     L2-normalized per document; terms in under ``min_df`` documents dropped and the
-    ``max_terms`` most frequent kept."""
+    ``max_terms`` most frequent kept (all, if None)."""
     n = docs.count()
     tf = terms_of(docs).groupBy("response_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     vocab = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("_total"))
-             .where(F.col("df") >= min_df).orderBy(F.col("_total").desc(), "term").limit(max_terms)
-             .withColumn("idf", F.log((1.0 + n) / (1.0 + F.col("df"))) + 1).drop("_total"))
-    raw = tf.join(F.broadcast(vocab), "term").withColumn("_w", F.col("tf") * F.col("idf"))
+             .where(F.col("df") >= min_df))
+    if max_terms is not None:
+        vocab = F.broadcast(vocab.orderBy(F.col("_total").desc(), "term").limit(max_terms))
+    vocab = vocab.withColumn("idf", F.log((1.0 + n) / (1.0 + F.col("df"))) + 1).drop("_total")
+    raw = tf.join(vocab, "term").withColumn("_w", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(Window.partitionBy("response_id")))
     return raw.withColumn("weight", F.col("_w") / norm).select("response_id", "term", "tf", "df", "idf", "weight")
 
@@ -167,21 +170,20 @@ def discover_of(docs: DataFrame, weights: DataFrame, k: int = 3) -> DataFrame:
 
 def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three free topics per usable comment from its strongest TF-IDF terms."""
-    docs = documents(valid_responses(Tables(spark, data_dir).survey_responses)).cache()
-    return discover_of(docs, tfidf_of(docs))
+    docs = documents(valid_responses(Tables(spark, data_dir).survey_responses))
+    return discover_of(docs, tfidf_of(docs, min_df=1, max_terms=None))
 
 
 # ---------------------------------------------------------------- clusters
 
 def cluster_of(docs: DataFrame, k: int = CLUSTERS, min_size: int = MIN_CLUSTER, seed: int = 42) -> DataFrame:
-    """k-means on L2-normalized TF-IDF vectors; clusters under ``min_size`` and comments
+    """k-means on L2-normalized TF-IDF vectors of hashed terms; clusters under ``min_size`` and comments
     without terms are outliers (-1). Adds cluster keywords (class-based TF-IDF) and the
     comments closest to each centroid as examples."""
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     tok = docs.withColumn("_tok", F.filter(F.regexp_extract_all(F.lower("nps_comment"), F.lit(TOKEN_PATTERN), 0),
                                            lambda t: ~F.array_contains(stop, t)))
-    cv = CountVectorizer(inputCol="_tok", outputCol="_tf", minDF=float(MIN_DF), vocabSize=MAX_TERMS).fit(tok)
-    vec = cv.transform(tok)
+    vec = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=HASHED_TERMS).transform(tok)
     vec = IDF(inputCol="_tf", outputCol="_idf").fit(vec).transform(vec)
     vec = Normalizer(inputCol="_idf", outputCol="features").transform(vec).cache()
     nonempty = vec.where(F.size(F.col("_tok")) > 0)
@@ -263,8 +265,8 @@ def themes_of(valid: DataFrame, weights: DataFrame) -> DataFrame:
 
 def group_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes per label and preset segment from their comments, or a fixed text."""
-    valid = valid_responses(Tables(spark, data_dir).survey_responses).cache()
-    return themes_of(valid, tfidf_of(documents(valid)))
+    valid = valid_responses(Tables(spark, data_dir).survey_responses)
+    return themes_of(valid, tfidf_of(valid.where(has_text(F.col("nps_comment"))), min_df=1, max_terms=None))
 
 
 QUERIES = ("tag_comments", "tfidf_terms", "discover_topics", "cluster_comments", "group_themes")

@@ -222,3 +222,41 @@ def test_top_overall_matches_sorting_with_ties(spark):
     got = [(r.response_id, r["rank"]) for r in top_overall(df, 25).orderBy("rank").collect()]
     want = sorted(rows, key=lambda r: (-r[1], r[0]))[:25]
     assert got == [(rid, k) for k, (rid, _) in enumerate(want, start=1)]
+
+
+def test_fisher_and_chi_square_of_very_large_counts(spark):
+    from lotpulse.plans import stats
+    n = 10_000_000
+    tables = spark.createDataFrame([("equal", n, n // 5, n, n // 5), ("apart", n, n // 5, n, n // 4)],
+                                   "k string, n_a long, detractors_a long, n_b long, detractors_b long")
+    got = {r.k: r for r in stats.fisher_p(tables, "k").collect()}
+    p = [c for c in stats.fisher_p(tables, "k").columns if c not in tables.columns][0]
+    assert got["equal"][p] == pytest.approx(1.0, abs=1e-6) and got["apart"][p] < 1e-12
+
+
+def test_reply_with_text_after_the_object_fails(spark):
+    from lotpulse.plans.comments import parsed_reply
+    replies = {'{"1": ["fees"]}': {"1": ["fees"]}, '{}': {}, '{"1": ["fees"]} sorry, see {note}': None,
+               '{"1": ["fees"]}, {"2": []}': None, '{"1": ["fe': None, '["fees"]': None, '': None,
+               '{"1": ["a]", "}"], "2": []}': {"1": ["a]", "}"], "2": []}}
+    rows = spark.createDataFrame([(r,) for r in replies], "body string")
+    for row in rows.select("body", parsed_reply(F.col("body")).alias("tags")).collect():
+        assert row.tags == replies[row.body], row.body
+
+
+def test_keywords_match_whole_word_starts_anywhere_in_the_comment(spark):
+    from lotpulse.plans import text
+    comments = {"I feel happy, frustrated and well supplied": ([], []), "The fee was hidden": (["fees", "seller_honesty"], []),
+                "x " * 300 + "rusty": (["item_condition"], []), "great app": ([], ["website_ease"])}
+    rows = spark.createDataFrame([(c,) for c in comments], "c string").select(
+        "c", text.keyword_tags(F.col("c"), text.COMPLAINT_KEYWORDS).alias("bad"),
+        text.keyword_tags(F.col("c"), text.PRAISE_KEYWORDS).alias("good"))
+    for row in rows.collect():
+        assert (row.bad, row.good) == comments[row.c], row.c
+
+
+def test_tagging_reads_whole_comments(spark):
+    from lotpulse.plans import text
+    valid = spark.createDataFrame([(1, "detractor", "long " * 100 + "refund")],
+                                  "response_id long, nps_score_label string, nps_comment string")
+    assert [r.tag for r in text.tag_comments_of(valid).collect()] == ["payment_settlement"]
