@@ -15,7 +15,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
                                        RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.nps import DETRACTOR, PROMOTER
@@ -30,7 +30,7 @@ SEED = 42
 PREDICTIVE_MARGIN = 0.05
 FOREST_TREES, FOREST_DEPTH = 100, 5
 FOREST_PASS_MB = 64
-BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP = 60, 4, 0.15
+BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP = 200, 4, 0.1
 TREE_DEPTHS = (2, 3, 4)
 CHOSEN_DEPTH = 3
 LEVERS = ["construction_pct", "passenger_pct", "pct_items_10k_plus"]
@@ -64,14 +64,16 @@ def survey_frame(t: Tables, include_passives: bool = False) -> DataFrame:
 
 
 def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
-    """Labelled weeks with driver features (missing values as 0), label 1 for a hit, folds."""
+    """Labelled weeks with driver features (missing values as medians), label 1 for a hit, folds."""
     weeks = labelled_weeks(t)
     rows = FE.week_rows(weeks)
     folded = FE.assign_folds(rows, F.col("row_id"))
     df = (weeks.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
           .join(folded.select("row_id", "fold"), "row_id")
           .withColumn("label", (F.col("goal_status") == "hit").cast("double"))
-          .fillna(0.0, subset=features))
+          .withColumns({f: F.col(f).cast("double") for f in features}))
+    medians = FE.feature_medians(df.withColumnRenamed("row_id", "response_id"), tuple(features))
+    df = df.fillna({f: medians[f] for f in features})
     return training_frame(with_vector(df, features))
 
 
@@ -262,25 +264,33 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- saved model
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a class-balanced detractor pipeline, save it with its feature list, load it back
-    and score every valid response in batch."""
+    """Fit a class-balanced detractor pipeline, save it with its features and the values that
+    stand in for missing ones, load it back and score every valid response in batch."""
     t = Tables(spark, data_dir)
     valid = valid_responses(t.survey_responses)
-    imputed = FE.impute(valid)
-    train = imputed.join(valid.where(F.col("nps_score_label").isin(DETRACTOR, PROMOTER)).select(
-        "response_id", (F.col("nps_score_label") == DETRACTOR).cast("double").alias("label")), "response_id")
     feats = list(FE.NUMERIC_FEATURES)
+    medians = FE.feature_medians(valid, tuple(feats))
+
+    def filled(values: dict) -> list[Column]:
+        return [F.coalesce(F.col(f).cast("double"), F.lit(v)).alias(f) for f, v in values.items()]
+
+    labelled = valid.where(F.col("nps_score_label").isin(DETRACTOR, PROMOTER))
+    n, detractors = labelled.agg(F.count(F.lit(1)), F.count_if(F.col("nps_score_label") == DETRACTOR)).first()
+    bad = F.col("nps_score_label") == DETRACTOR
+    train = labelled.select(
+        *filled(medians), bad.cast("double").alias("label"),
+        F.when(bad, n / max(2 * detractors, 1)).otherwise(n / max(2 * (n - detractors), 1)).alias("weight"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=200)])
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=200)])
     model = pipe.fit(train)
     path = run_dir(spark, "detractor_model")
     model.save(f"{path}/model")
-    spark.createDataFrame([(json.dumps(feats),)], "features string").write.json(f"{path}/features")
+    spark.createDataFrame([(json.dumps(medians),)], "medians string").write.json(f"{path}/features")
     loaded = PipelineModel.load(f"{path}/model")
-    saved_features = json.loads(spark.read.json(f"{path}/features").first()["features"])
-    return loaded.transform(imputed.select("response_id", *saved_features)).select(
+    saved = json.loads(spark.read.json(f"{path}/features").first()["medians"])
+    return loaded.transform(valid.select("response_id", *filled(saved))).select(
         "response_id", F.element_at(vector_to_array("probability"), 2).alias("detractor_probability"),
         F.col("prediction").cast("int").alias("predicted_detractor"))
 

@@ -41,8 +41,11 @@ def account_responses(t: Tables) -> DataFrame:
 def nearest_of(resp: DataFrame, sold: DataFrame) -> DataFrame:
     keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct().select(
         "entity_id", "day", F.explode(F.array(F.lit("buyer"), F.lit("seller"))).alias("txn_role"))
-    # Lots of accounts that never answered a survey cannot be anyone's nearest lot.
-    events = (lot_roles(sold).withColumnRenamed("auction_date", "day")
+    # One lot per account, role and day is enough; taken before the join, a very active account
+    # brings one row per day to it. Lots of accounts that never answered a survey are no one's nearest.
+    events = (lot_roles(sold).groupBy("entity_id", "txn_role", F.col("auction_date").alias("day"))
+              .agg(F.min(F.struct("lot_id", "contract_price", "industry")).alias("_first"))
+              .select("entity_id", "txn_role", "day", "_first.*")
               .join(keys.select("entity_id").distinct(), "entity_id", "left_semi"))
     near = nearest_event(keys, events, ["entity_id", "txn_role"], "day",
                          ["lot_id", "contract_price", "industry"], "lot_id")

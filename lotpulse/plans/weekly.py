@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators.calendar_join import assign_week
 from lotpulse.operators.curation import distinct_by_key, sold_lots
 from lotpulse.plans import sqlparts as S
+from lotpulse.session import run_dir
 from lotpulse.sources.tables import Tables
 
 WEEK = ["fiscal_year", "fiscal_week"]
@@ -165,8 +166,14 @@ def enriched_weeks(t: Tables) -> DataFrame:
 
 
 def weekly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide weekly table of industry and region shares and ALVs, variance, goal status."""
-    return enriched_weeks(Tables(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    """Wide weekly table of industry and region shares and ALVs, variance, goal status.
+
+    Writes the table to a new folder under the shared one and returns it as read back.
+    """
+    enriched = enriched_weeks(Tables(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    path = run_dir(spark, "weekly_enriched")
+    enriched.write.parquet(path)
+    return spark.read.schema(enriched.schema).parquet(path)
 
 
 def labelled_weeks(t: Tables) -> DataFrame:
