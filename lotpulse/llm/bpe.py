@@ -17,6 +17,7 @@ import functools
 import json
 import os
 import re
+from collections.abc import Callable
 
 import ahocorasick
 import numpy as np
@@ -28,9 +29,13 @@ from tokenizers import Tokenizer
 
 from lotpulse.llm.arrow_rows import add_columns, read_documents
 
-CACHED_RUNS = 1_000_000
+CACHED_RUNS = 200_000
+CACHED_PAIRS = 500_000
 DECODE_IDS = 1 << 17
 
+ENCODED = [T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())]
+DECODED = [T.StructField("decoded", T.StringType())]
+
 _END = "\n"  # stands for the word-end mark; byte-level symbols never hold a line feed
 _NEVER = 1 << 62
 
@@ -65,6 +70,8 @@ class PairTable(dict):
         ranks = self._ranks
         fits = not any((rank := ranks.get((a, b))) is not None and rank < a_until and rank <= b_until
                        for a, a_until in self._edge(pair[0], 1) for b, b_until in self._edge(pair[1], 0))
+        if len(self) >= CACHED_PAIRS:
+            self.clear()
         self[pair] = fits
         return fits
 
@@ -84,7 +91,7 @@ class RunEncoder(dict):
         parts = {vocab[a + b]: (vocab[a], vocab[b]) for a, b in merges}
         self._pairs = PairTable(ranks, parts)
         self._matches = ahocorasick.Automaton()
-        self._lengths = {}
+        self._lengths, self._words = {}, {}
         for token, number in vocab.items():
             key = token.removesuffix(suffix) + _END if token.endswith(suffix) else token
             self._matches.add_word(key, number)
@@ -95,6 +102,15 @@ class RunEncoder(dict):
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self._specials = re.compile("|".join(f"({re.escape(s)})" for s in self._special) or "(?!)")
 
+    def word_ids(self, word: str) -> bytes:
+        """Packed ids of one word; many runs differ only in case or punctuation around it."""
+        found = self._words.get(word)
+        if found is None:
+            if len(self._words) >= CACHED_RUNS:
+                self._words.clear()
+            found = self._words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+        return found
+
     def encode_word(self, word: str) -> list[int]:
         """Ids of one word of byte-level symbols."""
         text, lengths, pairs = word + _END, self._lengths, self._pairs
@@ -115,19 +131,19 @@ class RunEncoder(dict):
         return path
 
     def __missing__(self, run: bytes) -> bytes:
-        ids = []
+        ids = b""
         for part in self._specials.split(run.decode()):
             if not part:
                 continue
             if part in self._special:
-                ids.append(self._special[part])
+                ids += self._special[part].to_bytes(4, "little")
                 continue
             for word, _ in self._split.pre_tokenize_str(self._normalize.normalize_str(part)):
-                ids += self.encode_word(word)
+                ids += self.word_ids(word)
         if len(self) >= CACHED_RUNS:
             self.clear()
-        found = self[run] = np.array(ids, "<u4").tobytes()
-        return found
+        self[run] = ids
+        return ids
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
@@ -153,6 +169,12 @@ class OffsetTable:
         at += np.arange(len(at))
         return self.bytes[at].tobytes()
 
+    def decode_packed(self, packed: bytes | None) -> str:
+        """The text of packed ids, taken DECODE_IDS at a time."""
+        numbers = np.frombuffer(packed or b"", "<u4").astype(np.int64)
+        parts = [self.decode(numbers[i:i + DECODE_IDS]) for i in range(0, len(numbers), DECODE_IDS)]
+        return b"".join(parts)[:-1].decode()
+
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> RunEncoder:
@@ -169,6 +191,10 @@ def _read(path: str) -> str:
         return file.read()
 
 
+def _encode_all(encode: Callable[[bytes], bytes], texts: pa.Array) -> list[bytes]:
+    return [encode(t) if t else b"" for t in texts.cast(pa.binary()).to_pylist()]
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text",
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``n_tokens`` and ``ids`` of every whole text.
@@ -183,13 +209,12 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text: str = "text",
         encode = _encoder(tokenizer_json).encode
 
         def make(texts: pa.Array) -> list[pa.Array]:
-            ids = [encode(t) if t else b"" for t in texts.cast(pa.binary()).to_pylist()]
+            ids = _encode_all(encode, texts)
             return [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())]
 
         return make
 
-    new = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
-    return add_columns(docs, text, list(keep), new, start)
+    return add_columns(docs, text, list(keep), T.StructType(ENCODED), start)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids",
@@ -203,21 +228,26 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str, ids: str = "ids",
     def start():
         table = _table(tokenizer_json)
 
-        def one(packed: bytes | None) -> str:
-            numbers = np.frombuffer(packed or b"", "<u4").astype(np.int64)
-            parts = [table.decode(numbers[i:i + DECODE_IDS]) for i in range(0, len(numbers), DECODE_IDS)]
-            return b"".join(parts)[:-1].decode()
+        return lambda column: [pa.array(map(table.decode_packed, column.to_pylist()), pa.string())]
 
-        return lambda column: [pa.array([one(p) for p in column.to_pylist()], pa.string())]
-
-    return add_columns(encoded, ids, list(keep), T.StructType([T.StructField("decoded", T.StringType())]), start)
+    return add_columns(encoded, ids, list(keep), T.StructType(DECODED), start)
 
 
 def encode_and_decode(docs: DataFrame, tokenizer_path: str, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """``encode_texts`` followed by ``decode_ids``, with the columns of both."""
-    encoded = encode_texts(docs, tokenizer_path, keep=keep)
-    return (decode_ids(encoded.withColumn("_ids", F.col("ids")), tokenizer_path, ids="_ids",
-                       keep=tuple(encoded.columns)))
+    """The columns of ``encode_texts`` and ``decode_ids``, made in one pass over the texts."""
+    tokenizer_json = _read(tokenizer_path)
+
+    def start():
+        encode, table = _encoder(tokenizer_json).encode, _table(tokenizer_json)
+
+        def make(texts: pa.Array) -> list[pa.Array]:
+            ids = _encode_all(encode, texts)
+            return [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                    pa.array(map(table.decode_packed, ids), pa.string())]
+
+        return make
+
+    return add_columns(docs, "text", list(keep), T.StructType(ENCODED + DECODED), start)
 
 
 def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

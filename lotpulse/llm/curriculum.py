@@ -74,8 +74,13 @@ def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", ke
     made = ("size", "source_size", "target", "taken", "positions")
     keep = [c for c in docs.columns if c not in made]
     order = F.xxhash64(F.col(key), F.col(text))
+
+    def named(name: Column) -> Column:
+        """Never null, so that the join and the window can share one shuffle of the texts."""
+        return F.coalesce(F.concat(F.lit("="), name.cast("string")), F.lit(""))
+
     sized = docs.select(
-        *keep, F.col(source).alias("_source"), order.alias("_order"),
+        *keep, F.col(source).alias("_source"), named(F.col(source)).alias("_group"), order.alias("_order"),
         F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("_size"),
         F.shiftrightunsigned(order, 64 - BUCKET_BITS).cast("int").alias("_bucket"))
     buckets = sized.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_bucket_size"))
@@ -84,9 +89,9 @@ def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", ke
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (buckets.withColumn("_offset", F.coalesce(F.sum("_bucket_size").over(earlier), F.lit(0)))
                .join(sources, F.col("_source").eqNullSafe(F.col("source")))
-               .select(F.col("_source").alias("_of"), F.col("_bucket").alias("_in"), "_offset",
+               .select(named(F.col("_source")).alias("_group"), "_bucket", "_offset",
                        F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), "slope"))
-    inside = (Window.partitionBy("_source", "_bucket").orderBy("_order", key, "_size")
+    inside = (Window.partitionBy("_group", "_bucket").orderBy("_order", key, "_size")
               .rowsBetween(Window.unboundedPreceding, -1))
     middle = F.col("_offset") + F.coalesce(F.sum("_size").over(inside), F.lit(0)) + F.col("_size") / 2
     whole = F.floor(F.col("_target") / F.greatest("_source_size", F.lit(1)))
@@ -97,7 +102,7 @@ def plan_mixture(docs: DataFrame, text: str = "text", source: str = "source", ke
 
     positions = F.when(F.col("_copies") > 0, F.transform(
         F.sequence(F.lit(0), F.col("_copies") - 1), lambda i: training_position(done(i), F.col("slope"))))
-    return (sized.join(offsets, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bucket") == F.col("_in")))
+    return (sized.join(offsets, ["_group", "_bucket"])
             .withColumn("_middle", middle).withColumn("_copies", copies)
             .select(*keep, F.col("_size").alias("size"), F.col("_source_size").alias("source_size"),
                     F.col("_target").alias("target"), (F.col("_size") * F.col("_copies")).alias("taken"),
