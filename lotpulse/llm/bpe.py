@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 
 from lotpulse.llm.arrow_rows import add_columns, read_documents
 
-CACHED_RUNS = 200_000
+CACHED_RUNS = 400_000
 CACHED_PAIRS = 500_000
 DECODE_IDS = 1 << 17
 
@@ -100,6 +100,9 @@ class RunEncoder(dict):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         self._normalize, self._split = tokenizer.normalizer, tokenizer.pre_tokenizer
         self._special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self._special_bytes = [s.encode().lower() for s in self._special]
+        capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self._lowers = self._normalize.normalize_str(capitals) == capitals.lower()
         self._specials = re.compile("|".join(f"({re.escape(s)})" for s in self._special) or "(?!)")
 
     def word_ids(self, word: str) -> bytes:
@@ -146,6 +149,12 @@ class RunEncoder(dict):
         return ids
 
     def encode(self, text: bytes) -> bytes:
+        """Packed ids of a whole text. Where the tokenizer ignores case, runs that differ only in
+        A-Z are looked up as one, unless lower case would turn them into a special token."""
+        if self._lowers:
+            lowered = text.lower()
+            if not any(special in lowered for special in self._special_bytes):
+                text = lowered
         return b"".join(map(self.__getitem__, text.split()))
 
 
