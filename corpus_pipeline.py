@@ -23,8 +23,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return similar_documents.keep_one_of_each(docs)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Near copies have 80 % of their five-word shingles in common.
+    """
+    return similar_documents.keep_one_of_each(docs, k=5, percent=80)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -249,6 +249,16 @@ def link_nodes(profile: DataFrame, docs: DataFrame, text: str, k: int, percent:
     return components(links)
 
 
+def place_documents(docs: DataFrame, text: str, key: str, k: int, percent: int) -> DataFrame:
+    """(_key, row_key, n_shingles, component) of every row; no component without words."""
+    common = common_shingles(docs, text, k)
+    keyed = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text_in"), F.xxhash64(key, text).alias("row_key"))
+    profile = stage(profiles(keyed, common, "_text_in", ["_key", "row_key"], k, percent), "profiles")
+    nodes = link_nodes(profile.where("node is not null"), keyed, "_text_in", k, percent)
+    return (profile.select("_key", "row_key", "n_shingles", "node").join(nodes, "node", "left")
+            .select("_key", "row_key", "n_shingles", F.coalesce("component", "node").alias("component")))
+
+
 def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = SHINGLE,
                       percent: int = PERCENT) -> DataFrame:
     """Per document: ``key``, ``n_shingles`` and ``component_id``, the smallest key linked to it.
@@ -258,26 +268,27 @@ def similar_documents(docs: DataFrame, text: str = "text", key: str = "doc_id",
     links; neither has it with its copies. Repeated rows and repeated keys give one row each.
     A null key takes part, but names no component unless all keys in it are null.
     """
-    common = common_shingles(docs, text, k)
-    keyed = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text_in"), F.xxhash64(key, text).alias("row_key"))
-    profile = stage(profiles(keyed, common, "_text_in", ["_key", "row_key"], k, percent), "profiles")
-    nodes = link_nodes(profile.where("node is not null"), keyed, "_text_in", k, percent)
-    placed = (profile.select("_key", "n_shingles", "node").join(nodes, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
+    placed = place_documents(docs, text, key, k, percent)
     names = placed.where("component is not null").groupBy("component").agg(F.min("_key").alias("_name"))
     return (placed.join(names, "component", "left")
             .select(F.col("_key").alias(key), "n_shingles",
                     F.when(F.col("component").isNull(), F.col("_key")).otherwise(F.col("_name")).alias("component_id")))
 
 
-def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``docs`` with only the smallest key of every group of similar documents.
+def keep_one_of_each(docs: DataFrame, text: str = "text", key: str = "doc_id", k: int = SHINGLE,
+                     percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of every group of similar documents, the one with the smallest key.
 
-    Rows that repeat a whole row come down to one.
+    Null keys count as the largest. Texts without words are in no group and stay. Different
+    texts under one key are told apart; rows equal in key and text come down to one.
     """
-    kept = similar_documents(docs, text, key).where(F.col("component_id") == F.col(key)).select(
-        F.col(key).alias("_kept")).distinct()
-    return docs.join(kept, F.col(key) == F.col("_kept"), "left_semi").dropDuplicates([key])
+    placed = place_documents(docs, text, key, k, percent)
+    first = F.min(F.struct(F.col("_key").isNull().alias("no_key"), "_key", "row_key"))
+    kept = (placed.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.row_key")
+            .union(placed.where("component is null").select("row_key").distinct()))
+    return (docs.withColumn("_row_key", F.xxhash64(key, text))
+            .join(kept.select(F.col("row_key").alias("_kept")), F.col("_row_key") == F.col("_kept"), "left_semi")
+            .dropDuplicates(["_row_key", key]).select(*docs.columns))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,14 @@ def test_keeps_one_of_each_group(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [4, 9, 10, 11]
 
 
+def test_different_texts_under_one_key_stay(documents):
+    long = " ".join(f"w{i}" for i in range(100))
+    docs = documents([(1, long), (1, "another text"), (None, long + " end"), (None, "no key"), (None, "no key"), (2, None)])
+    kept = similar_documents.keep_one_of_each(docs, k=5, percent=80)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, long), (1, "another text"), (None, "no key"), (2, None)}
+    assert kept.count() == 4
+
+
 def test_components_of_random_graphs(spark):
     rng = random.Random(2)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)] + [(400 + i, 401 + i) for i in range(60)]
