@@ -1,11 +1,11 @@
 """Model helpers: feature vectors, out-of-fold cross-validation and confusion metrics.
 
-Cross-validation fits one MLlib model per fold on the cached, pre-folded frame and unions
+Cross-validation fits one MLlib model per fold on the pre-folded frame and unions
 the held-out predictions, so every row gets exactly one out-of-fold prediction (MLlib's
 ``CrossValidator`` returns only averaged metrics).
 
 MLlib fits run one Spark job per pass over the data (per tree level, boosting round or
-optimizer step). Training frames are therefore cached in partitions sized by their row
+optimizer step). Training frames are therefore read in partitions sized by their row
 count: a few thousand rows spread over hundreds of shuffle partitions would run hundreds of
 near-empty tasks on every pass, while a large frame still spreads over the cluster.
 """
@@ -19,26 +19,19 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotpulse.session import written
 
 ROWS_PER_TRAINING_PARTITION = 200_000
 
 
-def training_frame(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` cached in about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
+def training_frame(df: DataFrame) -> DataFrame:
+    """``df`` written once, in about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
 
-    ``rows`` is the frame's row count when already known; otherwise the cached frame is
-    counted. Fewer partitions come from ``coalesce`` over the cached blocks, so the frame's
-    plan runs once.
+    Estimators keep their own copy in memory while they fit and release it afterwards.
     """
-    cached = df.cache()
-    n = cached.count() if rows is None else rows
-    parts = max(1, math.ceil(n / ROWS_PER_TRAINING_PARTITION))
-    if parts >= cached.rdd.getNumPartitions():
-        return cached
-    sized = cached.coalesce(parts).cache()
-    sized.count()
-    cached.unpersist()
-    return sized
+    saved = written(df, "training_frame")
+    parts = max(1, math.ceil(saved.count() / ROWS_PER_TRAINING_PARTITION))
+    return saved.coalesce(parts) if parts <= saved.rdd.getNumPartitions() else saved.repartition(parts)
 
 
 def with_vector(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:

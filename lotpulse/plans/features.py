@@ -76,23 +76,25 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode(valid_responses(Tables(spark, data_dir).survey_responses))
 
 
-def standardize_wide(imputed: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES) -> DataFrame:
-    """Replace each feature by (x - mean) / population deviation (0 when constant)."""
+def standard_scores(imputed: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES) -> dict[str, Column]:
+    """For each feature, (x - mean) / population deviation (0 when constant)."""
     stats = imputed.agg(*[c for f in features for c in (F.avg(f).alias(f"m_{f}"),
                                                         F.stddev_pop(f).alias(f"s_{f}"))]).first()
-    cols = []
-    for f in features:
-        m, s = stats[f"m_{f}"], stats[f"s_{f}"]
-        z = (F.col(f) - F.lit(m)) / F.lit(s) if s else F.lit(0.0)
-        cols.append(z.alias(f))
-    return imputed.select("response_id", *cols)
+    return {f: (F.col(f) - F.lit(stats[f"m_{f}"])) / F.lit(stats[f"s_{f}"]) if stats[f"s_{f}"] else F.lit(0.0)
+            for f in features}
+
+
+def standardize_wide(imputed: DataFrame, features: tuple[str, ...] = NUMERIC_FEATURES) -> DataFrame:
+    """Replace each feature by its standard score."""
+    return imputed.select("response_id", *[z.alias(f) for f, z in standard_scores(imputed, features).items()])
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long (response_id, feature, value, z) standard scores of the imputed features."""
-    imputed = impute(valid_responses(Tables(spark, data_dir).survey_responses)).cache()
-    z = standardize_wide(imputed)
-    return _long(imputed, NUMERIC_FEATURES).join(_long(z, NUMERIC_FEATURES, "z"), ["response_id", "feature"])
+    imputed = impute(valid_responses(Tables(spark, data_dir).survey_responses))
+    return imputed.select("response_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"), z.alias("z"))
+        for f, z in standard_scores(imputed).items()])))
 
 
 def class_weights_of(valid: DataFrame) -> DataFrame:

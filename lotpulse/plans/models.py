@@ -1,7 +1,7 @@
 """Driver models: logistic drivers of detractors, risk model, decision rules, forest
 scorecard, boosted trees, feature-set comparisons and a saved, reloadable scorer.
 
-Training frames are assembled once, cached, and folded with the stratified fold operator;
+Training frames are assembled once, written, and folded with the stratified fold operator;
 MLlib estimators fit on the cluster. Only model summaries (coefficients, importances,
 tree rules, per-fold accuracies) reach the driver.
 """
@@ -23,7 +23,7 @@ from lotpulse.operators.curation import valid_responses
 from lotpulse.operators.modeling import confusion, fold_accuracy, out_of_fold, training_frame, with_vector
 from lotpulse.plans import features as FE
 from lotpulse.plans.weekly import GAP_FEATURES, WEEK, labelled_weeks, rules
-from lotpulse.session import run_dir
+from lotpulse.session import run_dir, written
 from lotpulse.sources.tables import Tables
 
 SEED = 42
@@ -57,10 +57,7 @@ def survey_frame(t: Tables, include_passives: bool = False) -> DataFrame:
         "balanced_weight": F.when(F.col("label") == 1, F.lit(n / (2 * n1) if n1 else 1.0))
                             .otherwise(F.lit(n / (2 * n0) if n0 else 1.0)),
         "positive_weight": F.when(F.col("label") == 1, F.lit(n0 / n1 if n1 else 1.0)).otherwise(F.lit(1.0))})
-    out = with_vector(weighted, list(FE.NUMERIC_FEATURES)).cache()
-    out.count()
-    sized.unpersist()
-    return out
+    return with_vector(weighted, list(FE.NUMERIC_FEATURES))
 
 
 def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
@@ -251,7 +248,7 @@ def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees for detractors (positives weighted n0/n1): out-of-fold predictions per
     response with the fold and the confusion counts of all out-of-fold predictions."""
     df = survey_frame(Tables(spark, data_dir), include_passives=True)
-    oof = out_of_fold(df, lambda d: booster().fit(d), list(range(FE.FOLDS))).cache()
+    oof = written(out_of_fold(df, lambda d: booster().fit(d), list(range(FE.FOLDS))), "held_out_predictions")
     cm = confusion(oof).first()
     return oof.select(
         "response_id", "fold", F.col("label").cast("int").alias("actual"),
@@ -309,7 +306,7 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     mean attribution above and at-or-below the median value, and the value-attribution
     correlation."""
     from lotpulse.operators.treeshap import attribution_direction, attribution_importance
-    attr = tree_attributions(spark, data_dir).cache()
+    attr = written(tree_attributions(spark, data_dir), "attributions")
     return attribution_importance(attr).join(attribution_direction(attr), "feature").orderBy("rank")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators.curation import valid_responses
 from lotpulse.plans import models, nps, segments, stats
 from lotpulse.plans.transactions import nearest_for
-from lotpulse.session import run_dir
+from lotpulse.session import run_dir, written
 from lotpulse.sources.export import read_json, write_json
 from lotpulse.sources.tables import Tables
 
@@ -74,8 +74,7 @@ def recommendations_of(spark: SparkSession, valid: DataFrame, risk: DataFrame) -
 def diagnostic_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarter, cohort, rank-sum, interaction, proximity and logistic results in one table."""
     t = Tables(spark, data_dir)
-    valid = valid_responses(t.survey_responses).cache()
-    pop = stats.test_population(valid).cache()
+    pop = written(stats.test_population(valid_responses(t.survey_responses)), "test_population")
     none = F.lit(None)
     quarter = stats.period_spike_of(pop).select(
         F.lit("quarter").alias("family"), F.format_string("FY%d Q%d", "fiscal_year", "fiscal_quarter").alias("subject"),
@@ -137,7 +136,7 @@ def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
              for (layer, section), df in sections.items()]
     dataset = reduce(DataFrame.unionByName, parts)
     path = f"{run_dir(spark, 'dashboard')}/dataset"
-    write_json(dataset.coalesce(1), path)
+    write_json(dataset, path)
     return read_json(spark, path, spark.createDataFrame([], DATASET_SCHEMA).schema)
 
 

@@ -17,7 +17,7 @@ from lotpulse.functions.nps import DETRACTOR, PROMOTER
 from lotpulse.functions.stats import (chi2_tail, cohens_h, effect_size, log_factorial,
                                       normal_tail, pooled_z, two_sided_p)
 from lotpulse.operators.curation import valid_responses
-from lotpulse.operators.ranks import exact_median, ranked_values, value_counts
+from lotpulse.operators.ranks import median_of_counts, ranked_values, value_counts
 from lotpulse.plans import sqlparts as S
 from lotpulse.plans.nps import SEGMENT_DIMENSIONS
 from lotpulse.plans.transactions import nearest_for
@@ -154,7 +154,7 @@ def fisher_p(df: DataFrame, key: str) -> DataFrame:
 
 
 def exact_interaction_tests_of(pop: DataFrame) -> DataFrame:
-    counts = pair_counts(pop, interaction_pairs()).cache()
+    counts = pair_counts(pop, interaction_pairs())
     skipped = (F.col("n_a") < MIN_SIDE) | (F.col("n_b") < MIN_SIDE)
     tested = fisher_p(counts.where(~skipped), "pair").select("pair", "fisher_p")
     return counts.join(tested, "pair", "left").select(
@@ -200,19 +200,25 @@ def period_spike_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_sum_of(pop: DataFrame, metrics: tuple[str, ...] = RANK_METRICS) -> DataFrame:
     long_rows = pop.select("is_detractor", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in metrics
-    ])).alias("_m")).select("is_detractor", "_m.metric", "_m.v").where(F.col("v").isNotNull()).cache()
-    ranked = ranked_values(value_counts(long_rows, ["metric"], "v", "is_detractor"), ["metric"])
+    ])).alias("_m")).select("is_detractor", "_m.metric", "_m.v")
+    # Everything below comes from one count of the rows per metric, side and value.
+    sides = value_counts(long_rows, ["metric", "is_detractor"], "v")
+    detractor = F.col("is_detractor")
+    ranked = ranked_values(sides.groupBy("metric", "value").agg(
+        F.sum("cnt").alias("cnt"), F.sum(F.when(detractor, F.col("cnt")).otherwise(0)).alias("cnt_true")), ["metric"])
     sums = ranked.groupBy("metric").agg(
         F.sum(F.col("cnt_true") * (F.col("below") + (F.col("cnt") + 1) / 2)).alias("_r1"),
         F.sum("cnt_true").alias("n_detractor"), F.sum(F.col("cnt") - F.col("cnt_true")).alias("n_promoter"),
         F.sum(F.pow(F.col("cnt").cast("double"), 3) - F.col("cnt")).alias("_ties"))
-    means = long_rows.groupBy("metric").agg(
-        F.avg(F.when(F.col("is_detractor"), F.col("v"))).alias("mean_detractor"),
-        F.avg(F.when(~F.col("is_detractor"), F.col("v"))).alias("mean_promoter"))
-    side = long_rows.withColumn("_side", F.col("is_detractor").cast("int"))
-    med = exact_median(side, ["metric", "_side"], "v").groupBy("metric").agg(
-        F.max(F.when(F.col("_side") == 1, F.col("median"))).alias("median_detractor"),
-        F.max(F.when(F.col("_side") == 0, F.col("median"))).alias("median_promoter"))
+
+    def mean_of(side: Column) -> Column:
+        return F.sum(F.when(side, F.col("value") * F.col("cnt"))) / F.sum(F.when(side, F.col("cnt")))
+
+    means = sides.groupBy("metric").agg(mean_of(detractor).alias("mean_detractor"),
+                                        mean_of(~detractor).alias("mean_promoter"))
+    med = median_of_counts(sides, ["metric", "is_detractor"]).groupBy("metric").agg(
+        F.max(F.when(detractor, F.col("median"))).alias("median_detractor"),
+        F.max(F.when(~detractor, F.col("median"))).alias("median_promoter"))
     n1, n2 = F.col("n_detractor").cast("double"), F.col("n_promoter").cast("double")
     n = n1 + n2
     u = F.col("_r1") - n1 * (n1 + 1) / 2
@@ -304,7 +310,7 @@ def proximity_of(pop: DataFrame, nearest: DataFrame, days: int = 30) -> DataFram
         F.struct(F.lit("prior_vs_none").alias("test"), F.col("a1").alias("n_a"), F.col("b1").alias("detractors_a"),
                  F.col("a2").alias("n_b"), F.col("b2").alias("detractors_b")),
         F.struct(F.lit("within_30_days").alias("test"), F.col("a3").alias("n_a"), F.col("b3").alias("detractors_a"),
-                 F.col("a4").alias("n_b"), F.col("b4").alias("detractors_b")))).alias("_t")).select("_t.*").cache()
+                 F.col("a4").alias("n_b"), F.col("b4").alias("detractors_b")))).alias("_t")).select("_t.*")
     z_rows = z_test_columns(tests.where(F.col("test") == "prior_vs_none")).select(
         "test", "n_a", "detractors_a", "n_b", "detractors_b", F.col("z").alias("statistic"),
         F.when(F.col("z").isNotNull(), F.col("p_value")).alias("p_value"), F.lit(False).alias("skipped"))

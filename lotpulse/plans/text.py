@@ -22,6 +22,7 @@ from lotpulse.functions.nps import DETRACTOR, LABELS, has_text
 from lotpulse.operators.curation import valid_responses
 from lotpulse.plans import comments as C
 from lotpulse.plans.segments import members_of
+from lotpulse.session import written
 from lotpulse.sources.tables import Tables
 
 # Keywords that signal each category in the default tagging backend (regular expressions,
@@ -185,7 +186,7 @@ def cluster_of(docs: DataFrame, k: int = CLUSTERS, min_size: int = MIN_CLUSTER,
                                            lambda t: ~F.array_contains(stop, t)))
     vec = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=HASHED_TERMS).transform(tok)
     vec = IDF(inputCol="_tf", outputCol="_idf").fit(vec).transform(vec)
-    vec = Normalizer(inputCol="_idf", outputCol="features").transform(vec).cache()
+    vec = written(Normalizer(inputCol="_idf", outputCol="features").transform(vec), "comment_vectors")
     nonempty = vec.where(F.size(F.col("_tok")) > 0)
     kk = max(1, min(k, nonempty.count()))
     model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="_c").fit(nonempty)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotpulse.operators.calendar_join import assign_week
 from lotpulse.operators.curation import distinct_by_key, sold_lots
 from lotpulse.plans import sqlparts as S
-from lotpulse.session import run_dir
+from lotpulse.session import run_dir, written
 from lotpulse.sources.tables import Tables
 
 WEEK = ["fiscal_year", "fiscal_week"]
@@ -322,7 +322,7 @@ def explain_of(enriched: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 def explain_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per active week and driver: value, class means, threshold and whether it was met."""
-    enriched = enriched_weeks(Tables(spark, data_dir)).cache()
+    enriched = written(enriched_weeks(Tables(spark, data_dir)), "enriched_weeks")
     labelled = enriched.where(F.col("goal_status").isin("hit", "miss"))
     return explain_of(enriched, thresholds_of(labelled))
 
@@ -388,7 +388,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def misclassified_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weeks a rule got wrong, as false hits or false misses, with their driver values."""
-    labelled = labelled_weeks(Tables(spark, data_dir)).cache()
+    labelled = written(labelled_weeks(Tables(spark, data_dir)), "labelled_weeks")
     wrong = predictions_of(labelled).where(~F.col("correct"))
     return wrong.join(labelled, WEEK).select(
         "rule", *WEEK,
@@ -501,11 +501,10 @@ def weekly_explanation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     met or missed. Written as CSV (driver lists joined by ';') and returned as read back."""
     from pyspark.sql import types as T
 
-    from lotpulse.session import run_dir
     from lotpulse.sources.export import read_csv, write_csv
     t = Tables(spark, data_dir)
-    lots = with_geography(weekly_lots(t), t.territories).cache()
-    enriched = enriched_of(lots, weeks(t.week_goals)).cache()
+    lots = with_geography(weekly_lots(t), t.territories)
+    enriched = written(enriched_of(lots, weeks(t.week_goals)), "enriched_weeks")
     labelled = enriched.where(F.col("goal_status").isin("hit", "miss"))
     report = explanation_report_of(enriched, anomalies_of(lots), explain_of(enriched, thresholds_of(labelled)))
     path = f"{run_dir(spark, 'weekly_report')}/report"

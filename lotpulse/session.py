@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -52,3 +52,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of a job under the shared folder."""
     base = shared_dir(spark)
     return f"{base}/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder, and read back.
+
+    Several uses of the result then run its plan once. Unlike a cached frame it holds no
+    executor memory after its last use, and losing an executor loses nothing.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,6 +6,19 @@ import datetime
 import decimal
 import math
 
+import duckdb
+
+TABLES = ("accounts", "survey_responses", "lots", "lot_bids", "tag_replies", "territories",
+          "week_goals", "topic_synonyms")
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
 
 def norm(v, digits: int = 6):
     if v is None:

@@ -8,14 +8,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from lotpulse.session import build_session
 
-TABLES = ("accounts", "survey_responses", "lots", "lot_bids", "tag_replies", "territories",
-          "week_goals", "topic_synonyms")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -30,11 +26,3 @@ def spark():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lotpulse-tests-"))
     yield session
     session.stop()
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con

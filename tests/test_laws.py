@@ -12,8 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from compare import duck_rows
-from conftest import duck_for
+from compare import duck_for, duck_rows
 from lotpulse.plans import bids, features, models, text, weekly
 from lotpulse.sources.tables import Tables, read_table
 from lotpulse.streaming import lot_versions as LV

@@ -7,8 +7,7 @@ import importlib
 
 import pytest
 
-from compare import duck_rows, spark_rows
-from conftest import duck_for
+from compare import duck_for, duck_rows, spark_rows
 
 MODULES = ("nps", "curate", "weekly", "transactions", "segments", "stats", "bids", "comments",
            "features", "models")

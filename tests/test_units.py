@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import random
 
 import pytest
@@ -210,8 +211,6 @@ def test_training_frame_partitions_follow_row_count(spark, monkeypatch):
     wide = modeling.training_frame(df)
     assert wide.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in wide.select("id").collect()) == list(range(1000))
-    wide.unpersist()
-    small.unpersist()
 
 
 def test_top_overall_matches_sorting_with_ties(spark):
@@ -260,3 +259,14 @@ def test_tagging_reads_whole_comments(spark):
     valid = spark.createDataFrame([(1, "detractor", "long " * 100 + "refund")],
                                   "response_id long, nps_score_label string, nps_comment string")
     assert [r.tag for r in text.tag_comments_of(valid).collect()] == ["payment_settlement"]
+
+
+def test_jobs_leave_nothing_cached(spark, data_root):
+    from lotpulse.plans import models, reports, stats, text, weekly
+    folder = os.path.join(data_root, "sf0.001")
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    for job in (models.logistic_drivers, reports.diagnostic_findings, stats.rank_sum_tests, text.cluster_comments,
+                weekly.explain_weeks, weekly.misclassified_weeks, models.decision_rules):
+        job(spark, folder).collect()
+        assert set(cached()) <= before, job.__name__
