@@ -29,6 +29,8 @@ ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
 SKETCH_BITS = 28
 FLUSH = 1 << 21
+PLACES = 64
+WINDOW_COLUMNS = ["hash", "tail", "key", "starts"]
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -119,29 +121,24 @@ def _estimated_repeats(bitmap: np.ndarray, anchors: np.ndarray, bits: int) -> np
     return hit
 
 
-def _spread(hashes: np.ndarray, checks: np.ndarray, keys: np.ndarray,
-            starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark windows that a batch holds more than once as known repeats, and spread them.
-
-    The first keeps its hash, so that other tasks find it; the others get hashes of their
-    own. A window that a large part of all texts share then sends each task one row a batch.
-    """
+def _copies(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which windows a batch holds more than once, and which of them are not the first."""
     order = np.argsort(hashes, kind="stable")
     same = (hashes[order][1:] == hashes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
-    known = np.zeros(len(hashes), np.uint64)
-    known[order[1:][same]] = 1
-    known[order[:-1][same]] = 1
-    later = order[1:][same]
-    hashes = hashes.copy()
-    hashes[later] = W.mix(hashes[later] ^ W.mix(keys[later].view(np.uint64) + starts[later]))
-    return hashes, known
+    known, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
+    later[order[1:][same]] = True
+    known[order[:-1][same]] = True
+    return known | later, later
 
 
 def _candidates(shared_bitmap, window: int, size: int, bits: int):
-    """Rows (hash, tail, key) of all windows with an estimate of two or more.
+    """Rows (hash, tail, key, starts) of all windows with an estimate of two or more.
 
     ``tail`` holds 31 more bits of hash, one that says that the window is known to repeat,
-    and its start in 32 bits. ``key`` is the digest of the whole text.
+    and its start in 32 bits. ``key`` is the digest of the whole text. Of windows that a batch
+    holds more than once only the first is sent so, for other tasks to find it. The others
+    are known to repeat: they go packed, one row for each text with its ``starts``. A window
+    that a large part of all texts share thus sends one row a batch.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,16 +159,24 @@ def _candidates(shared_bitmap, window: int, size: int, bits: int):
             if not found:
                 continue
             hashes, checks, keys, starts = (np.concatenate(c) for c in zip(*found))
-            hashes, known = _spread(hashes, checks, keys, starts)
-            tails = (checks << np.uint64(33)) | (known << np.uint64(32)) | starts
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(tails.view(np.int64)),
-                                              pa.array(keys)], ["hash", "tail", "key"])
+            known, later = _copies(hashes, checks)
+            tails = ((checks << np.uint64(33)) | (known.astype(np.uint64) << np.uint64(32)) | starts)[~later]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[~later].view(np.int64)), pa.array(tails.view(np.int64)), pa.array(keys[~later]),
+                 pa.nulls(len(tails), pa.binary())], WINDOW_COLUMNS)
+            if later.any():
+                packed = _by_text([(keys[later], starts[later])])
+                # Batches send a text that is copied everywhere to different tasks.
+                places = W.mix(packed.column(0).to_numpy().view(np.uint64) + hashes[0] % np.uint64(PLACES))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(places.view(np.int64)), pa.array(np.zeros(len(places), np.int64)), *packed.columns],
+                    WINDOW_COLUMNS)
 
     return run
 
 
 def _by_text(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Distinct window starts of each text, packed."""
+    """Distinct window starts of each text, packed as the steps between them."""
     keys, starts = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((starts, keys))
     keys, starts = keys[order], starts[order]
@@ -179,22 +184,38 @@ def _by_text(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1])
     keys, starts = keys[new], starts[new]
     cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
-    parts = [p.astype("<u4").tobytes() for p in np.split(starts, cuts[1:])]
+    steps = starts.astype("<u4")
+    steps[1:] -= steps[:-1].copy()
+    steps[cuts] = starts[cuts]
+    parts = [p.tobytes() for p in np.split(steps, cuts[1:])]
     return pa.RecordBatch.from_arrays([pa.array(keys[cuts]), pa.array(parts, pa.binary())], ["key", "starts"])
 
 
+def _unpacked(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
+
+
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From windows sorted by hash and tail, the starts of the repeated ones, by text.
 
     A window repeats if it is known to, or equals a neighbour. The last window of a batch
-    waits for the next batch.
+    waits for the next batch. Packed starts are known repeats and join the others.
     """
     found, total = [], 0
     last, last_hit = np.zeros((3, 0), np.int64), False
     for batch in batches:
+        packed = batch.filter(batch.column(3).is_valid())
+        for key, steps in zip(packed.column(2).to_pylist(), packed.column(3).to_pylist()):
+            starts = _unpacked(steps)
+            found.append((np.full(len(starts), key, np.int64), starts))
+            total += len(starts)
+            if total >= FLUSH:
+                yield _by_text(found)
+                found, total = [], 0
+        batch = batch.filter(batch.column(3).is_null())
         if not batch.num_rows:
             continue
-        rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])], axis=1)
+        rows = np.concatenate([last, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[:3]])], axis=1)
         hashes, tails, keys = rows
         same = (hashes[1:] == hashes[:-1]) & ((tails[1:] >> 33) == (tails[:-1] >> 33))
         hit = (tails >> 32) & 1 == 1
@@ -227,7 +248,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     shared_bitmap = spark.sparkContext.broadcast(build_sketch(docs, text, window, size, bits))
     key = F.xxhash64(text)
     starts = (docs.select(F.col(text), key.alias("key"))
-              .mapInArrow(_candidates(shared_bitmap, window, size, bits), "hash long, tail long, key long")
+              .mapInArrow(_candidates(shared_bitmap, window, size, bits),
+                          "hash long, tail long, key long, starts binary")
               .repartition("hash").sortWithinPartitions("hash", "tail", "key")
               .mapInArrow(_repeated, "key long, starts binary")
               .groupBy(F.col("key").alias("_key")).agg(F.collect_list("starts").alias("_starts")))
@@ -244,7 +266,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
                 counts.append(len(words))
                 if found:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(np.concatenate([np.frombuffer(f, "<u4") for f in found])).astype(np.int64)
+                    at = np.unique(np.concatenate([_unpacked(f) for f in found]))
                     edges[at] += 1
                     edges[at + window] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
