@@ -17,17 +17,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.llm import words as W
 from lotpulse.llm.arrow_rows import read_documents
+from lotpulse.llm.staging import in_bitmap, key_bitmap, stage
 
 WINDOW = 35
 ANCHOR_WORDS = 8
 SKETCH_ROWS = 2
 SKETCH_BITS = 28
+TOUCHED_BITS = 28
 FLUSH = 1 << 21
 PLACES = 64
 WINDOW_COLUMNS = ["hash", "tail", "key", "starts"]
@@ -247,15 +250,24 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
     spark = docs.sparkSession
     shared_bitmap = spark.sparkContext.broadcast(build_sketch(docs, text, window, size, bits))
     key = F.xxhash64(text)
-    starts = (docs.select(F.col(text), key.alias("key"))
-              .mapInArrow(_candidates(shared_bitmap, window, size, bits),
-                          "hash long, tail long, key long, starts binary")
-              .repartition("hash").sortWithinPartitions("hash", "tail", "key")
-              .mapInArrow(_repeated, "key long, starts binary")
-              .groupBy(F.col("key").alias("_key")).agg(F.collect_list("starts").alias("_starts")))
+    starts = stage(
+        docs.select(F.col(text), key.alias("key"))
+        .mapInArrow(_candidates(shared_bitmap, window, size, bits), "hash long, tail long, key long, starts binary")
+        .repartition("hash").sortWithinPartitions("hash", "tail", "key")
+        .mapInArrow(_repeated, "key long, starts binary")
+        .groupBy(F.col("key").alias("_key")).agg(F.collect_list("starts").alias("_starts")), "repeated_windows")
+
+    # Only texts with a repeated window meet their starts; the others stay where they are.
+    touched = spark.sparkContext.broadcast(key_bitmap(starts, F.col("_key"), TOUCHED_BITS))
+
+    @F.pandas_udf("boolean")
+    def touches(keys: pd.Series) -> pd.Series:
+        return pd.Series(in_bitmap(touched.value, keys.to_numpy()))
+
     keep = tuple(c for c in keep if c not in ("n_words", "n_removed", "kept_text"))
-    joined = (docs.select(*keep, F.col(text).alias("_text"), key.alias("_text_key"))
-              .join(starts, F.col("_text_key") == F.col("_key"), "left").select(*keep, "_text", "_starts"))
+    rows = docs.select(*keep, F.col(text).alias("_text"), key.alias("_text_key")).withColumn("_touched", touches("_text_key"))
+    found = rows.where("_touched").join(starts, F.col("_text_key") == F.col("_key"), "left").select(*keep, "_text", "_starts")
+    joined = found.union(rows.where("not _touched").select(*keep, "_text", F.lit(None).cast("array<binary>")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
