@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +31,7 @@ SKETCH_ROWS = 2
 SKETCH_BITS = 28
 TOUCHED_BITS = 28
 FLUSH = 1 << 21
+HELD = 1 << 19
 PLACES = 64
 WINDOW_COLUMNS = ["hash", "tail", "key", "starts"]
 
@@ -125,7 +125,7 @@ def _estimated_repeats(bitmap: np.ndarray, anchors: np.ndarray, bits: int) -> np
 
 
 def _copies(hashes: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows a batch holds more than once, and which of them are not the first."""
+    """Which windows a lot holds more than once, and which of them are not the first."""
     order = np.argsort(hashes, kind="stable")
     same = (hashes[order][1:] == hashes[order][:-1]) & (checks[order][1:] == checks[order][:-1])
     known, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
@@ -138,54 +138,65 @@ def _candidates(shared_bitmap, window: int, size: int, bits: int):
     """Rows (hash, tail, key, starts) of all windows with an estimate of two or more.
 
     ``tail`` holds 31 more bits of hash, one that says that the window is known to repeat,
-    and its start in 32 bits. ``key`` is the digest of the whole text. Of windows that a batch
-    holds more than once only the first is sent so, for other tasks to find it. The others
-    are known to repeat: they go packed, one row for each text with its ``starts``. A window
-    that a large part of all texts share thus sends one row a batch.
+    and its start in 32 bits. ``key`` is the digest of the whole text. Windows are sent in
+    lots of about HELD. Of those that a lot holds more than once only the first is sent so, for
+    other tasks to find it. The others are known to repeat: they go packed, one row for each
+    text with its ``starts``. A window that a large part of all texts share thus sends one
+    row a lot.
     """
 
+    def rows(found: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        hashes, checks, keys, starts = (np.concatenate(c) for c in zip(*found))
+        known, later = _copies(hashes, checks)
+        tails = ((checks << np.uint64(33)) | (known.astype(np.uint64) << np.uint64(32)) | starts)[~later]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes[~later].view(np.int64)), pa.array(tails.view(np.int64)), pa.array(keys[~later]),
+             pa.nulls(len(tails), pa.binary())], WINDOW_COLUMNS)
+        if later.any():
+            packed = _by_text([(keys[later], starts[later])])
+            # Lots send a text that is copied everywhere to different tasks.
+            places = W.mix(packed.column(0).to_numpy().view(np.uint64) + hashes[0] % np.uint64(PLACES))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(places.view(np.int64)), pa.array(np.zeros(len(places), np.int64)), *packed.columns],
+                WINDOW_COLUMNS)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = shared_bitmap.value
+        bitmap, found, total = shared_bitmap.value, [], 0
         for batch in batches:
             text_keys = batch.column(1).to_numpy(zero_copy_only=False)
-            found = []
             for first, after, data, bounds in W.text_slices(batch.column(0)):
                 words, firsts = W.part_hashes(data, bounds)
-                rows = W.rows_of(firsts)
-                starts, anchors = window_anchors(words, rows, window, size)
+                texts = W.rows_of(firsts)
+                starts, anchors = window_anchors(words, texts, window, size)
                 starts = starts[_estimated_repeats(bitmap, anchors, bits)]
                 if len(starts):
                     found.append((W.gram_hashes(words, window)[starts],
                                   W.gram_hashes(words, window, other=True)[starts] >> np.uint64(33),
-                                  text_keys[first:after][rows[starts]],
-                                  (starts - firsts[rows[starts]]).astype(np.uint64)))
-            if not found:
-                continue
-            hashes, checks, keys, starts = (np.concatenate(c) for c in zip(*found))
-            known, later = _copies(hashes, checks)
-            tails = ((checks << np.uint64(33)) | (known.astype(np.uint64) << np.uint64(32)) | starts)[~later]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[~later].view(np.int64)), pa.array(tails.view(np.int64)), pa.array(keys[~later]),
-                 pa.nulls(len(tails), pa.binary())], WINDOW_COLUMNS)
-            if later.any():
-                packed = _by_text([(keys[later], starts[later])])
-                # Batches send a text that is copied everywhere to different tasks.
-                places = W.mix(packed.column(0).to_numpy().view(np.uint64) + hashes[0] % np.uint64(PLACES))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(places.view(np.int64)), pa.array(np.zeros(len(places), np.int64)), *packed.columns],
-                    WINDOW_COLUMNS)
+                                  text_keys[first:after][texts[starts]],
+                                  (starts - firsts[texts[starts]]).astype(np.uint64)))
+                    total += len(starts)
+                if total >= HELD:
+                    yield from rows(found)
+                    found, total = [], 0
+        if found:
+            yield from rows(found)
 
     return run
 
 
-def _by_text(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Distinct window starts of each text, packed as the steps between them."""
+def _distinct(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text key and window start, in order."""
     keys, starts = (np.concatenate(c) for c in zip(*found))
     order = np.lexsort((starts, keys))
     keys, starts = keys[order], starts[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (starts[1:] != starts[:-1])
-    keys, starts = keys[new], starts[new]
+    return keys[new], starts[new]
+
+
+def _by_text(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Distinct window starts of each text, packed as the steps between them."""
+    keys, starts = _distinct(found)
     cuts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
     steps = starts.astype("<u4")
     steps[1:] -= steps[:-1].copy()
@@ -199,11 +210,18 @@ def _unpacked(steps: bytes) -> np.ndarray:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From windows sorted by hash and tail, the starts of the repeated ones, by text.
+    """From windows sorted by hash and tail, a row (key, start) for each repeated one.
 
-    A window repeats if it is known to, or equals a neighbour. The last window of a batch
-    waits for the next batch. Packed starts are known repeats and join the others.
+    The windows of a text lie in many partitions, so gathering them by text here would save
+    rows only in a small corpus. A window repeats if it is known to, or equals a neighbour.
+    The last window of a batch waits for the next batch. Packed starts are known repeats and
+    join the others.
     """
+
+    def rows_found() -> pa.RecordBatch:
+        keys, starts = _distinct(found)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(starts.astype(np.int32))], ["key", "start"])
+
     found, total = [], 0
     last, last_hit = np.zeros((3, 0), np.int64), False
     for batch in batches:
@@ -213,7 +231,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append((np.full(len(starts), key, np.int64), starts))
             total += len(starts)
             if total >= FLUSH:
-                yield _by_text(found)
+                yield rows_found()
                 found, total = [], 0
         batch = batch.filter(batch.column(3).is_null())
         if not batch.num_rows:
@@ -230,13 +248,13 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found.append((keys[hit], tails[hit] & 0xFFFFFFFF))
         total += len(found[-1][0])
         if total >= FLUSH:
-            yield _by_text(found)
+            yield rows_found()
             found, total = [], 0
     if last_hit:
         found.append((last[2], last[1] & 0xFFFFFFFF))
         total += 1
     if total:
-        yield _by_text(found)
+        yield rows_found()
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",),
@@ -254,31 +272,31 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
         docs.select(F.col(text), key.alias("key"))
         .mapInArrow(_candidates(shared_bitmap, window, size, bits), "hash long, tail long, key long, starts binary")
         .repartition("hash").sortWithinPartitions("hash", "tail", "key")
-        .mapInArrow(_repeated, "key long, starts binary")
-        .groupBy(F.col("key").alias("_key")).agg(F.collect_list("starts").alias("_starts")), "repeated_windows")
+        .mapInArrow(_repeated, "key long, start int").withColumnRenamed("key", "_key")
+        .repartition("_key").groupBy("_key").agg(F.collect_list("start").alias("_starts")), "repeated_windows")
+    shared_bitmap.unpersist()
 
     # Only texts with a repeated window meet their starts; the others stay where they are.
     touched = spark.sparkContext.broadcast(key_bitmap(starts, F.col("_key"), TOUCHED_BITS))
 
-    @F.pandas_udf("boolean")
-    def touches(keys: pd.Series) -> pd.Series:
-        return pd.Series(in_bitmap(touched.value, keys.to_numpy()))
+    def chosen(wanted: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                hit = in_bitmap(touched.value, batch.column(batch.num_columns - 1).to_numpy())
+                if (hit == wanted).any():
+                    yield batch.filter(pa.array(hit == wanted))
 
-    keep = tuple(c for c in keep if c not in ("n_words", "n_removed", "kept_text"))
-    rows = docs.select(*keep, F.col(text).alias("_text"), key.alias("_text_key")).withColumn("_touched", touches("_text_key"))
-    found = rows.where("_touched").join(starts, F.col("_text_key") == F.col("_key"), "left").select(*keep, "_text", "_starts")
-    joined = found.union(rows.where("not _touched").select(*keep, "_text", F.lit(None).cast("array<binary>")))
+        return run
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, texts = [], [], []
-            for raw, found in zip(batch.column(len(keep)).cast(pa.binary()).to_pylist(),
-                                  batch.column(len(keep) + 1).to_pylist()):
+            for raw, found in zip(batch.column(len(keep)).cast(pa.binary()).to_pylist(), batch.column(len(keep) + 1)):
                 words = (raw or b"").split()
                 counts.append(len(words))
-                if found:
+                if found.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
-                    at = np.unique(np.concatenate([_unpacked(f) for f in found]))
+                    at = np.unique(found.values.to_numpy())
                     edges[at] += 1
                     edges[at + window] -= 1
                     words = [words[i] for i in np.flatnonzero(np.cumsum(edges[:-1]) == 0)]
@@ -289,8 +307,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", keep: tuple[str, ...] =
                  pa.array(texts, pa.binary()).cast(pa.string())],
                 [*keep, "n_words", "n_removed", "kept_text"])
 
-    kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
-    return joined.mapInArrow(cut, kinds + "n_words long, n_removed long, kept_text string")
+    keep = tuple(c for c in keep if c not in ("n_words", "n_removed", "kept_text"))
+    result = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in keep)
+    result += "n_words long, n_removed long, kept_text string"
+    rows = docs.select(*keep, F.col(text).alias("_text"), F.lit(None).cast("array<int>").alias("_none"), key.alias("_text_key"))
+    found = rows.drop("_none")
+    found = (found.mapInArrow(chosen(True), found.schema).join(starts, F.col("_text_key") == F.col("_key"), "left")
+             .select(*keep, "_text", "_starts"))
+    return found.mapInArrow(cut, result).union(rows.mapInArrow(lambda batches: cut(chosen(False)(batches)), result))
 
 
 def document_repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15
 _OTHER_BASE = 0xD6E8FEB86659FD93
