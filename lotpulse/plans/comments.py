@@ -18,6 +18,7 @@ from lotpulse.functions.text import strip, tidy
 from lotpulse.operators.curation import distinct_by_key, latest_version, valid_responses
 from lotpulse.operators.positions import positions
 from lotpulse.plans import sqlparts as S
+from lotpulse.plans.segments import account_value
 from lotpulse.session import run_dir
 from lotpulse.sources.export import read_json, write_json
 from lotpulse.sources.tables import Tables
@@ -136,6 +137,31 @@ def counted_responses(replies: DataFrame) -> DataFrame:
             .where(F.col("response_id").isNotNull()).distinct())
 
 
+# ---------------------------------------------------------------- follow-up calls
+
+def followups_of(resp: DataFrame, tags: DataFrame) -> DataFrame:
+    """Accounts whose latest answer is a detractor's, by account value."""
+    bad = F.col("nps_score") <= 6
+    latest = resp.withColumn("account_value", account_value()).groupBy("entity_id").agg(
+        F.max(F.struct("nps_submitted_date", "response_id", "nps_score", "nps_comment", "account_value")).alias("_last"),
+        F.count_if(bad).alias("detractor_responses")).select("entity_id", "_last.*", "detractor_responses").where(bad)
+    complaints = (tags.where((F.col("task") == COMPLAINT) & (F.col("tag") != FAILED)).groupBy("response_id")
+                  .agg(F.array_sort(F.collect_set("tag")).alias("complaints")))
+    ranked = positions(latest.join(complaints, "response_id", "left"), [],
+                       [F.col("account_value").desc(), F.col("entity_id").asc()], "priority")
+    return ranked.select(
+        "entity_id", "response_id", "nps_submitted_date", F.col("nps_score").cast("int").alias("nps_score"),
+        F.when(F.col("nps_score") <= 3, "low").otherwise("mid").alias("score_band"), "nps_comment", "account_value",
+        F.coalesce("complaints", F.array().cast("array<string>")).alias("complaints"), "detractor_responses",
+        F.col("priority").cast("long").alias("priority"))
+
+
+def detractor_followup_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call list for customer care: accounts last heard of as detractors, most valuable first."""
+    t = Tables(spark, data_dir)
+    return followups_of(valid_responses(t.survey_responses).where("entity_id is not null"), parse_replies_of(t.tag_replies))
+
+
 # ---------------------------------------------------------------- topic flags
 
 def flags_of(responses: DataFrame, tags: DataFrame) -> DataFrame:
@@ -360,6 +386,19 @@ counted AS (SELECT DISTINCT task, unnest(response_ids) AS response_id FROM lates
 
 PARSE_TAG_REPLIES_SQL = f"WITH {_TAGS} SELECT * FROM tags"
 
+DETRACTOR_FOLLOWUP_LIST_SQL = f"""WITH {S.VALID}, {_TAGS},
+latest_answer AS (
+  SELECT *, count(*) FILTER (WHERE nps_score <= 6) OVER (PARTITION BY entity_id) AS detractor_responses
+  FROM valid WHERE entity_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY nps_submitted_date DESC, response_id DESC) = 1
+)
+SELECT entity_id, response_id, nps_submitted_date, nps_score, CASE WHEN nps_score <= 3 THEN 'low' ELSE 'mid' END AS score_band,
+  nps_comment, CAST(account_value AS DECIMAL(20,2)) AS account_value,
+  coalesce((SELECT list(tag ORDER BY tag) FROM tags t WHERE t.response_id = l.response_id
+            AND task = 'complaint_tags' AND tag <> 'classification_failed'), []) AS complaints,
+  detractor_responses, row_number() OVER (ORDER BY account_value DESC, entity_id) AS priority
+FROM latest_answer l WHERE nps_score <= 6"""
+
 _FLAG_CASES = ",\n  ".join(
     f"CASE WHEN list_contains(f.flags, '{col}') THEN {-1 if col in COMPLAINT_FLAGS.values() else 1} ELSE 0 END AS {col}"
     for col in FLAG_COLUMNS)
@@ -462,4 +501,5 @@ SELECT task, response_id, CAST((rn - 1) // size + 1 AS INTEGER) AS batch_no, CAS
 FROM (SELECT *, row_number() OVER (PARTITION BY task ORDER BY response_id) AS rn FROM rows)"""
 
 QUERIES = ("comment_batches", "parse_tag_replies", "apply_topic_flags", "topic_flag_audit",
-           "tag_frequencies", "tag_examples", "export_tag_summary", "normalize_topics", "topics_by_label")
+           "tag_frequencies", "tag_examples", "export_tag_summary", "normalize_topics", "topics_by_label",
+           "detractor_followup_list")

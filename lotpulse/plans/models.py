@@ -225,14 +225,17 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_rules_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In-sample accuracy and confusion counts of rule A, a logistic model and a depth-3 tree."""
+    """In-sample accuracy and confusion counts of rule C, a logistic model on standardized
+    inputs and a depth-3 tree."""
     df = week_frame(Tables(spark, data_dir))
     n = df.count()
-    rule = df.withColumn("prediction", F.coalesce(rules()["A"], F.lit(False)).cast("double"))
-    lr = logistic(rows=n).fit(with_vector(df.drop("features"), GAP_FEATURES)).transform(df)
+    rule = df.withColumn("prediction", F.coalesce(rules()["C"], F.lit(False)).cast("double"))
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
+    scaled = scaler.fit(df).transform(df)
+    lr = logistic(rows=n).setFeaturesCol("scaled").fit(scaled).transform(scaled)
     tree = DecisionTreeClassifier(maxDepth=CHOSEN_DEPTH, seed=SEED).fit(df).transform(df)
     parts = [confusion(p.select("label", "prediction")).withColumn("model", F.lit(name))
-             for name, p in (("rule_a", rule), ("logistic", lr), ("tree_depth_3", tree))]
+             for name, p in (("rule_c", rule), ("logistic", lr), ("tree_depth_3", tree))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("model", "accuracy", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 

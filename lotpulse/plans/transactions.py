@@ -8,7 +8,7 @@ operators: window partitions are bounded by calendar days, not by rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.calendar import utc_date
@@ -125,6 +125,38 @@ def lot_account_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment_of(account_responses(t), sold_lots(t.lots), clean_bids(t.lot_bids))
 
 
+def transitions_of(resp: DataFrame, sold: DataFrame) -> DataFrame:
+    """Each response with the account's one before, and what the account traded in between."""
+    keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct()
+    sides = {"bought": F.col("txn_role") == "buyer", "sold": F.col("txn_role") == "seller"}
+    days = lot_roles(sold).groupBy("entity_id", F.col("auction_date").alias("day")).agg(
+        *[F.count_if(side).alias(f"lots_{name}") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col("contract_price"))).alias(f"{name}_total") for name, side in sides.items()])
+    sums = ["lots_bought", "bought_total", "lots_sold", "sold_total"]
+    totals = running_totals(keys, days.join(keys.select("entity_id").distinct(), "entity_id", "left_semi"),
+                            ["entity_id"], "day", {c: F.col(c) for c in sums}, {})
+    rows = resp.select("response_id", "entity_id", F.col("nps_submitted_date").alias("day"), "nps_score",
+                       F.col("nps_score_label").alias("label")).join(totals, ["entity_id", "day"], "left")
+    before = Window.partitionBy("entity_id").orderBy("day", "response_id")
+
+    def since(c: str) -> Column:
+        upto = F.coalesce(F.col(c), F.lit(0))
+        return (upto - F.lag(upto).over(before)).cast("decimal(20,2)" if c.endswith("total") else "long").alias(c)
+
+    return rows.select(
+        "response_id", "entity_id", F.lag("response_id").over(before).alias("previous_response_id"),
+        F.lag("label").over(before).alias("previous_label"), "label",
+        (F.col("nps_score") - F.lag("nps_score").over(before)).cast("int").alias("score_change"),
+        F.datediff("day", F.lag("day").over(before)).alias("days_between"),
+        *map(since, sums)).where(F.col("previous_response_id").isNotNull())
+
+
+def score_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between an account's consecutive surveys: change of score and label, and its trades."""
+    t = Tables(spark, data_dir)
+    return transitions_of(account_responses(t), sold_lots(t.lots))
+
+
 # ---------------------------------------------------------------- prior transactions
 
 def prior_of(valid: DataFrame, nearest: DataFrame) -> DataFrame:
@@ -200,6 +232,25 @@ SELECT v.response_id, coalesce(buy.n, 0) AS bought_items, CAST(coalesce(buy.tota
        ELSE 'never_transacted' END AS transaction_role
 FROM acct v LEFT JOIN buy USING (response_id) LEFT JOIN sell USING (response_id) LEFT JOIN bid USING (response_id)"""
 
+def _traded(what: str, account: str) -> str:
+    return (f"(SELECT {what} FROM sold s WHERE s.{account} = p.entity_id AND s.auction_date > p.previous_day "
+            f"AND s.auction_date <= p.day)")
+
+
+_TOTAL = "CAST(coalesce(sum(s.contract_price), 0) AS DECIMAL(20,2))"
+SCORE_TRANSITIONS_SQL = f"""WITH {S.VALID}, {S.SOLD},
+pairs AS (
+  SELECT response_id, entity_id, nps_submitted_date AS day, nps_score, nps_score_label AS label,
+    lag(response_id) OVER w AS previous_response_id, lag(nps_score_label) OVER w AS previous_label,
+    lag(nps_submitted_date) OVER w AS previous_day, lag(nps_score) OVER w AS previous_score
+  FROM valid WHERE entity_id IS NOT NULL WINDOW w AS (PARTITION BY entity_id ORDER BY nps_submitted_date, response_id)
+)
+SELECT response_id, entity_id, previous_response_id, previous_label, label, nps_score - previous_score AS score_change,
+  CAST(day - previous_day AS INTEGER) AS days_between,
+  {_traded("count(*)", "buyer_id")} AS lots_bought, {_traded(_TOTAL, "buyer_id")} AS bought_total,
+  {_traded("count(*)", "seller_id")} AS lots_sold, {_traded(_TOTAL, "seller_id")} AS sold_total
+FROM pairs p WHERE previous_response_id IS NOT NULL"""
+
 _PRIOR = f"""{_NEAREST},
 prior AS (
   SELECT v.response_id, v.nps_score_label, n.txn_role, n.contract_price, n.days_from_nps,
@@ -215,4 +266,4 @@ SELECT txn_role, count(*) AS transactions, quantile_cont(CAST(contract_price AS
 FROM rows GROUP BY 1 HAVING (SELECT count(*) FROM rows) >= 5"""
 
 
-QUERIES = ("nearest_transactions", "lot_account_enrichment", "join_prior_transactions", "detractor_transaction_roles")
+QUERIES = ("nearest_transactions", "lot_account_enrichment", "join_prior_transactions", "detractor_transaction_roles", "score_transitions")

@@ -202,6 +202,38 @@ def weekly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies_of(weekly_lots(Tables(spark, data_dir)))
 
 
+def value_change_of(lots: DataFrame) -> DataFrame:
+    """Per week and industry, its part in the change of the average lot value since the last
+    week with sales: by a different share of lots (mix) and by different prices."""
+    sums = (lots.where(_price().isNotNull()).groupBy(*WEEK, F.coalesce("industry", F.lit("unknown")).alias("industry"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(_price()).cast("double").alias("total")))
+    # One row per week: the window over all of them stays as small as the calendar.
+    in_order = Window.orderBy(*WEEK)
+    totals = (sums.groupBy(*WEEK).agg(F.sum("n").alias("n1_all"), (F.sum("total") / F.sum("n")).alias("mean1"))
+              .withColumns({"week_no": F.row_number().over(in_order), "n0_all": F.lag("n1_all").over(in_order),
+                            "mean0": F.lag("mean1").over(in_order)}))
+    numbered = sums.join(totals.select(*WEEK, "week_no"), WEEK)
+    both = F.explode(F.array(F.struct(F.lit(0).alias("ahead")), F.struct(F.lit(1).alias("ahead"))))
+    sides = (numbered.select("industry", "n", "total", "week_no", both.alias("_s"))
+             .groupBy((F.col("week_no") + F.col("_s.ahead")).alias("week_no"), "industry").agg(*[
+                 F.sum(F.when(F.col("_s.ahead") == ahead, F.col(c))).alias(f"{c}{1 - ahead}")
+                 for ahead in (0, 1) for c in ("n", "total")]))
+    share = {k: F.coalesce(F.col(f"n{k}"), F.lit(0)) / F.col(f"n{k}_all") for k in (0, 1)}
+    rows = sides.join(totals.where("mean0 is not null"), "week_no").select(
+        *WEEK, "industry", share[0].alias("share0"), share[1].alias("share1"),
+        (F.col("total0") / F.col("n0")).alias("alv0"), (F.col("total1") / F.col("n1")).alias("alv1"), "mean0", "mean1")
+    before, now = F.coalesce("alv0", "alv1"), F.coalesce("alv1", "alv0")
+    mix = (F.col("share1") - F.col("share0")) * (before + now - F.col("mean0") - F.col("mean1")) / 2
+    price = (now - before) * (F.col("share0") + F.col("share1")) / 2
+    return rows.select(*WEEK, "industry", "share0", "share1", "alv0", "alv1", F.round(mix, 2).alias("mix_effect"),
+                       F.round(price, 2).alias("price_effect"), F.round(F.col("mean1") - F.col("mean0"), 2).alias("alv_change"))
+
+
+def lot_value_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in average lot value, split by industry into mix and price effects."""
+    return value_change_of(weekly_lots(Tables(spark, data_dir)))
+
+
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lot category: sold count, mean, min and max price, fees and fee share."""
     lots = sold_lots(Tables(spark, data_dir).lots)
@@ -541,6 +573,25 @@ _SUMMARY = """summary AS (
 
 WEEKLY_SUMMARY_SQL = f"WITH {_WEEKLY_LOTS}, {_SUMMARY} SELECT * FROM summary"
 
+LOT_VALUE_CHANGE_DRIVERS_SQL = f"""WITH {_WEEKLY_LOTS},
+g AS (SELECT fiscal_year, fiscal_week, coalesce(industry, 'unknown') AS industry, count(*) AS n,
+        CAST(sum(contract_price) AS DOUBLE) AS total
+      FROM wlots WHERE contract_price IS NOT NULL GROUP BY 1, 2, 3),
+w AS (SELECT fiscal_year, fiscal_week, sum(n) AS n, sum(total) / sum(n) AS mean,
+        row_number() OVER (ORDER BY fiscal_year, fiscal_week) AS i FROM g GROUP BY 1, 2),
+gi AS (SELECT g.*, w.i, g.n / w.n AS share, g.total / g.n AS alv FROM g JOIN w USING (fiscal_year, fiscal_week)),
+cells AS (SELECT i, industry FROM gi UNION SELECT i + 1, industry FROM gi),
+x AS (SELECT b.fiscal_year, b.fiscal_week, c.industry, coalesce(g0.share, 0) AS share0, coalesce(g1.share, 0) AS share1,
+        g0.alv AS alv0, g1.alv AS alv1, a.mean AS mean0, b.mean AS mean1
+      FROM cells c JOIN w b ON b.i = c.i JOIN w a ON a.i = c.i - 1
+      LEFT JOIN gi g0 ON g0.i = c.i - 1 AND g0.industry = c.industry
+      LEFT JOIN gi g1 ON g1.i = c.i AND g1.industry = c.industry)
+SELECT fiscal_year, fiscal_week, industry, share0, share1, alv0, alv1,
+  round((share1 - share0) * (coalesce(alv0, alv1) + coalesce(alv1, alv0) - mean0 - mean1) / 2, 2) AS mix_effect,
+  round((coalesce(alv1, alv0) - coalesce(alv0, alv1)) * (share0 + share1) / 2, 2) AS price_effect,
+  round(mean1 - mean0, 2) AS alv_change
+FROM x"""
+
 _DIM_SQL = " UNION ALL ".join(
     f"SELECT fiscal_year, fiscal_week, '{name}' AS dimension, CAST({c} AS VARCHAR) AS value, "
     f"lot_id, contract_price FROM wlots" for name, c in DIMENSIONS.items())
@@ -732,7 +783,7 @@ FROM preds p JOIN labelled l USING (fiscal_year, fiscal_week) WHERE NOT p.correc
 
 
 QUERIES = ("weekly_summary", "weekly_by_dimension", "weekly_enriched", "weekly_anomalies", "category_stats", "fiscal_year_trend", "top_industries", "outcome_bands", "driver_thresholds", "rule_predictions", "explain_weeks", "class_mean_gaps", "classification_metrics", "misclassified_weeks",
-           "geo_feature_matrix", "dimension_cardinality", "class_balance", "weekly_explanation_report")
+           "geo_feature_matrix", "dimension_cardinality", "class_balance", "weekly_explanation_report", "lot_value_change_drivers")
 
 _GEO_REF = f"""geo AS (SELECT l.*, t.district_id AS d_id, t.region_id AS r_id FROM wlots l
   JOIN territories t ON t.territory_id = l.territory_id)"""
