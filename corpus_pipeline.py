@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotpulse.llm import bpe, curriculum, quality, secrets, similar_documents
 from lotpulse.llm.arrow_rows import read_documents
-from lotpulse.llm.staging import stage
+from lotpulse.llm.staging import stage, with_places
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in training order, with the text that they decode to."""
+    """Token ids of every document, with the text that they decode to.
+
+    ``place`` numbers the rows in training order; sort by it to train.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.encode_and_decode(docs, path, keep=("doc_id", "source"))
+    return bpe.encode_and_decode(with_places(docs), path, keep=("place", "doc_id", "source"))
 
 
 STAGES = [
