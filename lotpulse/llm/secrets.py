@@ -2,8 +2,8 @@
 
 Fixed patterns find assignments to secret-like names, access-key ids and long hexadecimal
 runs. Other long tokens that mix letters and digits are candidates: they count as secrets
-only if few owners and few repositories hold the same value. A value that many of them share
-is a copied example, such as one from documentation.
+only if a single owner holds the same value, in however many documents. A value that several
+owners share is a copied example, such as one from documentation.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from lotpulse.llm.staging import stage
 
 KINDS = ("assign", "access", "hex", "owned")
 MAX_OWNERS = 1
-MAX_REPOSITORIES = 3
 MIN_VALUE, MIN_ACCESS, MIN_HEX, MIN_TOKEN, MIN_DIFFERENT = 6, 20, 24, 20, 10
 MASK = "[secret]"
 
@@ -84,32 +83,28 @@ def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
     return add_columns(docs, text, list(keep), T.StructType([T.StructField("matches", SPANS)]), start)
 
 
-def ownership(matches: DataFrame, owner: str, repository: str) -> DataFrame:
-    """Distinct owners and repositories of each value; nulls count as one owner together."""
-    owners = (matches.select("value", F.col(owner).cast("string").alias("_owner")).distinct()
-              .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
-    places = (matches.select("value", F.col(repository).cast("string").alias("_place")).distinct()
-              .groupBy("value").agg(F.count(F.lit(1)).alias("repositories")))
-    return owners.join(places, "value")
+def ownership(matches: DataFrame, owner: str) -> DataFrame:
+    """Distinct owners of each value; nulls count as one owner together."""
+    return (matches.select("value", F.col(owner).cast("string").alias("_owner")).distinct()
+            .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id",
+def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source",
                  keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
     """One row per document: the ``keep`` columns and ``spans``.
 
     ``spans`` holds (start, kind, end, live) by start and kind, where kind counts KINDS from
     0 and positions count characters. Base matches always stay. Candidates are added if their
-    value is live-looking: at most MAX_OWNERS owners and MAX_REPOSITORIES repositories have
-    it. ``live`` says that of base matches too. Null and empty texts have no spans; repeated
-    rows get equal spans.
+    value is live-looking: at most MAX_OWNERS owners have it. ``live`` says that of base
+    matches too. Null and empty texts have no spans; repeated rows get equal spans.
     """
-    keep = tuple(dict.fromkeys((*keep, owner, repository)))
+    keep = tuple(dict.fromkeys((*keep, owner)))
     found = stage(scan(docs, text, keep).withColumn("_row", F.monotonically_increasing_id()), "secret_matches")
-    matches = found.select("_row", owner, repository, F.explode("matches").alias("match")).select(
+    matches = found.select("_row", owner, F.explode("matches").alias("match")).select(
         "*", F.col("match.value").alias("value"))
-    live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
+    live = F.col("owners") <= MAX_OWNERS
     judged = (matches.select("_row", "value", "match")
-              .join(ownership(matches, owner, repository), "value").withColumn("live", live)
+              .join(ownership(matches, owner), "value").withColumn("live", live)
               .where((F.col("match.kind") < 3) | F.col("live"))
               .groupBy(F.col("_row").alias("_match_row"))
               .agg(F.array_sort(F.collect_list(F.struct("match.start", "match.kind", "match.end", "live")))
@@ -135,18 +130,18 @@ def mask_text(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", key: str = "doc_id") -> DataFrame:
     """``docs`` with every secret masked; all rows and columns stay.
 
-    Spans come back to their texts by digest, owner and repository, so repeated rows are
+    Spans come back to their texts by digest, owner and key, so repeated rows are
     masked alike.
     """
     columns = docs.columns
     keys = {"_digest": F.sha2(F.col(text), 256), "_owner_key": F.col(owner).cast("string"),
-            "_place_key": F.col(repository).cast("string")}
+            "_place_key": F.col(key).cast("string")}
     keyed = docs.withColumns(keys)
     places = F.transform(F.col("spans"), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
-    spans = (find_secrets(keyed, text, "_owner_key", "_place_key", ("_digest",))
+    spans = (find_secrets(keyed, text, "_owner_key", ("_digest", "_place_key"))
              .where(F.size("spans") > 0).select(*(F.col(k).alias(f"{k}_") for k in keys), places.alias("_spans"))
              .dropDuplicates([f"{k}_" for k in keys]))
 
