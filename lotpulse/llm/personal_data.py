@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card numbers and phone numbers are found by patt
 also seeds: the label in front of a seed, such as ``contact:``, becomes a lexical pattern.
 Labels and the values behind them form a graph. Scores travel over it for a few rounds: a
 label is as good as the values that it introduces, a value as good as the labels that
-introduce it. Values of high-scoring labels that no pattern knows are unseen identifiers, and
-every place where they occur is reported.
+introduce it. Values of high-scoring labels that no pattern knows are unseen identifiers. Long
+numbers are reported wherever they occur. A short or lettered value may be any word elsewhere,
+so it is one only behind its label.
 
 All of it is built-in column functions and joins.
 """
@@ -30,8 +31,13 @@ EMAIL = (r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: Words with seven digits or more.
-CANDIDATE = r"(?<![^ \t-\r])(?:[^ \t-\r0-9]*+[0-9]){7}[^ \t-\r]*+"
+#: A word with a digit and the groups of digits after it, or any word behind a label. Words end
+#: at quotes and label signs, and without punctuation.
+CANDIDATE = (r"(?<![^ \t-\r:=#\"'])[^ \t-\r:=#\"'0-9]*+[0-9](?:[^ \t-\r:=#\"']*[\p{L}\p{N}])?"
+             r"(?:(?:\) ?| )?[(.-]?[0-9]++(?![\p{L}]))*+"
+             r"|(?<=[:=#][ \t-\r\"']{0,3})(?<![\p{L}\p{N}])[^ \t-\r:=#\"']*[\p{L}\p{N}]")
+#: Numbers with this many digits mean the same in all places.
+LONG_DIGITS = 7
 #: One or two words in front that end like a label.
 LABEL = r"((?:[^ \t-\r]+ )?[^ \t-\r]*[\p{L}\p{N}_)\"'] ?[:=#])[ \t-\r\"']*$"
 
@@ -51,7 +57,8 @@ def matches_with_labels(text: Column, pattern: str, possible: Column) -> Column:
     def spans(b: Column) -> Column:
         def span(value: Column, i: Column) -> Column:
             start = total(b["gaps"], i + 1) + total(b["values"], i)
-            front = F.right(F.get(b["gaps"], i), F.lit(LABEL_CHARS))
+            before = F.when(i > 0, F.right(F.get(b["values"], i - 1), F.lit(LABEL_CHARS))).otherwise("")
+            front = F.right(F.concat(before, F.get(b["gaps"], i)), F.lit(LABEL_CHARS))
             return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
                             F.regexp_extract(front, LABEL, 1).alias("label"))
 
@@ -88,6 +95,10 @@ def is_phone(value: Column) -> Column:
     return F.length(_digits(value)).between(10, 15)
 
 
+def is_long(value: Column) -> Column:
+    return F.length(_digits(value)) >= LONG_DIGITS
+
+
 def _kind(found: Column, number: int, valid=None) -> Column:
     if valid is not None:
         found = F.filter(found, lambda m: valid(m["value"]))
@@ -104,13 +115,19 @@ def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
         _kind(matches_with_labels(t, IP, t.rlike(IP)), 1, is_ip),
         _kind(matches_with_labels(t, CARD, t.rlike(r"[0-9](?:[ -]?[0-9]){13}")), 2, is_card),
         _kind(matches_with_labels(t, PHONE, F.contains(t, F.lit("+"))), 3, is_phone))
-    wider = _kind(matches_with_labels(t, CANDIDATE, t.rlike(CANDIDATE)), 4)
+    wider = F.filter(_kind(matches_with_labels(t, CANDIDATE, t.rlike("[0-9]|[:=#]")), 4),
+                     lambda c: (c["label"] != "") | is_long(c["value"]))
     free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
     return (docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
             .select(*keep, F.array_sort(base).alias("base"), wider.alias("candidates"))
             .withColumn("candidates", free))
 
 
+def last_word(label: str) -> Column:
+    """The label without the word in front, which often is no part of it."""
+    return F.regexp_extract(label, r"[^ ]+ ?[:=#]$", 0)
+
+
 def score_values(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """(value, score) of values that are no seeds, from distinct (label, value, seed).
 
@@ -140,7 +157,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     found = stage(scan(docs, text, keep).withColumn("_row", F.monotonically_increasing_id()), "personal_matches")
     seen = found.select("_row", F.explode(F.concat("base", "candidates")).alias("match")).select(
         "_row", "match.*", (F.col("match.kind") < 4).alias("seed"))
-    links = stage(seen.where("label != ''").groupBy("label", "value").agg(F.max("seed").alias("seed")), "label_values")
+    bound = ~F.col("seed") & ~is_long(F.col("value"))
+    seen = seen.withColumn("value", F.when(bound, F.concat_ws("\n", last_word("label"), "value")).otherwise(F.col("value")))
+    labels = F.explode(F.array_distinct(F.array("label", last_word("label"))))
+    links = stage(seen.where("label != ''").select(labels.alias("label"), "value", "seed")
+                  .groupBy("label", "value").agg(F.max("seed").alias("seed")), "label_values")
     trusted = score_values(links).where(F.col("score") >= MIN_SCORE).select("value")
     added = (seen.where("not seed").join(trusted, "value").groupBy(F.col("_row").alias("_added_row"))
              .agg(F.collect_list(F.struct("start", "kind", "end")).alias("_added")))

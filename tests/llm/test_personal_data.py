@@ -55,6 +55,19 @@ def test_contexts_of_seeds_find_unseen_identifiers(documents):
     assert got[102] == []
 
 
+def test_values_of_any_form_behind_a_learned_label(documents):
+    rng = random.Random(3)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    rows = [(i, f"w{i} phone: +1 555 {digits(3)} {digits(4)} end") for i in range(60)]
+    values = ["555 010 9999", "(555) 010-9999", "1234 5678 9012 3456", "AB-12", "QXZRT", "5550109999"]
+    rows += [(100 + i, f"my phone: {value}, thanks") for i, value in enumerate(values)]
+    rows += [(200, "call 555 010 9999, or AB-12 and QXZRT"), (201, "page: AB-12 and colour: QXZRT")]
+    got = spans_of(documents(rows))
+    for i, value in enumerate(values):
+        assert got[100 + i] == [(10, 4, 10 + len(value))], value
+    assert got[200] == [(5, 4, 17)] and got[201] == []
+
+
 def test_empty_table_repeated_rows_and_clashing_columns(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
     docs = documents([(1, "a@b.co"), (1, "a@b.co"), (None, "1.1.1.1")]).selectExpr("*", "1 as label", "2 as value", "3 as score")
