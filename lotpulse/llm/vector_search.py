@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 PIVOTS = 128
 PIVOT_SAMPLE = 4096
-RERANK_PERCENT = 6
+#: Enough for whole groups of similar vectors that hold a third of all rows.
+RERANK_PERCENT = 35
 RERANK_LEAST = 500
 SHARD_ROWS = 20_000
 QUERY_ROWS = 2_000

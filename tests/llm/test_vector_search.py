@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from lotpulse.llm import vector_search
 
@@ -58,3 +60,20 @@ def test_recall_over_several_shards(spark, monkeypatch):
         found.setdefault(r.query_id, set()).add(r.vec_id)
     want = brute_force(rows, set(range(0, 8000, 80)))
     assert np.mean([len(found[q] & {i for i, _ in near}) / 5 for q, near in want.items()]) >= 0.9
+
+
+@pytest.mark.parametrize("group", [10, 3])
+def test_recall_in_a_full_shard_with_large_groups(group):
+    """The first group holds a tenth or a third of all rows."""
+    rng = np.random.default_rng(7)
+    n = vector_search.SHARD_ROWS
+    labels = np.where(np.arange(n) % group == 0, 0, 1 + np.arange(n) % 9)
+    vectors = rng.normal(size=(10, 64))[labels] + 0.3 * rng.normal(size=(n, 64))
+    pivots = vector_search._unit(vectors[rng.choice(n, vector_search.PIVOTS, replace=False)])
+    table = pd.DataFrame({"id": np.arange(n), "vector": list(vectors)})
+    asked = np.flatnonzero(labels == 0)[:60]
+    found: dict = {}
+    for query, near, _ in vector_search.search_shard(table.iloc[asked], table, pivots, 5):
+        found.setdefault(query, set()).add(near)
+    want = brute_force(list(enumerate(vectors)), set(asked.tolist()))
+    assert np.mean([len(found[q] & {i for i, _ in near}) / 5 for q, near in want.items()]) >= 0.9
