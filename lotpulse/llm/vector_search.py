@@ -37,8 +37,8 @@ def usable(vectors: DataFrame, key: str, vector: str, size: int | None = None) -
 
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, sample: int = PIVOT_SAMPLE) -> np.ndarray:
     """Unit vectors of the commonest length among ``sample`` distinct vectors in hash order."""
-    rows = (vectors.select("vector").orderBy(F.xxhash64("vector"), "vector").limit(sample).distinct()
-            .orderBy(F.xxhash64("vector"), "vector").toPandas()["vector"])
+    rows = (vectors.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(sample)
+            .toPandas()["vector"])
     if not len(rows):
         return np.zeros((0, 0))
     size = rows.map(len).mode()[0]

@@ -48,6 +48,11 @@ def test_fewer_candidates_than_asked_and_empty_tables(spark):
     assert vector_search.nearest_vectors(vectors, vectors.limit(0)).count() == 0
 
 
+def test_copies_take_no_place_among_pivots(spark):
+    vectors = spark.createDataFrame([([1.0, float(i % 8)],) for i in range(800)], "vector array<double>")
+    assert len(vector_search.choose_pivots(vectors, pivots=8, sample=8)) == 8
+
+
 def test_recall_over_several_shards(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 3000)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 50)
