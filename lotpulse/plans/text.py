@@ -13,13 +13,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotpulse.functions.nps import DETRACTOR, LABELS, has_text
+from lotpulse.functions.numeric import pct
 from lotpulse.operators.curation import valid_responses
+from lotpulse.operators.density import OUTLIER, density_clusters
 from lotpulse.plans import comments as C
 from lotpulse.plans.segments import members_of
 from lotpulse.session import written
@@ -57,7 +57,6 @@ STOP_WORDS = (
     "dont didnt wasnt isnt cant wont thats"
 ).split()
 MIN_DF, MAX_TERMS = 3, 5000
-HASHED_TERMS = 1 << 13
 TOKEN_PATTERN = r"(?U)\b\w\w+\b"
 CLUSTERS, MIN_CLUSTER = 12, 20
 KEYWORDS_PER_CLUSTER, EXAMPLES_PER_CLUSTER = 8, 3
@@ -125,25 +124,30 @@ def documents(valid: DataFrame) -> DataFrame:
         "response_id", "nps_score_label", "nps_comment")
 
 
-def terms_of(docs: DataFrame) -> DataFrame:
-    """Unigrams and bigrams per document: lower-case tokens of two or more word characters,
-    stop words removed before bigrams are formed."""
+def tokens(text: Column) -> Column:
+    """Lower-case words of two or more characters, without stop words."""
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    tokens = F.filter(F.regexp_extract_all(F.lower("nps_comment"), F.lit(TOKEN_PATTERN), 0),
-                      lambda t: ~F.array_contains(stop, t))
-    with_tokens = docs.withColumn("_tok", tokens)
-    bigrams = F.zip_with(F.slice("_tok", 1, F.greatest(F.size("_tok") - 1, F.lit(0))),
-                         F.slice("_tok", 2, F.greatest(F.size("_tok") - 1, F.lit(0))),
-                         lambda a, b: F.concat_ws(" ", a, b))
-    return with_tokens.select("response_id", F.explode(F.concat("_tok", bigrams)).alias("term"))
+    return F.filter(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0), lambda t: ~F.array_contains(stop, t))
 
 
-def tfidf_of(docs: DataFrame, min_df: int = MIN_DF, max_terms: int | None = MAX_TERMS) -> DataFrame:
+def terms_of(docs: DataFrame, bigrams: bool = True) -> DataFrame:
+    """Unigrams and bigrams per document; stop words are removed before bigrams are formed."""
+    with_tokens = docs.withColumn("_tok", tokens(F.col("nps_comment")))
+    if not bigrams:
+        return with_tokens.select("response_id", F.explode("_tok").alias("term"))
+    pairs = F.zip_with(F.slice("_tok", 1, F.greatest(F.size("_tok") - 1, F.lit(0))),
+                       F.slice("_tok", 2, F.greatest(F.size("_tok") - 1, F.lit(0))),
+                       lambda a, b: F.concat_ws(" ", a, b))
+    return with_tokens.select("response_id", F.explode(F.concat("_tok", pairs)).alias("term"))
+
+
+def tfidf_of(docs: DataFrame, min_df: int = MIN_DF, max_terms: int | None = MAX_TERMS,
+             bigrams: bool = True) -> DataFrame:
     """(response_id, term, tf, df, idf, weight): smoothed idf ln((1+n)/(1+df)) + 1, weights
     L2-normalized per document; terms in under ``min_df`` documents dropped and the
     ``max_terms`` most frequent kept (all, if None)."""
     n = docs.count()
-    tf = terms_of(docs).groupBy("response_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    tf = terms_of(docs, bigrams).groupBy("response_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     vocab = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("_total"))
              .where(F.col("df") >= min_df))
     if max_terms is not None:
@@ -177,39 +181,32 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clusters
 
-def cluster_of(docs: DataFrame, k: int = CLUSTERS, min_size: int = MIN_CLUSTER, seed: int = 42) -> DataFrame:
-    """k-means on L2-normalized TF-IDF vectors of hashed terms; clusters under ``min_size`` and comments
-    without terms are outliers (-1). Adds cluster keywords (class-based TF-IDF) and the
-    comments closest to each centroid as examples."""
-    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    tok = docs.withColumn("_tok", F.filter(F.regexp_extract_all(F.lower("nps_comment"), F.lit(TOKEN_PATTERN), 0),
-                                           lambda t: ~F.array_contains(stop, t)))
-    vec = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=HASHED_TERMS).transform(tok)
-    vec = IDF(inputCol="_tf", outputCol="_idf").fit(vec).transform(vec)
-    vec = written(Normalizer(inputCol="_idf", outputCol="features").transform(vec), "comment_vectors")
-    nonempty = vec.where(F.size(F.col("_tok")) > 0)
-    kk = max(1, min(k, nonempty.count()))
-    model = KMeans(k=kk, seed=seed, featuresCol="features", predictionCol="_c").fit(nonempty)
-    assigned = model.transform(nonempty)
-    sizes = assigned.groupBy("_c").agg(F.count(F.lit(1)).alias("_size"))
-    assigned = assigned.join(sizes, "_c").withColumn(
-        "cluster", F.when(F.col("_size") >= min_size, F.col("_c")).otherwise(-1).cast("int"))
-    empty = vec.where(F.size(F.col("_tok")) == 0).withColumn("cluster", F.lit(-1))
-    rows = assigned.select("response_id", "nps_score_label", "nps_comment", "_tok", "cluster").unionByName(
-        empty.select("response_id", "nps_score_label", "nps_comment", "_tok", "cluster"))
-    kws = cluster_keywords(rows)
-    examples = cluster_examples(assigned, model)
-    profile = rows.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("cluster_size"),
-        (F.count_if(F.col("nps_score_label") == DETRACTOR) / F.count(F.lit(1))).alias("detractor_share"))
-    return (rows.join(profile, "cluster").join(kws, "cluster", "left").join(examples, "response_id", "left")
-            .select("response_id", "nps_score_label", "cluster", "cluster_size", "detractor_share", "keywords",
-                    F.coalesce("is_example", F.lit(False)).alias("is_example")))
+def cluster_of(docs: DataFrame, k: int = CLUSTERS, min_size: int = MIN_CLUSTER) -> DataFrame:
+    """Comments with their ``cluster`` (at most ``k`` of at least ``min_size`` comments, -1 for comments
+    that resemble no group) and their ``closeness`` to it, by the density of their TF-IDF vectors.
+
+    Equal comments are compared once and share a cluster. Rare terms count, so that a comment
+    about something else is not near a group for the few common words in it.
+    """
+    texts = written(docs.groupBy("nps_comment").agg(F.min("response_id").alias("text_id"), F.count(F.lit(1)).alias("n")),
+                    "comment_texts")
+    terms = tfidf_of(texts.select(F.col("text_id").alias("response_id"), "nps_comment"), min_df=1, max_terms=None,
+                     bigrams=False)
+    vectors = terms.groupBy(F.col("response_id").alias("text_id")).agg(
+        F.collect_list(F.struct("term", "weight")).alias("_v")).select(
+        "text_id", F.col("_v.term").alias("terms"), F.col("_v.weight").alias("weights"))
+    vectors = written(texts.select("text_id", "n").join(vectors, "text_id", "left"), "comment_vectors")
+    found = texts.select("text_id", "nps_comment", "n").join(density_clusters(vectors, min_size, k), "text_id")
+    found = written(found, "comment_clusters")
+    large = found.groupBy("cluster").agg(F.sum("n").alias("_size")).where(F.col("_size") >= min_size).select("cluster")
+    kept = [r["cluster"] for r in large.collect()]  # at most k and the outliers
+    return docs.join(found.select("nps_comment", F.when(F.col("cluster").isin(kept), F.col("cluster"))
+                                  .otherwise(OUTLIER).alias("cluster"), "closeness"), "nps_comment")
 
 
 def cluster_keywords(rows: DataFrame, k: int = KEYWORDS_PER_CLUSTER) -> DataFrame:
-    """Top terms per cluster by tf(t, c) x ln(1 + A / f(t)), A the mean words per cluster."""
-    terms = rows.where(F.col("cluster") >= 0).select("cluster", F.explode("_tok").alias("term"))
+    """Top words per cluster by tf(t, c) x ln(1 + A / f(t)), A the mean words per cluster."""
+    terms = rows.where(F.col("cluster") >= 0).select("cluster", F.explode(tokens(F.col("nps_comment"))).alias("term"))
     tfc = terms.groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("tf"))
     ft = tfc.groupBy("term").agg(F.sum("tf").alias("f"))
     words = tfc.groupBy("cluster").agg(F.sum("tf").alias("w"))
@@ -221,25 +218,51 @@ def cluster_keywords(rows: DataFrame, k: int = KEYWORDS_PER_CLUSTER) -> DataFram
         "cluster", F.transform("_k", lambda s: s["term"]).alias("keywords"))
 
 
-def cluster_examples(assigned: DataFrame, model, k: int = EXAMPLES_PER_CLUSTER) -> DataFrame:
-    """The k comments of each cluster closest to its centroid (cosine on unit vectors)."""
-    from pyspark.ml.functions import vector_to_array
-    centers = model.clusterCenters()
-    spark = assigned.sparkSession
-    cdf = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centers)],
-                                "_c int, _center array<double>")
-    scored = assigned.join(F.broadcast(cdf), "_c").withColumn(
-        "_sim", F.aggregate(F.zip_with(vector_to_array("features"), "_center", lambda a, b: a * b),
-                            F.lit(0.0), lambda acc, x: acc + x))
-    w = Window.partitionBy("cluster").orderBy(F.col("_sim").desc(), "response_id")
-    return (scored.where(F.col("cluster") >= 0).withColumn("_r", F.row_number().over(w))
-            .where(F.col("_r") <= k).select("response_id", F.lit(True).alias("is_example")))
+def cluster_examples(rows: DataFrame, k: int = EXAMPLES_PER_CLUSTER) -> DataFrame:
+    """(cluster, response_id, nps_comment, place): ``k`` different comments of each cluster that are
+    closest to it; for outliers, those with the smallest response_id."""
+    texts = rows.groupBy("cluster", "nps_comment").agg(F.min("response_id").alias("response_id"),
+                                                       F.max("closeness").alias("closeness"))
+    w = Window.partitionBy("cluster").orderBy(F.desc_nulls_last("closeness"), "response_id")
+    return (texts.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
+            .select("cluster", "response_id", "nps_comment", "place"))
 
 
 def cluster_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable comments grouped into at most twelve topics, outliers -1, with cluster size,
     detractor share, keywords and example flags."""
-    return cluster_of(documents(valid_responses(Tables(spark, data_dir).survey_responses)))
+    docs = documents(valid_responses(Tables(spark, data_dir).survey_responses))
+    rows = written(cluster_of(docs), "clustered_comments")
+    sizes = rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("cluster_size"),
+        (F.count_if(F.col("nps_score_label") == DETRACTOR) / F.count(F.lit(1))).alias("detractor_share"))
+    examples = cluster_examples(rows).select("response_id", F.lit(True).alias("is_example"))
+    return (rows.join(F.broadcast(sizes), "cluster").join(F.broadcast(cluster_keywords(rows)), "cluster", "left")
+            .join(F.broadcast(examples), "response_id", "left")
+            .select("response_id", "nps_score_label", "cluster", "cluster_size", "detractor_share", "keywords",
+                    F.coalesce("is_example", F.lit(False)).alias("is_example")))
+
+
+def cluster_profile_of(rows: DataFrame) -> DataFrame:
+    """One row per cluster: label counts, detractor share and rank by it, and sample comments."""
+    counts = rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("comments"),
+        *[F.count_if(F.col("nps_score_label") == label).alias(f"{label}s") for label in LABELS])
+    examples = cluster_examples(rows).groupBy("cluster").agg(
+        F.array_sort(F.collect_list(F.struct("place", "nps_comment"))).alias("_e"))
+    by_share = Window.partitionBy(F.col("cluster") == OUTLIER).orderBy(
+        F.desc(F.col("detractors") / F.col("comments")), "cluster")  # at most k rows
+    return counts.join(examples, "cluster").select(
+        F.col("cluster").alias("cluster_id"), "comments", "detractors", "passives", "promoters",
+        pct("detractors", "comments").alias("detractor_pct"),
+        F.when(F.col("cluster") != OUTLIER, F.row_number().over(by_share)).alias("detractor_rank"),
+        F.col("_e.nps_comment").alias("examples"))
+
+
+def comment_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment clusters ranked by their share of detractors, with sample comments and the outliers."""
+    docs = documents(valid_responses(Tables(spark, data_dir).survey_responses))
+    return cluster_profile_of(written(cluster_of(docs), "clustered_comments"))
 
 
 # ---------------------------------------------------------------- group themes
@@ -270,4 +293,5 @@ def group_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes_of(valid, tfidf_of(valid.where(has_text(F.col("nps_comment"))), min_df=1, max_terms=None))
 
 
-QUERIES = ("tag_comments", "tfidf_terms", "discover_topics", "cluster_comments", "group_themes")
+QUERIES = ("tag_comments", "tfidf_terms", "discover_topics", "cluster_comments", "comment_cluster_profile",
+           "group_themes")
