@@ -5,14 +5,13 @@ the held-out predictions, so every row gets exactly one out-of-fold prediction (
 ``CrossValidator`` returns only averaged metrics).
 
 MLlib fits run one Spark job per pass over the data (per tree level, boosting round or
-optimizer step). Training frames are therefore read in partitions sized by their row
-count: a few thousand rows spread over hundreds of shuffle partitions would run hundreds of
-near-empty tasks on every pass, while a large frame still spreads over the cluster.
+optimizer step), so training frames have few partitions. Their number is one setting and each
+row's partition and place follow from its key: the samples that a forest draws, and with them
+the model, are then the same on every run.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.ml.feature import VectorAssembler
@@ -21,17 +20,19 @@ from pyspark.sql import functions as F
 
 from lotpulse.session import written
 
-ROWS_PER_TRAINING_PARTITION = 200_000
+PARTITIONS_CONF = "spark.lotpulse.trainingPartitions"
+TRAINING_PARTITIONS = 2
 
 
-def training_frame(df: DataFrame) -> DataFrame:
-    """``df`` written once, in about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
+def training_frame(df: DataFrame, key: str) -> DataFrame:
+    """``df`` written once and dealt by ``key`` over a fixed number of sorted partitions.
 
-    Estimators keep their own copy in memory while they fit and release it afterwards.
+    The number is the setting ``spark.lotpulse.trainingPartitions``, or TRAINING_PARTITIONS. Raise
+    it on a cluster so that a partition holds at most some millions of rows. Estimators keep their
+    own copy in memory while they fit and release it afterwards.
     """
-    saved = written(df, "training_frame")
-    parts = max(1, math.ceil(saved.count() / ROWS_PER_TRAINING_PARTITION))
-    return saved.coalesce(parts) if parts <= saved.rdd.getNumPartitions() else saved.repartition(parts)
+    parts = int(df.sparkSession.conf.get(PARTITIONS_CONF, str(TRAINING_PARTITIONS)))
+    return written(df, "training_frame").repartition(parts, key).sortWithinPartitions(key)
 
 
 def with_vector(df: DataFrame, features: list[str], out: str = "features") -> DataFrame:

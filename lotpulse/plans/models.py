@@ -1,5 +1,5 @@
-"""Driver models: logistic drivers of detractors, risk model, decision rules, forest
-scorecard, boosted trees, feature-set comparisons and a saved, reloadable scorer.
+"""Driver models: logistic drivers of detractors, decision rules, forest scorecard, feature-set
+comparisons and a saved, reloadable scorer.
 
 Training frames are assembled once, written, and folded with the stratified fold operator;
 MLlib estimators fit on the cluster. Only model summaries (coefficients, importances,
@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,10 +26,8 @@ from lotpulse.session import run_dir, written
 from lotpulse.sources.tables import Tables
 
 SEED = 42
-PREDICTIVE_MARGIN = 0.05
 FOREST_TREES, FOREST_DEPTH = 100, 5
 FOREST_PASS_MB = 64
-BOOST_ROUNDS, BOOST_DEPTH, BOOST_STEP = 200, 4, 0.1
 TREE_DEPTHS = (2, 3, 4)
 CHOSEN_DEPTH = 3
 LEVERS = ["construction_pct", "passenger_pct", "pct_items_10k_plus"]
@@ -38,26 +35,13 @@ LEVERS = ["construction_pct", "passenger_pct", "pct_items_10k_plus"]
 
 # ---------------------------------------------------------------- training frames
 
-def survey_frame(t: Tables, include_passives: bool = False) -> DataFrame:
-    """Standardized survey features with label 1 for detractors, fold and weights."""
+def survey_frame(t: Tables) -> DataFrame:
+    """Standardized features of detractors (label 1) and promoters (label 0)."""
     valid = valid_responses(t.survey_responses)
     z = FE.standardize_wide(FE.impute(valid))
-    labels = [DETRACTOR, PROMOTER] + (["passive"] if include_passives else [])
-    rows = valid.where(F.col("nps_score_label").isin(*labels)).select(
+    rows = valid.where(F.col("nps_score_label").isin(DETRACTOR, PROMOTER)).select(
         "response_id", (F.col("nps_score_label") == DETRACTOR).cast("double").alias("label"))
-    folded = FE.assign_folds(rows.select(F.lit("detractor").alias("set"), F.col("response_id").alias("row_id"),
-                                         F.col("label").cast("int").alias("target")), F.xxhash64("row_id"))
-    df = rows.join(z, "response_id").join(folded.select(F.col("row_id").alias("response_id"), "fold"),
-                                          "response_id")
-    sized = training_frame(df)
-    counts = sized.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1")).first()
-    n, n1 = counts["n"], counts["n1"]
-    n0 = n - n1
-    weighted = sized.withColumns({
-        "balanced_weight": F.when(F.col("label") == 1, F.lit(n / (2 * n1) if n1 else 1.0))
-                            .otherwise(F.lit(n / (2 * n0) if n0 else 1.0)),
-        "positive_weight": F.when(F.col("label") == 1, F.lit(n0 / n1 if n1 else 1.0)).otherwise(F.lit(1.0))})
-    return with_vector(weighted, list(FE.NUMERIC_FEATURES))
+    return with_vector(training_frame(rows.join(z, "response_id"), "response_id"), list(FE.NUMERIC_FEATURES))
 
 
 def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
@@ -71,18 +55,15 @@ def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
           .withColumns({f: F.col(f).cast("double") for f in features}))
     medians = FE.feature_medians(df.withColumnRenamed("row_id", "response_id"), tuple(features))
     df = df.fillna({f: medians[f] for f in features})
-    return training_frame(with_vector(df, features))
+    return with_vector(training_frame(df, "row_id"), features)
 
 
-def logistic(weight_col: str | None = None, rows: int = 1) -> LogisticRegression:
+def logistic(rows: int = 1) -> LogisticRegression:
     """L2 logistic regression with inverse strength C = 1 on already standardized inputs:
     sklearn's summed loss + 0.5|w|^2 equals MLlib's mean loss + (1/2n)|w|^2, so regParam = 1/n."""
-    lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(rows, 1),
-                            elasticNetParam=0.0, standardization=False, fitIntercept=True,
-                            maxIter=1000, tol=1e-12)
-    if weight_col:
-        lr = lr.setWeightCol(weight_col)
-    return lr
+    return LogisticRegression(featuresCol="features", labelCol="label", regParam=1.0 / max(rows, 1),
+                              elasticNetParam=0.0, standardization=False, fitIntercept=True,
+                              maxIter=1000, tol=1e-12)
 
 
 # ---------------------------------------------------------------- logistic drivers
@@ -106,26 +87,6 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.lit(acc["a"] - base).alias("lift"))
 
 
-# ---------------------------------------------------------------- risk model
-
-def risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-balanced logistic risk model: 5-fold accuracy, baseline, verdict whether
-    profiles predict detractors, and the in-sample confusion matrix (passives included)."""
-    df = survey_frame(Tables(spark, data_dir), include_passives=True)
-    n = df.count()
-    oof = out_of_fold(df, lambda d: logistic("balanced_weight", n).fit(d), list(range(FE.FOLDS)))
-    mean, std, _ = fold_accuracy(oof)
-    base_row = df.agg(F.avg("label").alias("p")).first()
-    base = max(base_row["p"], 1 - base_row["p"])
-    model = logistic("balanced_weight", n).fit(df)
-    cm = confusion(model.transform(df))
-    return cm.select(
-        F.lit(n).cast("long").alias("rows"), F.lit(len(FE.NUMERIC_FEATURES)).alias("features"),
-        F.lit(mean).alias("cv_accuracy"), F.lit(std).alias("cv_deviation"), F.lit(base).alias("baseline"),
-        F.lit(mean - base > PREDICTIVE_MARGIN).alias("predictive"),
-        "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1")
-
-
 # ---------------------------------------------------------------- weekly trees
 
 def tree_rules(model, features: list[str]) -> list[tuple[str, float, int]]:
@@ -208,7 +169,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = (base.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
              .join(folded.select("row_id", "fold"), "row_id")
              .withColumn("label", (F.col("goal_status") == "hit").cast("double")))
-    frame = training_frame(frame)
+    frame = training_frame(frame, "row_id")
 
     def evaluate(item):
         name, cols = item
@@ -240,27 +201,6 @@ def compare_rules_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "accuracy", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
 
-# ---------------------------------------------------------------- boosted model
-
-def booster(weight_col: str = "positive_weight") -> GBTClassifier:
-    return GBTClassifier(maxIter=BOOST_ROUNDS, maxDepth=BOOST_DEPTH, stepSize=BOOST_STEP,
-                         weightCol=weight_col, seed=SEED)
-
-
-def boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees for detractors (positives weighted n0/n1): out-of-fold predictions per
-    response with the fold and the confusion counts of all out-of-fold predictions."""
-    df = survey_frame(Tables(spark, data_dir), include_passives=True)
-    oof = written(out_of_fold(df, lambda d: booster().fit(d), list(range(FE.FOLDS))), "held_out_predictions")
-    cm = confusion(oof).first()
-    return oof.select(
-        "response_id", "fold", F.col("label").cast("int").alias("actual"),
-        F.col("prediction").cast("int").alias("predicted"),
-        F.element_at(vector_to_array("probability"), 2).alias("probability"),
-        *[F.lit(cm[c]).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
-        F.lit(cm["f1"]).alias("f1"))
-
-
 # ---------------------------------------------------------------- saved model
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,23 +235,5 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction").cast("int").alias("predicted_detractor"))
 
 
-def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per response and feature, the exact additive attribution (log-odds) of the boosted
-    detractor model's prediction, with the base value and the row's margin."""
-    from lotpulse.operators.treeshap import tree_attributions_of
-    df = survey_frame(Tables(spark, data_dir), include_passives=True)
-    model = booster().fit(df)
-    return tree_attributions_of(model, df, list(FE.NUMERIC_FEATURES))
-
-
-def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feature of the boosted detractor model: mean absolute attribution and its rank,
-    mean attribution above and at-or-below the median value, and the value-attribution
-    correlation."""
-    from lotpulse.operators.treeshap import attribution_direction, attribution_importance
-    attr = written(tree_attributions(spark, data_dir), "attributions")
-    return attribution_importance(attr).join(attribution_direction(attr), "feature").orderBy("rank")
-
-
-QUERIES = ("tree_attributions", "attribution_summary", "logistic_drivers", "risk_model", "decision_rules", "forest_scorecard", "compare_feature_sets",
-           "compare_rules_to_models", "boosted_model", "score_with_saved_model")
+QUERIES = ("logistic_drivers", "decision_rules", "forest_scorecard", "compare_feature_sets",
+           "compare_rules_to_models", "score_with_saved_model")

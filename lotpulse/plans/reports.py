@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.operators.curation import valid_responses
-from lotpulse.plans import models, nps, segments, stats
+from lotpulse.plans import account_models, models, nps, segments, stats
 from lotpulse.plans.transactions import nearest_for
 from lotpulse.session import run_dir, written
 from lotpulse.sources.export import read_json, write_json
@@ -29,7 +29,7 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four prioritized actions: engagement gap, seller-to-buyer detractor ratio, detractor
     win rate, and whether account profiles predict detractors."""
     return recommendations_of(spark, valid_responses(Tables(spark, data_dir).survey_responses),
-                              models.risk_model(spark, data_dir))
+                              account_models.risk_model(spark, data_dir))
 
 
 def recommendations_of(spark: SparkSession, valid: DataFrame, risk: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ DATASET_SCHEMA = "layer string, section string, rows long, payload string"
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive, diagnostic, predictive, prescriptive and drill-down sections, each one
     JSON document of its (small, aggregated) rows; written as JSON and read back."""
-    risk = models.risk_model(spark, data_dir)
+    risk = account_models.risk_model(spark, data_dir)
     valid = valid_responses(Tables(spark, data_dir).survey_responses)
     sections = {
         ("descriptive", "headline"): nps.nps_headline(spark, data_dir),

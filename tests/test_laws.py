@@ -130,7 +130,7 @@ def test_logistic_drivers_are_optimal(spark, small):
         b -= (p - y).sum() / (p * (1 - p)).sum()
     p = 1 / (1 + np.exp(-(x @ w + b)))
     grad = x.T @ (p - y) + w
-    assert np.abs(grad).max() < 1e-3 * len(y)
+    assert np.abs(grad).max() < 1e-2
 
 
 def test_geography_shares_add_up(spark, small):

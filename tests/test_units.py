@@ -166,23 +166,6 @@ def test_tag_documents_round_trip(spark, data_root):
     assert back.count() == sum(r["total"] for r in docs.collect())
 
 
-def test_attribution_summaries(spark):
-    from lotpulse.operators.treeshap import (attribution_by_category, attribution_by_flag,
-                                             attribution_by_quartile, attribution_importance)
-    rows = [(i, f, float(v), float(a)) for i in range(40) for f, v, a in
-            (("topic_fees", -1 if i % 4 == 0 else 0, 0.5 if i % 4 == 0 else -0.1), ("bids", i, i / 40 - 0.5))]
-    attr = spark.createDataFrame(rows, "response_id long, feature string, value double, attribution double")
-    imp = {r["feature"]: r["rank"] for r in attribution_importance(attr).collect()}
-    assert set(imp.values()) == {1, 2}
-    flag = attribution_by_flag(attr, ["topic_fees"]).first()
-    assert flag["flagged_rows"] == 10 and flag["mean_when_flagged"] == pytest.approx(0.5)
-    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "response_id long, label int")
-    cats = attribution_by_category(attr.where("feature = 'topic_fees'"), labels).collect()
-    assert sum(r["rows"] for r in cats) == 40
-    buckets = attribution_by_quartile(attr.where("feature = 'bids'")).collect()
-    assert sum(r["rows"] for r in buckets) == 40 and len(buckets) == 5
-
-
 def test_custom_tagging_backend_runs_per_batch(spark, data_root):
     import json
     from lotpulse.operators.curation import valid_responses
@@ -201,16 +184,13 @@ def test_custom_tagging_backend_runs_per_batch(spark, data_root):
     assert not [r for r in rows if r["task"] == "praise_tags"]  # 'fees' is not a praise category
 
 
-def test_training_frame_partitions_follow_row_count(spark, monkeypatch):
+def test_training_frame_does_not_depend_on_the_input_order(spark):
     from lotpulse.operators import modeling
     df = spark.range(0, 1000, numPartitions=8).withColumn("label", (F.col("id") % 3 == 0).cast("double"))
-    small = modeling.training_frame(df)
-    assert small.rdd.getNumPartitions() == 1
-    assert small.count() == 1000
-    monkeypatch.setattr(modeling, "ROWS_PER_TRAINING_PARTITION", 300)
-    wide = modeling.training_frame(df)
-    assert wide.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in wide.select("id").collect()) == list(range(1000))
+    frames = [modeling.training_frame(d, "id") for d in (df, df.orderBy(F.desc("id")).repartition(3))]
+    one, other = (f.rdd.glom().collect() for f in frames)
+    assert one == other and len(one) == modeling.TRAINING_PARTITIONS
+    assert sorted(r.id for part in one for r in part) == list(range(1000))
 
 
 def test_top_overall_matches_sorting_with_ties(spark):
