@@ -71,39 +71,37 @@ def nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- account totals
 
+def account_days(sold: DataFrame, bids: DataFrame) -> DataFrame:
+    """What each account traded and bid on each day: one row per (entity_id, day).
+
+    The bid log is read once. A bid on a lot that the account had not bid on before adds to
+    ``new_lots``; a busy account's bids are spread by lot until they are summed up by day.
+    """
+    buys, sells = F.col("txn_role") == "buyer", F.col("txn_role") == "seller"
+    none = F.lit(0).cast("long")
+    traded = (lot_roles(sold).groupBy("entity_id", F.col("auction_date").alias("day")).agg(
+        F.count_if(buys).alias("bought"), F.sum(F.when(buys, F.col("contract_price"))).alias("bought_sum"),
+        F.count_if(sells).alias("sold"), F.sum(F.when(sells, F.col("contract_price"))).alias("sold_sum"))
+        .withColumns({"bids": none, "new_lots": none}))
+    lot_days = (bids.where(F.col("bidder_id").isNotNull())
+                .select(F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
+                .repartition("entity_id", "lot_id").groupBy("entity_id", "lot_id", "day").agg(F.count(F.lit(1)).alias("n")))
+    first = F.min("day").over(Window.partitionBy("entity_id", "lot_id"))
+    bid = (lot_days.withColumn("_new", F.col("day") == first).groupBy("entity_id", "day")
+           .agg(F.sum("n").alias("bids"), F.count_if("_new").alias("new_lots")))
+    return traded.unionByName(bid, allowMissingColumns=True)
+
+
 def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFrame:
     keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct()
-    # Only surveyed accounts' events up to their last survey day can reach a total, so lots
-    # and bids are cut to those before any aggregation or sort.
+    # Only surveyed accounts' days up to their last survey day can reach a total.
     horizon = keys.groupBy("entity_id").agg(F.max("day").alias("_last"))
-    within = lambda df: df.join(horizon, "entity_id").where(F.col("day") <= F.col("_last")).drop("_last")
-    roles = within(lot_roles(sold).withColumnRenamed("auction_date", "day"))
-    is_buy, is_sell = F.col("txn_role") == "buyer", F.col("txn_role") == "seller"
-    lot_side = roles.select(
-        "entity_id", "day",
-        F.when(is_buy, 1).otherwise(0).alias("b_n"), F.when(is_buy, F.col("contract_price")).alias("b_sum"),
-        F.when(is_sell, 1).otherwise(0).alias("s_n"), F.when(is_sell, F.col("contract_price")).alias("s_sum"),
-        is_buy.alias("_buy"), is_sell.alias("_sell"), F.lit(0).alias("bid_n"), F.lit(0).alias("new_lot"))
-    by_bidder = bids.where(F.col("bidder_id").isNotNull()).select(
-        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
-    # Bids enter as two kinds of event rows: bids per day, and one row on the day of the
-    # account's first bid on each lot. The running totals sum rows per (account, day) anyway,
-    # so the two need no join. Bids are cut to surveyed accounts after these aggregates, so
-    # a busy bidder's bids are combined map-side before any shuffle.
-    bid_days = within(by_bidder.groupBy("entity_id", "day").agg(F.count(F.lit(1)).alias("bid_n"))).withColumn(
-        "new_lot", F.lit(0).cast("bigint"))
-    first_bid = within(by_bidder.groupBy("entity_id", "lot_id").agg(F.min("day").alias("day"))).select(
-        "entity_id", "day", F.lit(0).cast("bigint").alias("bid_n"), F.lit(1).cast("bigint").alias("new_lot"))
-    bid_side = bid_days.unionByName(first_bid).select(
-        "entity_id", "day", F.lit(0).alias("b_n"), F.lit(None).cast("decimal(18,2)").alias("b_sum"),
-        F.lit(0).alias("s_n"), F.lit(None).cast("decimal(18,2)").alias("s_sum"),
-        F.lit(False).alias("_buy"), F.lit(False).alias("_sell"), "bid_n", "new_lot")
-    events = lot_side.unionByName(bid_side)
+    events = account_days(sold, bids).join(horizon, "entity_id").where(F.col("day") <= F.col("_last"))
     totals = running_totals(
         keys, events, ["entity_id"], "day",
-        {"bought_items": F.col("b_n"), "bought_total": F.col("b_sum"), "sold_items": F.col("s_n"),
-         "sold_total": F.col("s_sum"), "bids": F.col("bid_n"), "lots_bid_on": F.col("new_lot")},
-        {"_last_buy": F.col("_buy"), "_last_sell": F.col("_sell")})
+        {"bought_items": F.col("bought"), "bought_total": F.col("bought_sum"), "sold_items": F.col("sold"),
+         "sold_total": F.col("sold_sum"), "bids": F.col("bids"), "lots_bid_on": F.col("new_lots")},
+        {"_last_buy": F.col("bought") > 0, "_last_sell": F.col("sold") > 0, "_last_bid": F.col("bids") > 0})
     joined = resp.select("response_id", "entity_id", F.col("nps_submitted_date").alias("day")).join(
         totals, ["entity_id", "day"], "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -115,6 +113,7 @@ def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFram
         zero("lots_bid_on").alias("lots_bid_on"),
         F.datediff("day", "_last_buy").alias("days_since_last_buy"),
         F.datediff("day", "_last_sell").alias("days_since_last_sell"),
+        F.datediff("day", "_last_bid").alias("days_since_last_bid"),
         F.when((bought > 0) & (sold_n > 0), "buyer_and_seller").when(bought > 0, "buyer_only")
         .when(sold_n > 0, "seller_only").otherwise("never_transacted").alias("transaction_role"))
 
@@ -122,7 +121,7 @@ def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFram
 def lot_account_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response: buying, selling and bidding totals up to the survey day, recency, role."""
     t = Tables(spark, data_dir)
-    return enrichment_of(account_responses(t), sold_lots(t.lots), clean_bids(t.lot_bids))
+    return enrichment_of(account_responses(t), sold_lots(t.lots), clean_bids(t.lot_bids)).drop("days_since_last_bid")
 
 
 def transitions_of(resp: DataFrame, sold: DataFrame) -> DataFrame:

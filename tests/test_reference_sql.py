@@ -10,7 +10,7 @@ import pytest
 from compare import duck_for, duck_rows, spark_rows
 
 MODULES = ("nps", "curate", "weekly", "transactions", "segments", "stats", "bids", "comments",
-           "features", "models")
+           "features", "models", "mart")
 STREAMING = ("lot_versions", "refresh")
 
 
