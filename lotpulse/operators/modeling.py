@@ -13,9 +13,10 @@ the model, are then the same on every run.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotpulse.session import written
@@ -39,6 +40,23 @@ def with_vector(df: DataFrame, features: list[str], out: str = "features") -> Da
     return VectorAssembler(inputCols=features, outputCol=out, handleInvalid="keep").transform(df)
 
 
+@dataclass
+class Fitted:
+    """A model with the columns, in steps, that turn raw features into its inputs."""
+
+    model: object
+    steps: list[dict[str, Column]]
+    features: list[str]
+
+    def inputs(self, df: DataFrame) -> DataFrame:
+        for columns in self.steps:
+            df = df.select(*[c for c in df.columns if c not in columns], *columns.values())
+        return with_vector(df, self.features)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.model.transform(self.inputs(df))
+
+
 def out_of_fold(df: DataFrame, fit: Callable[[DataFrame], object], folds: list[int],
                 fold_col: str = "fold", parallel: int = 5) -> DataFrame:
     """Predictions of each fold by a model fitted on the other folds.

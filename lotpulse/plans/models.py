@@ -9,6 +9,7 @@ tree rules, per-fold accuracies) reach the driver.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.nps import DETRACTOR, PROMOTER
 from lotpulse.operators.curation import valid_responses
-from lotpulse.operators.modeling import confusion, fold_accuracy, out_of_fold, training_frame, with_vector
+from lotpulse.operators.modeling import Fitted, confusion, fold_accuracy, out_of_fold, training_frame, with_vector
 from lotpulse.plans import features as FE
-from lotpulse.plans.weekly import GAP_FEATURES, WEEK, labelled_weeks, rules
+from lotpulse.plans.weekly import DRIVERS, INDUSTRIES, WEEK, geo_matrix_of, labelled_weeks, rules, weekly_lots
+from lotpulse.plans.weekly import weeks as week_rows_of
 from lotpulse.session import run_dir, written
 from lotpulse.sources.tables import Tables
 
@@ -30,6 +32,7 @@ FOREST_TREES, FOREST_DEPTH = 100, 5
 FOREST_PASS_MB = 64
 TREE_DEPTHS = (2, 3, 4)
 CHOSEN_DEPTH = 3
+LEAST_IMPORTANCE = 0.01
 LEVERS = ["construction_pct", "passenger_pct", "pct_items_10k_plus"]
 
 
@@ -44,18 +47,27 @@ def survey_frame(t: Tables) -> DataFrame:
     return with_vector(training_frame(rows.join(z, "response_id"), "response_id"), list(FE.NUMERIC_FEATURES))
 
 
-def week_frame(t: Tables, features: list[str] = GAP_FEATURES) -> DataFrame:
-    """Labelled weeks with driver features (missing values as medians), label 1 for a hit, folds."""
-    weeks = labelled_weeks(t)
-    rows = FE.week_rows(weeks)
-    folded = FE.assign_folds(rows, F.col("row_id"))
+def week_frame(weeks: DataFrame, features: list[str] = DRIVERS) -> DataFrame:
+    """Labelled weeks with their driver features, label 1 for a hit, and folds balanced by class."""
+    folded = FE.assign_folds(FE.week_rows(weeks), F.col("row_id"))
     df = (weeks.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
           .join(folded.select("row_id", "fold"), "row_id")
           .withColumn("label", (F.col("goal_status") == "hit").cast("double"))
           .withColumns({f: F.col(f).cast("double") for f in features}))
-    medians = FE.feature_medians(df.withColumnRenamed("row_id", "response_id"), tuple(features))
-    df = df.fillna({f: medians[f] for f in features})
-    return with_vector(training_frame(df, "row_id"), features)
+    return training_frame(df, "row_id")
+
+
+def on_weeks(estimator, features: list[str] = DRIVERS) -> Callable[[DataFrame], Fitted]:
+    """A function that fits ``estimator`` on weeks, with missing values as those weeks' medians."""
+
+    def fit(train: DataFrame) -> Fitted:
+        medians = train.agg(*[F.median(f).alias(f) for f in features]).first()  # a row per week is little
+        filled = {f: F.coalesce(F.col(f), F.lit(medians[f] or 0.0)).alias(f) for f in features}
+        fitted = Fitted(None, [filled], features)
+        fitted.model = estimator.fit(fitted.inputs(train))
+        return fitted
+
+    return fit
 
 
 def logistic(rows: int = 1) -> LogisticRegression:
@@ -89,6 +101,10 @@ def logistic_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- weekly trees
 
+def tree(depth: int) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(maxDepth=depth, seed=SEED)
+
+
 def tree_rules(model, features: list[str]) -> list[tuple[str, float, int]]:
     """(rule text, predicted class, training rows) per leaf of a fitted MLlib tree."""
     out = []
@@ -109,19 +125,42 @@ def tree_rules(model, features: list[str]) -> list[tuple[str, float, int]]:
 
 def decision_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold accuracy of shallow trees at depths 2-4 and the leaf rules of the depth-3 tree."""
-    df = week_frame(Tables(spark, data_dir))
+    df = week_frame(labelled_weeks(Tables(spark, data_dir)))
     rows = []
     for depth in TREE_DEPTHS:
-        tree = lambda d, depth=depth: DecisionTreeClassifier(maxDepth=depth, seed=SEED).fit(d)
-        mean, std, _ = fold_accuracy(out_of_fold(df, tree, list(range(FE.FOLDS))))
+        mean, std, _ = fold_accuracy(out_of_fold(df, on_weeks(tree(depth)), list(range(FE.FOLDS))))
         rows.append(("cv", depth, mean, std, None, None, None))
-    chosen = DecisionTreeClassifier(maxDepth=CHOSEN_DEPTH, seed=SEED).fit(df)
-    for rule, pred, count in tree_rules(chosen, GAP_FEATURES):
+    for rule, pred, count in tree_rules(on_weeks(tree(CHOSEN_DEPTH))(df).model, DRIVERS):
         rows.append(("rule", CHOSEN_DEPTH, None, None, rule, "hit" if pred == 1.0 else "miss", count))
     return spark.createDataFrame(rows, "kind string, depth int, cv_accuracy double, cv_deviation double, "
                                        "rule string, predicted string, weeks int")
 
 
+def importances_of(weeks: DataFrame, trees: dict[str, tuple[int, list[str]]]) -> DataFrame:
+    """For each named tree of a depth on some features: the features that decide it, by their part
+    of the impurity that its splits remove, with the tree's accuracy on held-out folds."""
+    rows, features = [], sorted({f for _, names in trees.values() for f in names})
+    df = week_frame(weeks, features)
+    for name, (depth, names) in trees.items():
+        fit = on_weeks(tree(depth), names)
+        accuracy = fold_accuracy(out_of_fold(df, fit, list(range(FE.FOLDS))))[0]
+        found = sorted((-float(v), f) for f, v in zip(names, fit(df).model.featureImportances.toArray())
+                       if v > LEAST_IMPORTANCE)
+        rows += [(name, f, -v, rank, accuracy) for rank, (v, f) in enumerate(found, 1)]
+    return weeks.sparkSession.createDataFrame(rows, "tree string, feature string, importance double, rank int, "
+                                                    "cv_accuracy double")
+
+
+def goal_driver_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weekly drivers decide whether the lot-value goal is hit, with and without geography."""
+    t = Tables(spark, data_dir)
+    geo = geo_matrix_of(weekly_lots(t), t.territories, week_rows_of(t.week_goals))
+    regions = [c for c in geo.columns if c.startswith(("share_region_", "alv_region_"))]
+    industry = ["total_items_sold", *[f"{x}_{m}" for x in INDUSTRIES for m in ("pct", "alv")]]
+    weeks = written(labelled_weeks(t).where("has_auctions").join(geo.select(*WEEK, *regions), WEEK), "goal_weeks")
+    return importances_of(weeks, {"industry": (3, industry), "geography": (4, industry + regions)})
+
+
 def ranked_importances(spark: SparkSession, names: list[str], values: list[float]) -> DataFrame:
     """Rank, percent and cumulative percent of importances."""
     imp = spark.createDataFrame(list(zip(names, [float(v) for v in values])), "feature string, importance double")
@@ -142,21 +181,18 @@ def forest(seed: int = SEED) -> RandomForestClassifier:
 
 def forest_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random forest on weekly drivers: 5-fold accuracy and a ranked importance scorecard."""
-    df = week_frame(Tables(spark, data_dir))
-    mean, std, _ = fold_accuracy(out_of_fold(df, lambda d: forest().fit(d), list(range(FE.FOLDS))))
-    model = forest().fit(df)
-    card = ranked_importances(spark, GAP_FEATURES, model.featureImportances.toArray())
+    df = week_frame(labelled_weeks(Tables(spark, data_dir)))
+    mean, std, _ = fold_accuracy(out_of_fold(df, on_weeks(forest()), list(range(FE.FOLDS))))
+    card = ranked_importances(spark, DRIVERS, on_weeks(forest())(df).model.featureImportances.toArray())
     return card.withColumns({"cv_accuracy": F.lit(mean), "cv_deviation": F.lit(std)})
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """5-fold forest accuracy on industry, geography and combined feature sets and on the
     levers-only set, with twice the deviation and the gain over the industry set."""
-    from lotpulse.plans.weekly import geo_matrix_of, weekly_lots, weeks
     t = Tables(spark, data_dir)
-    geo = geo_matrix_of(weekly_lots(t), t.territories, weeks(t.week_goals))
-    base = labelled_weeks(t).join(geo, WEEK)
-    industry = [c for c in GAP_FEATURES if not c.startswith("region_")]
+    geo = geo_matrix_of(weekly_lots(t), t.territories, week_rows_of(t.week_goals))
+    industry = [c for c in DRIVERS if not c.startswith("region_")]
     kinds = {k: [c for c in geo.columns if c.startswith(("share_" + k, "alv_" + k))]
              for k in ("region", "district", "territory")}
     sets = {"industry": industry, "industry_region": industry + kinds["region"],
@@ -164,17 +200,11 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
             "industry_territory": industry + kinds["territory"],
             "region_only": kinds["region"], "all_geography": industry + sum(kinds.values(), []),
             "levers_only": LEVERS}
-    rows = FE.week_rows(base)
-    folded = FE.assign_folds(rows, F.col("row_id"))
-    frame = (base.withColumn("row_id", (F.col("fiscal_year") * 100 + F.col("fiscal_week")).cast("long"))
-             .join(folded.select("row_id", "fold"), "row_id")
-             .withColumn("label", (F.col("goal_status") == "hit").cast("double")))
-    frame = training_frame(frame, "row_id")
+    frame = week_frame(labelled_weeks(t).join(geo, WEEK), sorted({c for cols in sets.values() for c in cols}))
 
     def evaluate(item):
         name, cols = item
-        df = with_vector(frame.fillna(0.0, subset=cols), cols)
-        mean, std, _ = fold_accuracy(out_of_fold(df, lambda d: forest().fit(d), list(range(FE.FOLDS))))
+        mean, std, _ = fold_accuracy(out_of_fold(frame, on_weeks(forest(), cols), list(range(FE.FOLDS))))
         return name, len(cols), mean, 2 * std
 
     # Sets run one after another; each set's five fold fits run concurrently.
@@ -188,15 +218,14 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_rules_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-sample accuracy and confusion counts of rule C, a logistic model on standardized
     inputs and a depth-3 tree."""
-    df = week_frame(Tables(spark, data_dir))
-    n = df.count()
+    df = week_frame(labelled_weeks(Tables(spark, data_dir)))
     rule = df.withColumn("prediction", F.coalesce(rules()["C"], F.lit(False)).cast("double"))
-    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
-    scaled = scaler.fit(df).transform(df)
-    lr = logistic(rows=n).setFeaturesCol("scaled").fit(scaled).transform(scaled)
-    tree = DecisionTreeClassifier(maxDepth=CHOSEN_DEPTH, seed=SEED).fit(df).transform(df)
+    scaled = Pipeline(stages=[StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True),
+                              logistic(rows=df.count()).setFeaturesCol("scaled")])
+    lr = on_weeks(scaled)(df).transform(df)
+    shallow = on_weeks(tree(CHOSEN_DEPTH))(df).transform(df)
     parts = [confusion(p.select("label", "prediction")).withColumn("model", F.lit(name))
-             for name, p in (("rule_c", rule), ("logistic", lr), ("tree_depth_3", tree))]
+             for name, p in (("rule_c", rule), ("logistic", lr), ("tree_depth_3", shallow))]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("model", "accuracy", "tp", "fp", "fn", "tn", "precision", "recall", "f1")
 
@@ -235,5 +264,5 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("prediction").cast("int").alias("predicted_detractor"))
 
 
-QUERIES = ("logistic_drivers", "decision_rules", "forest_scorecard", "compare_feature_sets",
+QUERIES = ("logistic_drivers", "decision_rules", "goal_driver_importance", "forest_scorecard", "compare_feature_sets",
            "compare_rules_to_models", "score_with_saved_model")

@@ -28,12 +28,16 @@ SHARE_DRIVERS = ("construction_pct", "pct_items_10k_plus", "passenger_pct")
 PASSENGER_CAP = 20.0
 EXPLAINED_DRIVERS = ("region_3_alv", "pct_items_10k_plus", "construction_alv", "region_4_alv",
                      "passenger_pct")
+GROUP_COLUMNS = [f"{x}_{m}" for x in (*INDUSTRIES, *[f"region_{r}" for r in REGIONS]) for m in ("pct", "alv")]
 ENRICHED_COLUMNS = [
-    "fiscal_year", "fiscal_week", "total_items_sold", "avg_lot_value", "alv_target",
-    "alv_variance", "alv_variance_pct",
-    *[f"{x}_{m}" for x in (*INDUSTRIES, *[f"region_{r}" for r in REGIONS]) for m in ("pct", "alv")],
-    "top_revenue_industry", "top_revenue_pct", "goal_status", "has_auctions",
+    "fiscal_year", "fiscal_week", "total_items_sold", "total_contract_price", "avg_lot_value", "alv_target",
+    "alv_variance", "alv_variance_pct", "pct_items_10k_plus", "pct_items_under_500", *GROUP_COLUMNS,
+    "top_revenue_industry", "top_revenue_pct", "top_revenue_alv", "anomaly_industry", "anomaly_alv",
+    "anomaly_pct_above_typical", "goal_status", "has_auctions",
 ]
+#: What the weekly models may use: nothing that gives away the lot value itself.
+DRIVERS = ["total_items_sold", "pct_items_10k_plus", "pct_items_under_500", *GROUP_COLUMNS, "top_revenue_pct",
+           "top_revenue_alv"]
 
 
 # ---------------------------------------------------------------- inputs
@@ -118,39 +122,42 @@ def weekly_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_measures(name: str, member: Column) -> list[Column]:
     return [F.count_if(member).alias(f"_{name}_n"),
-            F.sum(F.when(member, _price())).alias(f"_{name}_sum")]
+            F.sum(F.when(member, F.coalesce(_price(), F.lit(0)))).alias(f"_{name}_sum")]
 
 
 def top_revenue(lots: DataFrame) -> DataFrame:
     """Per week, the industry with the largest summed price (ties to the smaller name)."""
     rev = (lots.where(F.col("industry").isNotNull()).groupBy(*WEEK, "industry")
-           .agg(F.sum(_price()).alias("_rev")).where(F.col("_rev").isNotNull()))
+           .agg(F.sum(_price()).alias("_rev"), F.count(F.lit(1)).alias("_rev_n")).where(F.col("_rev").isNotNull()))
     w = Window.partitionBy(*WEEK).orderBy(F.col("_rev").desc(), F.col("industry"))
     return (rev.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select(*WEEK, F.col("industry").alias("top_revenue_industry"), "_rev"))
+            .select(*WEEK, F.col("industry").alias("top_revenue_industry"), "_rev", "_rev_n"))
 
 
 def enriched_of(lots: DataFrame, week_rows: DataFrame) -> DataFrame:
-    """The wide weekly table, with pct_items_10k_plus kept for the driver jobs."""
+    """The wide weekly table. Lots without a price count as 0 in mean lot values."""
     groups = {x: F.col("industry") == x for x in INDUSTRIES}
     groups.update({f"region_{r}": F.col("region_id") == r for r in REGIONS})
     agg = lots.groupBy(*WEEK).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(_price()).alias("_total"),
-        F.count_if(_price() >= 10_000).alias("_10k"),
+        F.count(F.lit(1)).alias("_n"), F.sum(F.coalesce(_price(), F.lit(0))).alias("_total"),
+        F.count_if(_price() >= 10_000).alias("_10k"), F.count_if(_price() < 500).alias("_500"),
         *[c for name, m in groups.items() for c in _group_measures(name, m)])
     items = F.col("_n")
     alv = _ratio(F.col("_total"), items)
     target = F.col("alv_target")
     wide = (week_rows.select(*WEEK, "alv_target").join(agg, WEEK, "left")
-            .join(top_revenue(lots), WEEK, "left")
+            .join(top_revenue(lots), WEEK, "left").join(anomalies_of(lots).drop("typical_alv"), WEEK, "left")
             .withColumn("avg_lot_value", alv))
     cols = {
         "total_items_sold": F.coalesce(items, F.lit(0)).cast("long"),
+        "total_contract_price": F.coalesce("_total", F.lit(0)).cast("decimal(20,2)"),
         "alv_variance": F.col("avg_lot_value") - target.cast("double"),
         "alv_variance_pct": F.when(target != 0, (F.col("avg_lot_value") - target.cast("double"))
                                    * 100 / target.cast("double")),
         "pct_items_10k_plus": F.coalesce(_ratio(F.col("_10k") * 100, items), F.lit(0.0)),
+        "pct_items_under_500": F.coalesce(_ratio(F.col("_500") * 100, items), F.lit(0.0)),
         "top_revenue_pct": _ratio(F.col("_rev") * 100, F.col("_total")),
+        "top_revenue_alv": _ratio(F.col("_rev"), F.col("_rev_n")),
         "goal_status": F.when(F.col("avg_lot_value") >= target, "hit")
                         .when(F.col("avg_lot_value") < target, "miss"),
         "has_auctions": F.coalesce(items > 0, F.lit(False)),
@@ -158,7 +165,7 @@ def enriched_of(lots: DataFrame, week_rows: DataFrame) -> DataFrame:
     for name in groups:
         cols[f"{name}_pct"] = F.coalesce(_ratio(F.col(f"_{name}_n") * 100, items), F.lit(0.0))
         cols[f"{name}_alv"] = _ratio(F.col(f"_{name}_sum"), F.col(f"_{name}_n"))
-    return wide.withColumns(cols).select(*ENRICHED_COLUMNS, "pct_items_10k_plus")
+    return wide.withColumns(cols).select(*ENRICHED_COLUMNS)
 
 
 def enriched_weeks(t: Tables) -> DataFrame:
@@ -170,7 +177,7 @@ def weekly_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the table to a new folder under the shared one and returns it as read back.
     """
-    enriched = enriched_weeks(Tables(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    enriched = enriched_weeks(Tables(spark, data_dir))
     path = run_dir(spark, "weekly_enriched")
     enriched.write.parquet(path)
     return spark.read.schema(enriched.schema).parquet(path)
@@ -361,7 +368,7 @@ def explain_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GAP_FEATURES = [c for c in ENRICHED_COLUMNS if c not in (
     "fiscal_year", "fiscal_week", "avg_lot_value", "alv_target", "alv_variance", "alv_variance_pct",
-    "top_revenue_industry", "goal_status", "has_auctions")]
+    "top_revenue_industry", "anomaly_industry", "goal_status", "has_auctions")]
 
 
 def class_mean_gaps_of(labelled: DataFrame, features: list[str] = GAP_FEATURES) -> DataFrame:
@@ -517,13 +524,13 @@ REPORT_COLUMNS = ["fiscal_year", "fiscal_week", "total_items_sold", "avg_lot_val
                   "anomaly_pct_above_typical", "drivers_met", "met_drivers", "missed_drivers"]
 
 
-def explanation_report_of(enriched: DataFrame, anomalies: DataFrame, explained: DataFrame) -> DataFrame:
+def explanation_report_of(enriched: DataFrame, explained: DataFrame) -> DataFrame:
     drivers = explained.groupBy(*WEEK).agg(
         F.count_if("met").cast("int").alias("drivers_met"),
         F.array_sort(F.collect_list(F.when(F.col("met"), F.col("driver")))).alias("met_drivers"),
         F.array_sort(F.collect_list(F.when(~F.col("met"), F.col("driver")))).alias("missed_drivers"))
     active = enriched.where("has_auctions")
-    return (active.join(anomalies, WEEK, "left").join(drivers, WEEK, "left")
+    return (active.join(drivers, WEEK, "left")
             .withColumn("outcome", outcome_of(F.col("avg_lot_value")))
             .select(*REPORT_COLUMNS))
 
@@ -538,7 +545,7 @@ def weekly_explanation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lots = with_geography(weekly_lots(t), t.territories)
     enriched = written(enriched_of(lots, weeks(t.week_goals)), "enriched_weeks")
     labelled = enriched.where(F.col("goal_status").isin("hit", "miss"))
-    report = explanation_report_of(enriched, anomalies_of(lots), explain_of(enriched, thresholds_of(labelled)))
+    report = explanation_report_of(enriched, explain_of(enriched, thresholds_of(labelled)))
     path = f"{run_dir(spark, 'weekly_report')}/report"
     flat = report.withColumns({c: F.array_join(c, ";") for c in ("met_drivers", "missed_drivers")})
     write_csv(flat, path, REPORT_COLUMNS)
@@ -609,56 +616,64 @@ FROM agg"""
 
 def _grp_sql(name: str, cond: str) -> str:
     return (f"coalesce(CASE WHEN count(l.lot_id) > 0 THEN count(*) FILTER (WHERE {cond}) * 100.0 / count(l.lot_id) END, 0) AS {name}_pct, "
-            f"CASE WHEN count(*) FILTER (WHERE {cond}) > 0 THEN CAST(sum(l.contract_price) FILTER (WHERE {cond}) AS DOUBLE) "
+            f"CASE WHEN count(*) FILTER (WHERE {cond}) > 0 THEN CAST(coalesce(sum(l.contract_price) FILTER (WHERE {cond}), 0) AS DOUBLE) "
             f"/ count(*) FILTER (WHERE {cond}) END AS {name}_alv")
 
 
 _GROUPS_SQL = ", ".join([_grp_sql(x, f"l.industry = '{x}'") for x in INDUSTRIES]
                         + [_grp_sql(f"region_{r}", f"l.region_id = {r}") for r in REGIONS])
 
-_ENRICHED = f"""top_rev AS (
-  SELECT fiscal_year, fiscal_week, industry AS top_revenue_industry, rev FROM (
-    SELECT fiscal_year, fiscal_week, industry, sum(contract_price) AS rev,
+_ANOMALIES = """industry_weeks AS (
+  SELECT fiscal_year, fiscal_week, industry, CAST(sum(contract_price) AS DOUBLE) / count(*) AS anomaly_alv
+  FROM wlots WHERE industry IS NOT NULL AND contract_price IS NOT NULL GROUP BY 1, 2, 3
+),
+typical AS (
+  SELECT *, avg(anomaly_alv) OVER (PARTITION BY industry) AS typical_alv FROM industry_weeks
+),
+anomalies AS (
+  SELECT fiscal_year, fiscal_week, industry AS anomaly_industry, anomaly_alv, typical_alv,
+    (anomaly_alv - typical_alv) * 100 / typical_alv AS anomaly_pct_above_typical
+  FROM typical
+  QUALIFY row_number() OVER (PARTITION BY fiscal_year, fiscal_week
+    ORDER BY (anomaly_alv - typical_alv) * 100 / typical_alv DESC, industry) = 1
+)"""
+
+WEEKLY_ANOMALIES_SQL = f"WITH {_WEEKLY_LOTS}, {_ANOMALIES} SELECT * FROM anomalies"
+
+_ENRICHED = f"""{_ANOMALIES},
+top_rev AS (
+  SELECT fiscal_year, fiscal_week, industry AS top_revenue_industry, rev, lots FROM (
+    SELECT fiscal_year, fiscal_week, industry, sum(contract_price) AS rev, count(*) AS lots,
       row_number() OVER (PARTITION BY fiscal_year, fiscal_week ORDER BY sum(contract_price) DESC, industry) AS r
     FROM wlots WHERE industry IS NOT NULL GROUP BY 1, 2, 3 HAVING sum(contract_price) IS NOT NULL) WHERE r = 1
 ),
 base AS (
   SELECT w.fiscal_year, w.fiscal_week, w.alv_target, count(l.lot_id) AS total_items_sold,
-    sum(l.contract_price) AS total,
-    CASE WHEN count(l.lot_id) > 0 THEN CAST(sum(l.contract_price) AS DOUBLE) / count(l.lot_id) END AS avg_lot_value,
+    coalesce(sum(l.contract_price), 0) AS total,
+    CASE WHEN count(l.lot_id) > 0 THEN CAST(coalesce(sum(l.contract_price), 0) AS DOUBLE) / count(l.lot_id) END AS avg_lot_value,
     coalesce(CASE WHEN count(l.lot_id) > 0 THEN count(*) FILTER (WHERE l.contract_price >= 10000) * 100.0 / count(l.lot_id) END, 0) AS pct_items_10k_plus,
+    coalesce(CASE WHEN count(l.lot_id) > 0 THEN count(*) FILTER (WHERE l.contract_price < 500) * 100.0 / count(l.lot_id) END, 0) AS pct_items_under_500,
     {_GROUPS_SQL}
   FROM wk w LEFT JOIN wlots l ON l.fiscal_year = w.fiscal_year AND l.fiscal_week = w.fiscal_week
   GROUP BY 1, 2, 3
 ),
 enriched AS (
-  SELECT b.fiscal_year, b.fiscal_week, b.total_items_sold, b.avg_lot_value, b.alv_target,
+  SELECT b.fiscal_year, b.fiscal_week, b.total_items_sold, CAST(b.total AS DECIMAL(20,2)) AS total_contract_price,
+    b.avg_lot_value, b.alv_target,
     b.avg_lot_value - CAST(b.alv_target AS DOUBLE) AS alv_variance,
     CASE WHEN b.alv_target <> 0 THEN (b.avg_lot_value - CAST(b.alv_target AS DOUBLE)) * 100 / CAST(b.alv_target AS DOUBLE) END AS alv_variance_pct,
-    {", ".join(f"b.{c}" for c in ENRICHED_COLUMNS[7:21])},
+    b.pct_items_10k_plus, b.pct_items_under_500, {", ".join(f"b.{c}" for c in GROUP_COLUMNS)},
     t.top_revenue_industry,
     CASE WHEN b.total > 0 OR b.total < 0 THEN CAST(t.rev AS DOUBLE) * 100 / CAST(b.total AS DOUBLE) END AS top_revenue_pct,
+    CAST(t.rev AS DOUBLE) / t.lots AS top_revenue_alv, n.anomaly_industry, n.anomaly_alv, n.anomaly_pct_above_typical,
     CASE WHEN b.avg_lot_value >= b.alv_target THEN 'hit' WHEN b.avg_lot_value < b.alv_target THEN 'miss' END AS goal_status,
-    b.total_items_sold > 0 AS has_auctions, b.pct_items_10k_plus
+    b.total_items_sold > 0 AS has_auctions
   FROM base b LEFT JOIN top_rev t ON t.fiscal_year = b.fiscal_year AND t.fiscal_week = b.fiscal_week
+  LEFT JOIN anomalies n ON n.fiscal_year = b.fiscal_year AND n.fiscal_week = b.fiscal_week
 ),
 labelled AS (SELECT * FROM enriched WHERE goal_status IN ('hit', 'miss'))"""
 
-WEEKLY_ENRICHED_SQL = f"WITH {_WEEKLY_LOTS}, {_ENRICHED} SELECT * EXCLUDE (pct_items_10k_plus) FROM enriched"
-
-WEEKLY_ANOMALIES_SQL = f"""WITH {_WEEKLY_LOTS},
-weekly AS (
-  SELECT fiscal_year, fiscal_week, industry, CAST(sum(contract_price) AS DOUBLE) / count(*) AS anomaly_alv
-  FROM wlots WHERE industry IS NOT NULL AND contract_price IS NOT NULL GROUP BY 1, 2, 3
-),
-scored AS (
-  SELECT *, avg(anomaly_alv) OVER (PARTITION BY industry) AS typical_alv FROM weekly
-)
-SELECT fiscal_year, fiscal_week, industry AS anomaly_industry, anomaly_alv, typical_alv,
-  (anomaly_alv - typical_alv) * 100 / typical_alv AS anomaly_pct_above_typical
-FROM scored
-QUALIFY row_number() OVER (PARTITION BY fiscal_year, fiscal_week
-  ORDER BY (anomaly_alv - typical_alv) * 100 / typical_alv DESC, industry) = 1"""
+WEEKLY_ENRICHED_SQL = f"WITH {_WEEKLY_LOTS}, {_ENRICHED} SELECT * FROM enriched"
 
 CATEGORY_STATS_SQL = f"""WITH {S.SOLD}
 SELECT category, count(*) AS items_sold,
@@ -821,21 +836,10 @@ met_lists AS (
     coalesce(list_sort(list(driver) FILTER (WHERE met)), []) AS met_drivers,
     coalesce(list_sort(list(driver) FILTER (WHERE NOT met)), []) AS missed_drivers
   FROM expl GROUP BY 1, 2
-),
-weekly AS (
-  SELECT fiscal_year, fiscal_week, industry, CAST(sum(contract_price) AS DOUBLE) / count(*) AS anomaly_alv
-  FROM wlots WHERE industry IS NOT NULL AND contract_price IS NOT NULL GROUP BY 1, 2, 3
-),
-scored AS (SELECT *, avg(anomaly_alv) OVER (PARTITION BY industry) AS typical_alv FROM weekly),
-anom AS (
-  SELECT fiscal_year, fiscal_week, industry AS anomaly_industry,
-    (anomaly_alv - typical_alv) * 100 / typical_alv AS anomaly_pct_above_typical FROM scored
-  QUALIFY row_number() OVER (PARTITION BY fiscal_year, fiscal_week
-    ORDER BY (anomaly_alv - typical_alv) * 100 / typical_alv DESC, industry) = 1
 )
 SELECT e.fiscal_year, e.fiscal_week, e.total_items_sold, e.avg_lot_value, e.alv_target, e.goal_status,
   CASE WHEN e.avg_lot_value >= 12000 THEN 'EXCEEDED' WHEN e.avg_lot_value >= 10000 THEN 'HIT' ELSE 'MISSED' END AS outcome,
-  e.top_revenue_industry, a.anomaly_industry, a.anomaly_pct_above_typical, d.drivers_met, d.met_drivers, d.missed_drivers
-FROM enriched e LEFT JOIN anom a USING (fiscal_year, fiscal_week) LEFT JOIN met_lists d USING (fiscal_year, fiscal_week)
+  e.top_revenue_industry, e.anomaly_industry, e.anomaly_pct_above_typical, d.drivers_met, d.met_drivers, d.missed_drivers
+FROM enriched e LEFT JOIN met_lists d USING (fiscal_year, fiscal_week)
 WHERE e.has_auctions"""
 
