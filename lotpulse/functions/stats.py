@@ -47,7 +47,8 @@ def normal_tail(z: Column) -> Column:
 
 
 def two_sided_p(z: Column) -> Column:
-    return F.least(F.lit(1.0), 2 * normal_tail(z))
+    """P(|Z| > |z|); null for null, which ``least`` alone would turn into 1."""
+    return F.when(z.isNotNull(), F.least(F.lit(1.0), 2 * normal_tail(z)))
 
 
 def log_gamma(x: Column) -> Column:

@@ -48,7 +48,6 @@ BATCHING = {COMPLAINT: (15, 400, False), PRAISE: (15, 400, False), DISCOVERY: (2
 MIN_COMMENT_CHARS = 20
 TASK_LABELS = {COMPLAINT: ["detractor"], PRAISE: ["promoter"], DISCOVERY: list(LABELS)}
 
-REPLY_SCHEMA = T.MapType(T.StringType(), T.ArrayType(T.StringType()))
 
 
 # ---------------------------------------------------------------- batches
@@ -92,18 +91,31 @@ def reply_body(reply: Column) -> Column:
     return strip(F.coalesce(body, F.lit("")))
 
 
-def parsed_reply(body: Column) -> Column:
-    """The reply as a map from position to tags, or null when it is not one whole JSON object."""
+def json_object(text: Column) -> Column:
+    """The fields of a text that is one whole JSON object, as a map to variants; else null."""
     # The parser ignores what follows the first JSON value; inside a list it has to read on.
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(REPLY_SCHEMA),
-                         {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    whole = body.startswith("{") & body.endswith("}") & (F.size(parsed) == 1)
-    return F.when(whole, F.get(parsed, F.lit(0)))
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.try_variant_get(F.get(values, F.lit(0)), "$", "map<string,variant>"))
+
+
+def is_text_list(value: Column) -> Column:
+    """Whether a JSON value is a list that holds texts only."""
+    items = F.try_variant_get(value, "$", "array<variant>")
+    return F.coalesce(F.forall(items, lambda x: F.coalesce(F.schema_of_variant(x) == "STRING", F.lit(False))), F.lit(False))
+
+
+def parsed_reply(body: Column, n: Column) -> Column:
+    """The reply as a map from positions 1 to ``n`` to tags, or null when it is not one whole JSON
+    object or a position holds anything but a list of texts. Other keys do not matter."""
+    positions = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), lambda i: i.cast("string"))
+    own = F.map_filter(json_object(body), lambda key, _: F.array_contains(positions, key))
+    return F.when(F.forall(F.map_values(own), is_text_list),
+                  F.transform_values(own, lambda _, value: F.try_variant_get(value, "$", "array<string>")))
 
 
 def parse_replies_of(replies: DataFrame) -> DataFrame:
-    latest = _latest_per_batch(replies)
-    parsed = latest.select("task", "response_ids", parsed_reply(reply_body(F.col("reply"))).alias("_m"))
+    latest = latest_replies(replies)
+    parsed = latest.select("task", "response_ids", parsed_reply(reply_body(F.col("reply")), F.size("response_ids")).alias("_m"))
     per_response = parsed.select(
         "task", "_m", F.posexplode("response_ids").alias("_i", "response_id"))
     tags = F.when(F.col("_m").isNull(), F.array(F.lit(FAILED))).otherwise(
@@ -120,7 +132,7 @@ def parse_replies_of(replies: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _latest_per_batch(replies: DataFrame) -> DataFrame:
+def latest_replies(replies: DataFrame) -> DataFrame:
     keyed = replies.withColumn("_key", F.struct("batch_id", "task"))
     return latest_version(keyed, "_key", "replied_at").drop("_key")
 
@@ -133,7 +145,7 @@ def parse_tag_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counted_responses(replies: DataFrame) -> DataFrame:
     """Distinct (task, response_id) of the replies that count (latest per batch and task)."""
-    return (_latest_per_batch(replies).select("task", F.explode("response_ids").alias("response_id"))
+    return (latest_replies(replies).select("task", F.explode("response_ids").alias("response_id"))
             .where(F.col("response_id").isNotNull()).distinct())
 
 
@@ -359,11 +371,22 @@ _AFTER_FENCE = "substr(reply, instr(reply, '```') + 3)"
 _BODY = _STRIP.format(x=f"""(CASE WHEN instr(reply, '```json') > 0 THEN {_before_fence(_AFTER_JSON)}
   WHEN instr(reply, '```') > 0 THEN {_before_fence(_AFTER_FENCE)} ELSE reply END)""")
 
+def readable_sql(body: str) -> str:
+    """Whether a text is a JSON object whose keys 1 to n, where present, hold lists of texts."""
+    at = "'$.\"' || i || '\"'"
+    texts = (f"list_transform(range(0, CAST(json_array_length({body}, {at}) AS BIGINT)), "
+             f"lambda j: json_type({body}, {at} || '[' || j || ']') = 'VARCHAR')")
+    good = (f"CASE WHEN json_type({body}, {at}) IS NULL THEN true WHEN json_type({body}, {at}) <> 'ARRAY' THEN false "
+            f"ELSE coalesce(list_bool_and({texts}), true) END")
+    return (f"coalesce(CASE WHEN json_valid({body}) THEN CASE WHEN json_type({body}) = 'OBJECT' THEN "
+            f"coalesce(list_bool_and(list_transform(range(1, len(response_ids) + 1), lambda i: {good})), true) END END, false)")
+
+
 _TAGS = f"""latest AS (
   SELECT * FROM tag_replies QUALIFY row_number() OVER (PARTITION BY batch_id, task ORDER BY replied_at DESC) = 1
 ),
 bodies AS (SELECT task, response_ids, {_BODY} AS body FROM latest),
-checked AS (SELECT *, coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM bodies),
+checked AS (SELECT *, {readable_sql("body")} AS ok FROM bodies),
 per_resp AS (
   SELECT task, ok, body, unnest(response_ids) AS response_id, unnest(range(1, len(response_ids) + 1)) AS i FROM checked
 ),

@@ -116,7 +116,7 @@ def normal_tail(z: str) -> str:
 
 
 def two_sided_p(z: str) -> str:
-    return f"least(1.0, 2 * {normal_tail(z)})"
+    return f"(CASE WHEN {z} IS NOT NULL THEN least(1.0, 2 * {normal_tail(z)}) END)"
 
 
 def upper_tail(z: str) -> str:

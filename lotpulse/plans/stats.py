@@ -13,6 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotpulse.functions.calendar import fiscal_quarter
 from lotpulse.functions.nps import DETRACTOR, PROMOTER
 from lotpulse.functions.stats import (chi2_tail, cohens_h, effect_size, log_factorial,
                                       normal_tail, pooled_z, two_sided_p)
@@ -25,6 +26,7 @@ from lotpulse.sources.tables import Tables
 
 ALPHA = 0.05
 MIN_SIDE = 5
+MIN_TOGETHER = 20
 FISHER_SLACK = 1e-7
 RANK_METRICS = ("bought_item_count", "sold_item_count", "bought_hammer_total", "sold_hammer_total",
                 "lifetime_bids", "wins", "win_rate_pct", "avg_highest_bid", "serious_bid_pct",
@@ -172,21 +174,26 @@ def exact_interaction_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quarters
 
 def period_spike_of(pop: DataFrame) -> DataFrame:
+    """The quarter of the last answer is incomplete unless that is its last day; then it is no part
+    of the other quarters that each one is compared with."""
+    everything = Window.partitionBy(F.lit(1))  # a row per quarter
     q = pop.groupBy("fiscal_year", "fiscal_quarter").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("is_detractor").alias("detractors"))
-    everything = Window.partitionBy(F.lit(1))
-    q = q.withColumns({"_N": F.sum("n").over(everything), "_D": F.sum("detractors").over(everything)})
+        F.count(F.lit(1)).alias("n"), F.count_if("is_detractor").alias("detractors"),
+        F.max("nps_submitted_date").alias("_day"))
+    ended = fiscal_quarter(F.date_add("_day", 1)) != F.col("fiscal_quarter")
+    counts = ended | (F.col("_day") < F.max("_day").over(everything))
+    q = q.withColumns({"_n": F.when(counts, F.col("n")).otherwise(0), "_d": F.when(counts, F.col("detractors")).otherwise(0)})
+    q = q.withColumns({"_N": F.sum("_n").over(everything) - F.col("_n"), "_D": F.sum("_d").over(everything) - F.col("_d")})
     prior = q.select((F.col("fiscal_year") + 1).alias("fiscal_year"), "fiscal_quarter",
                      F.col("n").alias("_pn"), F.col("detractors").alias("_pd"))
     q = q.join(prior, ["fiscal_year", "fiscal_quarter"], "left")
     d, n = F.col("detractors").cast("double"), F.col("n").cast("double")
-    z_rest = pooled_z(d, n, (F.col("_D") - F.col("detractors")).cast("double"),
-                      (F.col("_N") - F.col("n")).cast("double"))
+    z_rest = pooled_z(d, n, F.col("_D").cast("double"), F.col("_N").cast("double"))
     z_prior = pooled_z(d, n, F.col("_pd").cast("double"), F.col("_pn").cast("double"))
     return q.select(
         "fiscal_year", "fiscal_quarter", "n", "detractors", (d / n).alias("rate"),
         z_rest.alias("z_vs_rest"), two_sided_p(z_rest).alias("p_vs_rest"),
-        F.coalesce(two_sided_p(z_rest) < ALPHA, F.lit(False)).alias("significant_vs_rest"),
+        (two_sided_p(z_rest) < ALPHA).alias("significant_vs_rest"),
         z_prior.alias("z_vs_prior_year"), two_sided_p(z_prior).alias("p_vs_prior_year"))
 
 
@@ -311,16 +318,15 @@ def proximity_of(pop: DataFrame, nearest: DataFrame, days: int = 30) -> DataFram
                  F.col("a2").alias("n_b"), F.col("b2").alias("detractors_b")),
         F.struct(F.lit("within_30_days").alias("test"), F.col("a3").alias("n_a"), F.col("b3").alias("detractors_a"),
                  F.col("a4").alias("n_b"), F.col("b4").alias("detractors_b")))).alias("_t")).select("_t.*")
-    z_rows = z_test_columns(tests.where(F.col("test") == "prior_vs_none")).select(
-        "test", "n_a", "detractors_a", "n_b", "detractors_b", F.col("z").alias("statistic"),
-        F.when(F.col("z").isNotNull(), F.col("p_value")).alias("p_value"), F.lit(False).alias("skipped"))
-    fisher_rows = tests.where(F.col("test") == "within_30_days")
-    skip = ((F.col("n_a") + F.col("n_b")) < 20) | (F.col("n_a") < MIN_SIDE) | (F.col("n_b") < MIN_SIDE)
-    tested = fisher_p(fisher_rows.where(~skip), "test").select("test", "fisher_p")
-    f_rows = fisher_rows.join(tested, "test", "left").select(
-        "test", "n_a", "detractors_a", "n_b", "detractors_b", F.lit(None).cast("double").alias("statistic"),
-        F.when(~skip, F.col("fisher_p")).alias("p_value"), skip.alias("skipped"))
-    return z_rows.unionByName(f_rows)
+    a, b, z_test = F.col("n_a"), F.col("n_b"), F.col("test") == "prior_vs_none"
+    tests = tests.withColumn("skipped", (a < MIN_SIDE) | (b < MIN_SIDE) | (~z_test & (a + b < MIN_TOGETHER)))
+    sides = ["test", "n_a", "detractors_a", "n_b", "detractors_b"]
+    tested = tests.where(~F.col("skipped")).drop("skipped")
+    none = F.lit(None).cast("double")
+    results = (z_test_columns(tested.where(z_test)).select("test", F.col("z").alias("statistic"), "p_value")
+               .unionByName(fisher_p(tested.where(~z_test), "test").select(
+                   "test", none.alias("statistic"), F.col("fisher_p").alias("p_value"))))
+    return tests.join(results, "test", "left").select(*sides, "statistic", "p_value", "skipped")
 
 
 def transaction_proximity_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,9 +394,14 @@ _ZP = S.pooled_z("detractors", "n", "p.pd", "p.pn")
 PERIOD_SPIKE_TEST_SQL = f"""WITH {_POP},
 q AS (SELECT fiscal_year, fiscal_quarter, count(*) AS n, count(*) FILTER (WHERE is_detractor) AS detractors
       FROM pop GROUP BY 1, 2),
-t AS (SELECT *, sum(n) OVER () AS tot_n, sum(detractors) OVER () AS tot_d FROM q)
+last_day AS (SELECT max(nps_submitted_date) AS d FROM pop),
+open_quarter AS (SELECT {S.fiscal_year("d")} AS fiscal_year, {S.fiscal_quarter("d")} AS fiscal_quarter FROM last_day
+  WHERE {S.fiscal_quarter("d")} = {S.fiscal_quarter("(d + 1)")}),
+others AS (SELECT q.*, o.fiscal_year IS NULL AS counts FROM q LEFT JOIN open_quarter o USING (fiscal_year, fiscal_quarter)),
+t AS (SELECT *, coalesce(sum(n) FILTER (WHERE counts) OVER (), 0) + CASE WHEN counts THEN 0 ELSE n END AS tot_n,
+        coalesce(sum(detractors) FILTER (WHERE counts) OVER (), 0) + CASE WHEN counts THEN 0 ELSE detractors END AS tot_d FROM others)
 SELECT t.fiscal_year, t.fiscal_quarter, t.n, t.detractors, t.detractors / CAST(t.n AS DOUBLE) AS rate,
-  {_ZR} AS z_vs_rest, {S.two_sided_p(_ZR)} AS p_vs_rest, coalesce({S.two_sided_p(_ZR)} < 0.05, false) AS significant_vs_rest,
+  {_ZR} AS z_vs_rest, {S.two_sided_p(_ZR)} AS p_vs_rest, {S.two_sided_p(_ZR)} < 0.05 AS significant_vs_rest,
   {_ZP} AS z_vs_prior_year, {S.two_sided_p(_ZP)} AS p_vs_prior_year
 FROM t LEFT JOIN (SELECT fiscal_year + 1 AS fiscal_year, fiscal_quarter, n AS pn, detractors AS pd FROM q) p
   ON p.fiscal_year = t.fiscal_year AND p.fiscal_quarter = t.fiscal_quarter"""
@@ -471,11 +482,9 @@ c AS (
     count(*) FILTER (WHERE days > 30), count(*) FILTER (WHERE days > 30 AND is_detractor) FROM r
 )
 SELECT test, n_a, detractors_a, n_b, detractors_b,
-  CASE WHEN test = 'prior_vs_none' THEN {_ZT} END AS statistic,
-  CASE WHEN test = 'prior_vs_none' THEN CASE WHEN {_ZT} IS NOT NULL THEN {S.two_sided_p(_ZT)} END
-       WHEN n_a + n_b >= 20 AND n_a >= 5 AND n_b >= 5 THEN {_FP} END AS p_value,
-  test = 'within_30_days' AND NOT (n_a + n_b >= 20 AND n_a >= 5 AND n_b >= 5) AS skipped
-FROM c"""
+  CASE WHEN NOT skipped AND test = 'prior_vs_none' THEN {_ZT} END AS statistic,
+  CASE WHEN skipped THEN NULL WHEN test = 'prior_vs_none' THEN {S.two_sided_p(_ZT)} ELSE {_FP} END AS p_value, skipped
+FROM (SELECT *, n_a < 5 OR n_b < 5 OR (test = 'within_30_days' AND n_a + n_b < 20) AS skipped FROM c)"""
 
 QUERIES = ("cohort_rate_tests", "exact_interaction_tests", "period_spike_test", "rank_sum_tests",
            "independence_tests", "rank_dimensions", "transaction_proximity_tests")

@@ -10,7 +10,8 @@ import pytest
 from compare import duck_for, duck_rows, spark_rows
 
 MODULES = ("nps", "curate", "weekly", "transactions", "segments", "stats", "bids", "comments",
-           "features", "models", "mart")
+           "features", "models", "mart",
+           "tag_files")
 STREAMING = ("lot_versions", "refresh")
 
 

@@ -217,9 +217,11 @@ def test_reply_with_text_after_the_object_fails(spark):
     from lotpulse.plans.comments import parsed_reply
     replies = {'{"1": ["fees"]}': {"1": ["fees"]}, '{}': {}, '{"1": ["fees"]} sorry, see {note}': None,
                '{"1": ["fees"]}, {"2": []}': None, '{"1": ["fe': None, '["fees"]': None, '': None,
-               '{"1": ["a]", "}"], "2": []}': {"1": ["a]", "}"], "2": []}}
+               '{"1": ["a]", "}"], "2": []}': {"1": ["a]", "}"], "2": []},
+               '{"1": [5]}': None, '{"1": null}': None, '{"1": "fees"}': None, '{"2": ["a", null]}': None, '{"1": [["a"]]}': None,
+               '{"note": "ok", "3": 5, "1": ["fees"]}': {"1": ["fees"]}}
     rows = spark.createDataFrame([(r,) for r in replies], "body string")
-    for row in rows.select("body", parsed_reply(F.col("body")).alias("tags")).collect():
+    for row in rows.select("body", parsed_reply(F.col("body"), F.lit(2)).alias("tags")).collect():
         assert row.tags == replies[row.body], row.body
 
 
