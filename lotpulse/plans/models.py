@@ -233,33 +233,36 @@ def compare_rules_to_models(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- saved model
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a class-balanced detractor pipeline, save it with its features and the values that
-    stand in for missing ones, load it back and score every valid response in batch."""
-    t = Tables(spark, data_dir)
-    valid = valid_responses(t.survey_responses)
-    feats = list(FE.NUMERIC_FEATURES)
-    medians = FE.feature_medians(valid, tuple(feats))
+    """Fit a class-balanced detractor pipeline on all but the latest fiscal year, save it with its
+    features and the values that stand in for missing ones, load it back and score that year."""
+    return score_later(valid_responses(Tables(spark, data_dir).survey_responses))
+
+
+def score_later(valid: DataFrame) -> DataFrame:
+    """Scores of the latest fiscal year's responses by a model of the years before, saved and loaded."""
+    spark, feats = valid.sparkSession, list(FE.NUMERIC_FEATURES)
+    latest = valid.agg(F.max("fiscal_year")).first()[0]
+    earlier = valid.where((F.col("fiscal_year") < latest) & F.col("nps_score_label").isin(DETRACTOR, PROMOTER))
+    medians = FE.feature_medians(earlier, tuple(feats))
 
     def filled(values: dict) -> list[Column]:
         return [F.coalesce(F.col(f).cast("double"), F.lit(v)).alias(f) for f, v in values.items()]
 
-    labelled = valid.where(F.col("nps_score_label").isin(DETRACTOR, PROMOTER))
-    n, detractors = labelled.agg(F.count(F.lit(1)), F.count_if(F.col("nps_score_label") == DETRACTOR)).first()
     bad = F.col("nps_score_label") == DETRACTOR
-    train = labelled.select(
+    n, detractors = earlier.agg(F.count(F.lit(1)), F.count_if(bad)).first()
+    train = earlier.select(
         *filled(medians), bad.cast("double").alias("label"),
         F.when(bad, n / max(2 * detractors, 1)).otherwise(n / max(2 * (n - detractors), 1)).alias("weight"))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=feats, outputCol="raw", handleInvalid="keep"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=0.01, maxIter=200)])
-    model = pipe.fit(train)
     path = run_dir(spark, "detractor_model")
-    model.save(f"{path}/model")
+    pipe.fit(train).save(f"{path}/model")
     spark.createDataFrame([(json.dumps(medians),)], "medians string").write.json(f"{path}/features")
     loaded = PipelineModel.load(f"{path}/model")
     saved = json.loads(spark.read.json(f"{path}/features").first()["medians"])
-    return loaded.transform(valid.select("response_id", *filled(saved))).select(
+    return loaded.transform(valid.where(F.col("fiscal_year") == latest).select("response_id", *filled(saved))).select(
         "response_id", F.element_at(vector_to_array("probability"), 2).alias("detractor_probability"),
         F.col("prediction").cast("int").alias("predicted_detractor"))
 

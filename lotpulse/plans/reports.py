@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.operators.curation import valid_responses
-from lotpulse.plans import account_models, models, nps, segments, stats
+from lotpulse.plans import account_models, comments, models, nps, segments, stats
 from lotpulse.plans.transactions import nearest_for
 from lotpulse.session import run_dir, written
 from lotpulse.sources.export import read_json, write_json
@@ -106,38 +106,51 @@ def diagnostic_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [quarter, cohort, ranks, exact, prox, logit])
 
 
-DATASET_SCHEMA = "layer string, section string, rows long, payload string"
+def nested(layers: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    """One row with a struct per layer that holds a typed list of rows per section.
+
+    Sections are small, aggregated results. Their rows are gathered in one aggregate over the
+    union of all sections, in the order of their columns.
+    """
+    rows = [df.select(F.struct(*df.columns).alias(f"{layer}.{section}"))
+            for layer, sections in layers.items() for section, df in sections.items()]
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), rows)
+    lists = together.agg(*[F.sort_array(F.collect_list(F.col(f"`{c}`"))).alias(c) for c in together.columns])
+    return lists.select(*[F.struct(*[F.col(f"`{layer}.{section}`").alias(section) for section in sections]).alias(layer)
+                          for layer, sections in layers.items()])
 
 
 def dashboard_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Descriptive, diagnostic, predictive, prescriptive and drill-down sections, each one
-    JSON document of its (small, aggregated) rows; written as JSON and read back."""
-    risk = account_models.risk_model(spark, data_dir)
-    valid = valid_responses(Tables(spark, data_dir).survey_responses)
-    sections = {
-        ("descriptive", "headline"): nps.nps_headline(spark, data_dir),
-        ("descriptive", "by_fiscal_year"): nps.nps_by_fiscal_year(spark, data_dir),
-        ("descriptive", "quarterly_trend"): nps.nps_quarterly_trend(spark, data_dir),
-        ("descriptive", "score_distribution"): nps.score_distribution(spark, data_dir),
-        ("descriptive", "by_source"): nps.nps_by_source(spark, data_dir),
-        ("descriptive", "comment_stats"): nps.comment_stats_by_label(spark, data_dir),
-        ("diagnostic", "segment_tables"): nps.segment_tables(spark, data_dir).where(F.col("fiscal_year") == REPORT_YEAR),
-        ("diagnostic", "dimension_ranking"): stats.rank_dimensions(spark, data_dir),
-        ("diagnostic", "engagement_value"): nps.engagement_value_profile(spark, data_dir),
-        ("diagnostic", "behavior"): nps.behavior_by_label(spark, data_dir),
-        ("predictive", "risk_model"): risk,
-        ("prescriptive", "recommendations"): recommendations_of(spark, valid, risk),
-        ("drill_down", "segment_coverage"): segments.segment_coverage(spark, data_dir),
-        ("drill_down", "top_accounts"): segments.top_accounts(spark, data_dir),
-    }
-    parts = [df.agg(F.lit(layer).alias("layer"), F.lit(section).alias("section"),
-                    F.count(F.lit(1)).alias("rows"),
-                    F.to_json(F.collect_list(F.struct(*df.columns))).alias("payload"))
-             for (layer, section), df in sections.items()]
-    dataset = reduce(DataFrame.unionByName, parts)
+    """Descriptive, diagnostic, predictive, prescriptive and drill-down results in one nested row,
+    for example ``descriptive.headline``; written as JSON and read back."""
+    t = Tables(spark, data_dir)
+    risk = written(account_models.risk_model(spark, data_dir), "risk_model")
+    valid = written(valid_responses(t.survey_responses), "valid_responses")
+    tags = written(comments.parse_replies_of(t.tag_replies), "comment_tags")
+    dataset = nested({
+        "descriptive": {
+            "headline": nps.nps_headline(spark, data_dir),
+            "by_fiscal_year": nps.nps_by_fiscal_year(spark, data_dir),
+            "quarterly_trend": nps.nps_quarterly_trend(spark, data_dir),
+            "score_distribution": nps.score_distribution(spark, data_dir),
+            "by_source": nps.nps_by_source(spark, data_dir),
+            "comment_stats": nps.comment_stats_by_label(spark, data_dir),
+            "tag_frequencies": comments.frequencies_of(tags, comments.counted_responses(t.tag_replies)),
+            "topics": comments.topics_by_label_of(comments.normalize_of(tags, t.topic_synonyms), valid)},
+        "diagnostic": {
+            "segment_tables": nps.segment_tables(spark, data_dir).where(F.col("fiscal_year") == REPORT_YEAR),
+            "dimension_ranking": stats.rank_dimensions(spark, data_dir),
+            "engagement_value": nps.engagement_value_profile(spark, data_dir),
+            "behavior": nps.behavior_by_label(spark, data_dir)},
+        "predictive": {"risk_model": risk, "drivers": models.logistic_drivers(spark, data_dir)},
+        "prescriptive": {"recommendations": recommendations_of(spark, valid, risk)},
+        "drill_down": {
+            "segment_coverage": segments.segment_coverage(spark, data_dir),
+            "top_accounts": segments.top_accounts(spark, data_dir),
+            "tag_examples": comments.examples_of(tags, valid)}})
     path = f"{run_dir(spark, 'dashboard')}/dataset"
     write_json(dataset, path)
-    return read_json(spark, path, spark.createDataFrame([], DATASET_SCHEMA).schema)
+    return read_json(spark, path, dataset.schema)
 
 
 QUERIES = ("recommendations", "diagnostic_findings", "dashboard_dataset")

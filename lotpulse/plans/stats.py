@@ -188,13 +188,13 @@ def period_spike_of(pop: DataFrame) -> DataFrame:
                      F.col("n").alias("_pn"), F.col("detractors").alias("_pd"))
     q = q.join(prior, ["fiscal_year", "fiscal_quarter"], "left")
     d, n = F.col("detractors").cast("double"), F.col("n").cast("double")
-    z_rest = pooled_z(d, n, F.col("_D").cast("double"), F.col("_N").cast("double"))
-    z_prior = pooled_z(d, n, F.col("_pd").cast("double"), F.col("_pn").cast("double"))
+    q = q.withColumns({"z_vs_rest": pooled_z(d, n, F.col("_D").cast("double"), F.col("_N").cast("double")),
+                       "z_vs_prior_year": pooled_z(d, n, F.col("_pd").cast("double"), F.col("_pn").cast("double"))})
+    q = q.withColumns({"p_vs_rest": two_sided_p(F.col("z_vs_rest")),
+                       "p_vs_prior_year": two_sided_p(F.col("z_vs_prior_year"))})
     return q.select(
-        "fiscal_year", "fiscal_quarter", "n", "detractors", (d / n).alias("rate"),
-        z_rest.alias("z_vs_rest"), two_sided_p(z_rest).alias("p_vs_rest"),
-        (two_sided_p(z_rest) < ALPHA).alias("significant_vs_rest"),
-        z_prior.alias("z_vs_prior_year"), two_sided_p(z_prior).alias("p_vs_prior_year"))
+        "fiscal_year", "fiscal_quarter", "n", "detractors", (d / n).alias("rate"), "z_vs_rest", "p_vs_rest",
+        (F.col("p_vs_rest") < ALPHA).alias("significant_vs_rest"), "z_vs_prior_year", "p_vs_prior_year")
 
 
 def period_spike_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """Current-lots table kept up to date from the lot feed read as a stream.
 
-The stream groups rows by lot_id and keeps, in Spark's fault-tolerant state store, the
-version with the greatest loaded_at; ties are identical copies. Each micro-batch emits the
-lots it changed (update mode) and appends them to a change log keyed by batch id, written
-with overwrite so a replayed batch writes the same files again. The current table is the
-latest version per lot over the change log. Progress and state live in the checkpoint
-folder, so a stopped query resumes where it stopped and never applies a row twice.
+The table is cut into buckets by lot_id. Each micro-batch merges its rows into the buckets that
+they fall in: it reads those buckets, keeps the version with the greatest loaded_at of every lot
+and writes the buckets anew under the batch's number. What a batch wrote is listed last, in one
+small file, so readers see a batch whole or not at all, and a batch that is run again after a
+stop writes the same files. Reading takes the newest files of each bucket as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from lotpulse.session import run_dir
 from lotpulse.sources.tables import SCHEMAS, table_path
 
 CURRENT_COLUMNS = ["lot_id", "status", "contract_price", "buyer_id", "loaded_at"]
+#: Fixed for the life of a table. A batch rewrites the buckets that its lots fall in.
+BUCKETS = 16
 
 
 def lot_feed(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,30 +34,50 @@ def lot_feed(spark: SparkSession, source: str, files_per_batch: int | None = Non
     return reader.parquet(source)
 
 
-def latest_per_lot(feed: DataFrame) -> DataFrame:
-    version = F.struct(*[F.col(c) for c in CURRENT_COLUMNS])
-    return (feed.groupBy("lot_id").agg(F.max_by(version, F.col("loaded_at")).alias("_v"))
-            .select("_v.*"))
+def newest_buckets(spark: SparkSession, table_dir: str, before: int | None = None) -> dict[int, int]:
+    """The batch that last wrote each bucket, of all batches or of those ``before`` one."""
+    log = spark.read.schema("bucket int, batch long").parquet(f"{table_dir}/written")
+    if before is not None:
+        log = log.where(F.col("batch") < before)
+    return {r["bucket"]: r["last"] for r in log.groupBy("bucket").agg(F.max("batch").alias("last")).collect()}
+
+
+def read_buckets(spark: SparkSession, table_dir: str, buckets: dict[int, int]) -> DataFrame:
+    paths = [f"{table_dir}/lots/batch={batch}/bucket={bucket}" for bucket, batch in sorted(buckets.items())]
+    if not paths:
+        return spark.createDataFrame([], latest_schema())
+    return spark.read.schema(latest_schema()).parquet(*paths)
+
+
+def merge_lots(rows: DataFrame, batch_id: int, table_dir: str, buckets: int = BUCKETS) -> None:
+    """Merge lot versions into the current table as batch ``batch_id``."""
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64("lot_id"), F.lit(buckets)).cast("int")
+    new = latest_version(rows.select(*CURRENT_COLUMNS), "lot_id", "loaded_at")
+    touched = [r["bucket"] for r in new.select(bucket.alias("bucket")).distinct().collect()]
+    held = newest_buckets(spark, table_dir, batch_id)
+    old = read_buckets(spark, table_dir, {b: held[b] for b in touched if b in held})
+    (latest_version(old.unionByName(new), "lot_id", "loaded_at").withColumn("bucket", bucket)
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table_dir}/lots/batch={batch_id}"))
+    (spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1)
+     .write.mode("overwrite").parquet(f"{table_dir}/written/batch={batch_id}"))
 
 
 def run_lot_versions(spark: SparkSession, source: str, table_dir: str,
                      files_per_batch: int | None = None) -> None:
     """Process every lot row available under ``source`` and stop; call again after new
-    files arrive. ``table_dir`` holds the change log and the query checkpoint."""
-    def append_changes(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
-
-    query = (latest_per_lot(lot_feed(spark, source, files_per_batch)).writeStream
-             .outputMode("update").foreachBatch(append_changes)
+    files arrive. ``table_dir`` holds the current table and the query checkpoint."""
+    spark.createDataFrame([], "bucket int").write.mode("ignore").parquet(f"{table_dir}/written/batch=-1")
+    query = (lot_feed(spark, source, files_per_batch).writeStream
+             .foreachBatch(lambda rows, batch_id: merge_lots(rows, batch_id, table_dir))
              .option("checkpointLocation", f"{table_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def current_lots_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current table: latest version per lot over all change-log batches."""
-    changes = spark.read.schema(latest_schema()).parquet(f"{table_dir}/changes")
-    return latest_version(changes.select(*CURRENT_COLUMNS), "lot_id", "loaded_at")
+    """The current table: one row per lot, its latest version."""
+    return read_buckets(spark, table_dir, newest_buckets(spark, table_dir)).select(*CURRENT_COLUMNS)
 
 
 def latest_schema():

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lotpulse.plans.weekly import weekly_explanation_report
 from lotpulse.session import run_dir
@@ -19,11 +20,11 @@ from lotpulse.streaming.lot_versions import lot_feed
 RUN_LOG_SCHEMA = "batch_id long, new_lot_rows long, weeks_reported long, refreshed_at timestamp"
 
 
-def run_refresh(spark: SparkSession, data_dir: str, state_dir: str, every: str | None = None) -> None:
+def run_refresh(spark: SparkSession, data_dir: str, state_dir: str, every: str | None = None) -> StreamingQuery:
     """Refresh the report for lots that arrived since the last run.
 
-    With ``every`` (such as '1 hour') the query keeps running on that timer; without it,
-    it processes what is available now and stops.
+    With ``every`` (such as '1 hour') the returned query keeps running on that timer until it is
+    stopped; without it, it has processed what is available now and ended.
     """
     def refresh(batch: DataFrame, batch_id: int) -> None:
         new_rows = batch.count()
@@ -38,6 +39,7 @@ def run_refresh(spark: SparkSession, data_dir: str, state_dir: str, every: str |
     query = writer.start()
     if not every:
         query.awaitTermination()
+    return query
 
 
 def run_log(spark: SparkSession, state_dir: str) -> DataFrame:
