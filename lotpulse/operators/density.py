@@ -176,7 +176,7 @@ def density_clusters(vectors: DataFrame, min_size: int, most: int, key: str = "t
     cluster, until = np.full(len(sample), OUTLIER), np.full(len(sample), np.inf)
     for group, held, number in zip(groups, members, numbers):
         cluster[held], until[held] = number, group.until
-    shares = np.stack([(cluster == c) / max((cluster == c).sum(), 1) for c in range(len(set(numbers)))] or [until * 0])
+    shares = np.stack([(cluster == c) / max((cluster == c).sum(), 1) for c in range(len(set(numbers)))] or [np.zeros(len(sample))])
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

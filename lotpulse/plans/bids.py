@@ -85,6 +85,35 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col("_q")[i].cast("decimal(18,2)").alias(f"p{int(p * 100)}") for i, p in enumerate(QUANTILES)])
 
 
+def second_chance_of(lots: DataFrame, bids: DataFrame) -> DataFrame:
+    """Per unsold or cancelled lot, its best bid by someone other than its seller and its former
+    buyer, with how often that bidder bid on and won sold lots.
+
+    Offers are the best of each lot before and after the shuffle, and a bidder's record is
+    summed up from one row per bidder and lot, so neither depends on how busy a bidder is.
+    """
+    known = bids.where(F.col("bidder_id").isNotNull()).join(
+        lots.select("lot_id", "status", "closed_at", "seller_id", "buyer_id"), "lot_id")
+    bidder = F.col("bidder_id")
+    eligible = known.where(
+        F.col("status").isin("no_sale", "cancelled") & F.col("amount").isNotNull() & (F.col("bid_at") <= F.col("closed_at"))
+        & ~bidder.eqNullSafe(F.col("seller_id")) & ~bidder.eqNullSafe(F.col("buyer_id")))
+    order = F.struct("amount", (-F.unix_micros("bid_at")).alias("early"), (-F.col("bid_id")).alias("first"))
+    offers = (eligible.groupBy("lot_id").agg(F.max_by(F.struct("bidder_id", "amount"), order).alias("_o"))
+              .select("lot_id", "_o.bidder_id", F.col("_o.amount").alias("offer_amount")))
+    record = (known.where("status = 'sold'").groupBy("bidder_id", "lot_id")
+              .agg(F.bool_or(F.coalesce(F.col("buyer_id") == bidder, F.lit(False))).alias("_won"))
+              .groupBy("bidder_id").agg(F.count(F.lit(1)).alias("lots_bid_on"), F.count_if("_won").alias("lots_won")))
+    return offers.join(record, "bidder_id", "left").select(
+        "lot_id", "bidder_id", "offer_amount", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lots_bid_on", "lots_won")])
+
+
+def second_chance_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every unsold or cancelled lot, the best remaining bidder to offer it to."""
+    t = Tables(spark, data_dir)
+    return second_chance_of(current_lots(t.lots), clean_bids(t.lot_bids))
+
+
 LOT_BID_SUMMARY_SQL = f"""WITH {S.CURRENT_LOTS}, {S.CLEAN_BIDS},
 per AS (
   SELECT b.lot_id, count(*) AS bids, count(DISTINCT b.bidder_id) AS bidders, max(b.amount) AS highest_bid,
@@ -106,4 +135,19 @@ SELECT d.bidder_id, d.fiscal_year, d.fiscal_week, count(*) AS bids, count(DISTIN
   CAST(coalesce(sum(d.amount), 0) AS DECIMAL(20,2)) AS amount_bid
 FROM dated d LEFT JOIN current_lots l USING (lot_id) GROUP BY 1, 2, 3"""
 
-QUERIES = ("lot_bid_summary", "bidder_activity_by_week", "approx_bidders_per_week", "approx_price_quantiles")
+SECOND_CHANCE_OFFERS_SQL = f"""WITH {S.CURRENT_LOTS}, {S.CLEAN_BIDS},
+offers AS (
+  SELECT l.lot_id, b.bidder_id, b.amount AS offer_amount FROM current_lots l JOIN clean_bids b USING (lot_id)
+  WHERE l.status IN ('no_sale', 'cancelled') AND b.bidder_id IS NOT NULL AND b.amount IS NOT NULL AND b.bid_at <= l.closed_at
+    AND b.bidder_id IS DISTINCT FROM l.seller_id AND b.bidder_id IS DISTINCT FROM l.buyer_id
+  QUALIFY row_number() OVER (PARTITION BY l.lot_id ORDER BY b.amount DESC, b.bid_at, b.bid_id) = 1
+),
+record AS (
+  SELECT b.bidder_id, count(DISTINCT l.lot_id) AS lots_bid_on,
+    count(DISTINCT l.lot_id) FILTER (WHERE l.buyer_id = b.bidder_id) AS lots_won
+  FROM clean_bids b JOIN current_lots l USING (lot_id) WHERE l.status = 'sold' GROUP BY 1
+)
+SELECT lot_id, bidder_id, offer_amount, coalesce(lots_bid_on, 0) AS lots_bid_on, coalesce(lots_won, 0) AS lots_won
+FROM offers LEFT JOIN record USING (bidder_id)"""
+
+QUERIES = ("second_chance_offers", "lot_bid_summary", "bidder_activity_by_week", "approx_bidders_per_week", "approx_price_quantiles")

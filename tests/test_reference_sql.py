@@ -11,7 +11,7 @@ from compare import duck_for, duck_rows, spark_rows
 
 MODULES = ("nps", "curate", "weekly", "transactions", "segments", "stats", "bids", "comments",
            "features", "models", "mart",
-           "tag_files")
+           "tag_files", "restatements")
 STREAMING = ("lot_versions", "refresh")
 
 
