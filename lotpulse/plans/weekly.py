@@ -8,8 +8,6 @@ pass), joined back to the goals table so that weeks without sales keep their row
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
