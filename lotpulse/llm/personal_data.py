@@ -1,18 +1,20 @@
 """Personal data in texts: fixed patterns, and identifiers found by bootstrapped contexts.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. They are
-also seeds: the label in front of a seed, such as ``contact:``, becomes a lexical pattern.
-Labels and the values behind them form a graph. Scores travel over it for a few rounds: a
+also seeds: the label in front of a seed, such as ``contact:``, or the two plain words there,
+such as ``me at``, become a lexical pattern. Labels and the values behind them form a graph. Scores travel over it for a few rounds: a
 label is as good as the values that it introduces, a value as good as the labels that
 introduce it. Values of high-scoring labels that no pattern knows are unseen identifiers. Long
 numbers are reported wherever they occur. A short or lettered value may be any word elsewhere,
-so it is one only behind its label.
+so it is one only behind its label, and plain words introduce long numbers only.
 
 All of it is built-in column functions and joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +40,41 @@ CANDIDATE = (r"(?<![^ \t-\r:=#\"'])[^ \t-\r:=#\"'0-9]*+[0-9](?:[^ \t-\r:=#\"']*[
              r"|(?<=[:=#][ \t-\r\"']{0,3})(?<![\p{L}\p{N}])[^ \t-\r:=#\"']*[\p{L}\p{N}]")
 #: Numbers with this many digits mean the same in all places.
 LONG_DIGITS = 7
-#: One or two words in front that end like a label.
-LABEL = r"((?:[^ \t-\r]+ )?[^ \t-\r]*[\p{L}\p{N}_)\"'] ?[:=#])[ \t-\r\"']*$"
+#: One or two words in front that end like a label, or two plain words.
+LABEL = (r"((?:[^ \t-\r]+ )?[^ \t-\r]*[\p{L}\p{N}_)\"'] ?[:=#](?=[ \t-\r\"']*$)"
+         r"|(?<![^ \t-\r])[\p{L}']+ [\p{L}']+(?= $))")
+#: Running sums are gathered in blocks of this size.
+BLOCK = 256
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, also where ``use`` loops over an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine`` (a sum or maximum) of the whole numbers from 0 up to each of them.
+
+    Adding to an array copies it, so blocks of BLOCK numbers are combined each, and then moved
+    by what all blocks before them give.
+    """
+    def last(found: Column) -> Column:
+        return F.coalesce(F.get(found, F.size(found) - 1), F.lit(0))
+
+    def add(found: Column, number: Column) -> Column:
+        return F.concat(found, F.array(combine(last(found), number)))
+
+    def cut(all_numbers: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_numbers), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.aggregate(
+            F.slice(all_numbers, start, F.lit(BLOCK)), F.array().cast("array<int>"), add))
+
+    def move(blocks: Column) -> Column:
+        before = F.aggregate(blocks, F.array(F.lit(0)), lambda found, block: add(found, last(block)))
+        return once(before, lambda sums: F.flatten(F.transform(
+            blocks, lambda block, i: F.transform(block, lambda number: combine(F.get(sums, i), number)))))
+
+    return once(once(numbers, cut), move)
 
 
 def matches_with_labels(text: Column, pattern: str, possible: Column) -> Column:
@@ -51,21 +86,22 @@ def matches_with_labels(text: Column, pattern: str, possible: Column) -> Column:
     both = F.when(possible, F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"),
                                      F.split(text, pattern, -1).alias("gaps")))
 
-    def total(parts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda a, part: a + F.length(part))
+    def with_ends(b: Column) -> Column:
+        sizes = F.transform(b["values"], lambda value, i: F.length(F.get(b["gaps"], i)) + F.length(value))
+        return F.struct(b["values"].alias("values"), b["gaps"].alias("gaps"),
+                        running(sizes, lambda end, size: end + size).alias("ends"))
 
     def spans(b: Column) -> Column:
         def span(value: Column, i: Column) -> Column:
-            start = total(b["gaps"], i + 1) + total(b["values"], i)
+            end = F.get(b["ends"], i)
             before = F.when(i > 0, F.right(F.get(b["values"], i - 1), F.lit(LABEL_CHARS))).otherwise("")
             front = F.right(F.concat(before, F.get(b["gaps"], i)), F.lit(LABEL_CHARS))
-            return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"),
+            return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"),
                             F.regexp_extract(front, LABEL, 1).alias("label"))
 
         return F.transform(b["values"], span)
 
-    # As the only element of an array, both parts are computed once and not for every match.
-    return F.coalesce(F.get(F.transform(F.array(both), spans), F.lit(0)),
+    return F.coalesce(once(once(both, with_ends), spans),
                       F.array().cast("array<struct<start:int,end:int,value:string,label:string>>"))
 
 
@@ -107,6 +143,29 @@ def _kind(found: Column, number: int, valid=None) -> Column:
                                                  F.lower(m["label"]).alias("label")))
 
 
+def is_signed(label: Column) -> Column:
+    """Whether the label ends in a sign and not in a plain word."""
+    return F.right(label, F.lit(1)).isin(":", "=", "#")
+
+
+def without_overlaps(base: Column, candidates: Column) -> Column:
+    """The candidates that overlap no base match.
+
+    In order of their starts, the base matches before a candidate must end before it. As
+    candidates never overlap each other, only the very next match can begin inside one.
+    """
+    def free(b: Column) -> Column:
+        return F.filter(b["all"], lambda m, i: (m["kind"] == 4) & (F.get(b["ends"], i) <= m["start"])
+                        & (F.coalesce(F.get(b["all"], i + 1)["start"], m["end"]) >= m["end"]))
+
+    def with_ends(every: Column) -> Column:
+        ends = F.transform(every, lambda m: F.when(m["kind"] < 4, m["end"]).otherwise(0))
+        return F.struct(every.alias("all"), running(ends, lambda last, end: F.greatest(last, end)).alias("ends"))
+
+    return F.when((F.size(base) == 0) | (F.size(candidates) == 0), candidates).otherwise(
+        once(once(F.array_sort(F.concat(base, candidates)), with_ends), free))
+
+
 def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns with ``base`` matches and ``candidates`` that overlap none of them."""
     t = F.col("_text")
@@ -116,11 +175,10 @@ def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
         _kind(matches_with_labels(t, CARD, t.rlike(r"[0-9](?:[ -]?[0-9]){13}")), 2, is_card),
         _kind(matches_with_labels(t, PHONE, F.contains(t, F.lit("+"))), 3, is_phone))
     wider = F.filter(_kind(matches_with_labels(t, CANDIDATE, t.rlike("[0-9]|[:=#]")), 4),
-                     lambda c: (c["label"] != "") | is_long(c["value"]))
-    free = F.filter("candidates", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+                     lambda c: is_signed(c["label"]) | is_long(c["value"]))
     return (docs.select(*keep, F.coalesce(F.col(text), F.lit("")).alias("_text"))
             .select(*keep, F.array_sort(base).alias("base"), wider.alias("candidates"))
-            .withColumn("candidates", free))
+            .withColumn("candidates", without_overlaps(F.col("base"), F.col("candidates"))))
 
 
 def last_word(label: str) -> Column:
@@ -160,7 +218,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep: tuple[str, ...
     bound = ~F.col("seed") & ~is_long(F.col("value"))
     seen = seen.withColumn("value", F.when(bound, F.concat_ws("\n", last_word("label"), "value")).otherwise(F.col("value")))
     labels = F.explode(F.array_distinct(F.array("label", last_word("label"))))
-    links = stage(seen.where("label != ''").select(labels.alias("label"), "value", "seed")
+    links = stage(seen.where("label != ''").select(labels.alias("label"), "value", "seed").where("label != ''")
                   .groupBy("label", "value").agg(F.max("seed").alias("seed")), "label_values")
     trusted = score_values(links).where(F.col("score") >= MIN_SCORE).select("value")
     added = (seen.where("not seed").join(trusted, "value").groupBy(F.col("_row").alias("_added_row"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from lotpulse.llm import personal_data
 
@@ -68,6 +69,37 @@ def test_values_of_any_form_behind_a_learned_label(documents):
     assert got[200] == [(5, 4, 17)] and got[201] == []
 
 
+def test_plain_words_in_front_of_seeds_introduce_long_numbers(documents):
+    rng = random.Random(6)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+    rows = [(i, f"w{i} please call me on +1 555 {digits(3)} {digits(4)} today") for i in range(60)]
+    rows += [(100, "just call me on 5550109999 today"), (101, "he sat me on 12 chairs"), (102, "parts made in 8881234567 pieces")]
+    got = spans_of(documents(rows))
+    assert got[100] == [(16, 4, 26)] and got[101] == got[102] == []
+
+
+def test_text_with_very_many_matches(documents):
+    """Far more matches than a block of running positions holds, base matches among them."""
+    text = " ".join(f"{i:06d} id: {i:07d}" + (f" 10.0.{i // 256 % 256}.{i % 256}" if i % 3 == 0 else "") for i in range(50_000))
+    started = time.monotonic()
+    got = spans_of(documents([(1, text)]))[1]
+    assert time.monotonic() - started < 60
+    assert [s for s in got if s[1] < 4] == expected(text)
+
+
+def test_candidates_inside_and_around_base_matches(spark):
+    """Every candidate is kept that touches no base match, however base matches overlap."""
+    rng = random.Random(8)
+    for _ in range(20):
+        base = sorted((a := rng.randrange(3000), rng.randrange(4), a + rng.randrange(1, 40), "", "") for _ in range(rng.randrange(60)))
+        edges = sorted(rng.sample(range(3000), 600))
+        found = [(a, 4, b, "", "") for a, b in zip(edges[::2], edges[1::2])]
+        kind = "array<struct<start:int,kind:int,end:int,value:string,label:string>>"
+        row = spark.createDataFrame([(base, found)], f"base {kind}, found {kind}")
+        got = row.select(personal_data.without_overlaps(row.base, row.found)).first()[0]
+        assert [tuple(m) for m in got] == [c for c in found if not any(b[0] < c[2] and c[0] < b[2] for b in base)]
+
+
 def test_empty_table_repeated_rows_and_clashing_columns(documents):
     assert personal_data.find_personal_data(documents([])).count() == 0
     docs = documents([(1, "a@b.co"), (1, "a@b.co"), (None, "1.1.1.1")]).selectExpr("*", "1 as label", "2 as value", "3 as score")
