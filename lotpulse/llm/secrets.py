@@ -2,8 +2,9 @@
 
 Fixed patterns find assignments to secret-like names, access-key ids and long hexadecimal
 runs. Other long tokens that mix letters and digits are candidates: they count as secrets
-only if a single owner holds the same value, in however many documents. A value that several
-owners share is a copied example, such as one from documentation.
+only if a single owner holds the same value, in no more than MAX_REPOSITORIES repositories. A
+value that several owners share, or that one owner repeats more widely, is a copied example,
+such as one from documentation. Paths of urls and words joined by signs are no candidates.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from lotpulse.llm.staging import stage
 
 KINDS = ("assign", "access", "hex", "owned")
 MAX_OWNERS = 1
+MAX_REPOSITORIES = 100
 MIN_VALUE, MIN_ACCESS, MIN_HEX, MIN_TOKEN, MIN_DIFFERENT = 6, 20, 24, 20, 10
 MASK = "[secret]"
 
@@ -32,6 +34,11 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]+")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{%d,}" % MIN_TOKEN)
+#: Host and path of a url, without a password in front and the query behind.
+_PATH = re.compile(r"""://(?:[^\s/?#@"'<>]*@)?([^\s?#"'<>]*)""")
+#: Numbers and words joined by signs, as in file names and paths without a scheme.
+_PART = "(?:[0-9]+|[A-Z]?[a-z]+|[A-Z]+)"
+_READABLE = re.compile(rf"[+/_=-]*{_PART}(?:[+/_=-]+{_PART})*[+/_=-]*")
 _HEX_RUNS = bytes.maketrans(bytes(range(256)), bytes(48 if chr(i) in "0123456789abcdef" else 32 for i in range(256)))
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -55,11 +62,18 @@ def scan_text(text: str, raw: bytes) -> list[tuple[int, int, int, str]]:
     if b"0" * MIN_HEX in raw.translate(_HEX_RUNS):
         found += [(m.start(), 2, m.end(), m[0]) for m in _HEX.finditer(text) if len(m[0]) >= MIN_HEX]
     if b"0" in raw.translate(_DIGITS):
-        base = [(start, end) for start, _, end, _ in found]
+        taken = [(start, end) for start, _, end, _ in found]
+        if b"://" in raw:
+            taken += [m.span(1) for m in _PATH.finditer(text)]
+        taken.sort()
+        at = last = 0  # ``last`` is where the spans that begin before the token's end reach to
         for m in _TOKEN.finditer(text):
             value = m[0]
-            if (len(set(value)) >= MIN_DIFFERENT and any(c.isalpha() for c in value)
-                    and not any(start < m.end() and m.start() < end for start, end in base)):
+            while at < len(taken) and taken[at][0] < m.end():
+                last = max(last, taken[at][1])
+                at += 1
+            if (last <= m.start() and len(set(value)) >= MIN_DIFFERENT and any(c.isalpha() for c in value)
+                    and not _READABLE.fullmatch(value)):
                 found.append((m.start(), 3, m.end(), value))
     return sorted(found)
 
@@ -83,28 +97,32 @@ def scan(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",
     return add_columns(docs, text, list(keep), T.StructType([T.StructField("matches", SPANS)]), start)
 
 
-def ownership(matches: DataFrame, owner: str) -> DataFrame:
-    """Distinct owners of each value; nulls count as one owner together."""
-    return (matches.select("value", F.col(owner).cast("string").alias("_owner")).distinct()
-            .groupBy("value").agg(F.count(F.lit(1)).alias("owners")))
+def ownership(matches: DataFrame, owner: str, repository: str) -> DataFrame:
+    """Distinct owners and repositories of each value; nulls count as one owner together."""
+    return (matches.select("value", F.col(owner).cast("string").alias("_owner"), F.col(repository).alias("_place"))
+            .distinct().groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("_places"))
+            .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("_places").alias("repositories")))
 
 
 def find_secrets(docs: DataFrame, text: str = "text", owner: str = "source",
-                 keep: tuple[str, ...] = ("doc_id", "source")) -> DataFrame:
+                 keep: tuple[str, ...] = ("doc_id", "source"), repository: str | None = None) -> DataFrame:
     """One row per document: the ``keep`` columns and ``spans``.
 
     ``spans`` holds (start, kind, end, live) by start and kind, where kind counts KINDS from
     0 and positions count characters. Base matches always stay. Candidates are added if their
-    value is live-looking: at most MAX_OWNERS owners have it. ``live`` says that of base
-    matches too. Null and empty texts have no spans; repeated rows get equal spans.
+    value is live-looking: at most MAX_OWNERS owners and MAX_REPOSITORIES repositories have it.
+    ``live`` says that of base matches too. Without a ``repository`` column each distinct text
+    stands for one, so exact copies count once. Null and empty texts have no spans; repeated rows get equal spans.
     """
     keep = tuple(dict.fromkeys((*keep, owner)))
-    found = stage(scan(docs, text, keep).withColumn("_row", F.monotonically_increasing_id()), "secret_matches")
-    matches = found.select("_row", owner, F.explode("matches").alias("match")).select(
+    placed = docs.withColumn("_repository", F.xxhash64(F.col(repository or text)))
+    found = stage(scan(placed, text, (*keep, "_repository")).withColumn("_row", F.monotonically_increasing_id()),
+                  "secret_matches")
+    matches = found.select("_row", owner, "_repository", F.explode("matches").alias("match")).select(
         "*", F.col("match.value").alias("value"))
-    live = F.col("owners") <= MAX_OWNERS
+    live = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
     judged = (matches.select("_row", "value", "match")
-              .join(ownership(matches, owner), "value").withColumn("live", live)
+              .join(ownership(matches, owner, "_repository"), "value").withColumn("live", live)
               .where((F.col("match.kind") < 3) | F.col("live"))
               .groupBy(F.col("_row").alias("_match_row"))
               .agg(F.array_sort(F.collect_list(F.struct("match.start", "match.kind", "match.end", "live")))
