@@ -29,7 +29,9 @@ from tokenizers import Tokenizer
 
 from lotpulse.llm.arrow_rows import add_columns, read_documents
 
+#: Entries of each cache, and the longest key that is kept: together they bound its bytes.
 CACHED_RUNS = 400_000
+CACHED_LENGTH = 64
 CACHED_PAIRS = 500_000
 DECODE_IDS = 1 << 17
 
@@ -76,6 +78,15 @@ class PairTable(dict):
         return fits
 
 
+def _keep(cache: dict, key: str | bytes, ids: bytes) -> None:
+    """Store short keys only: a text without spaces is one long run that hardly ever comes again."""
+    if len(key) > CACHED_LENGTH:
+        return
+    if len(cache) >= CACHED_RUNS:
+        cache.clear()
+    cache[key] = ids
+
+
 class RunEncoder(dict):
     """Token ids (little-endian unsigned 32-bit) of runs of characters without white space."""
 
@@ -109,9 +120,8 @@ class RunEncoder(dict):
         """Packed ids of one word; many runs differ only in case or punctuation around it."""
         found = self._words.get(word)
         if found is None:
-            if len(self._words) >= CACHED_RUNS:
-                self._words.clear()
-            found = self._words[word] = np.array(self.encode_word(word), "<u4").tobytes()
+            found = np.array(self.encode_word(word), "<u4").tobytes()
+            _keep(self._words, word, found)
         return found
 
     def encode_word(self, word: str) -> list[int]:
@@ -143,9 +153,7 @@ class RunEncoder(dict):
                 continue
             for word, _ in self._split.pre_tokenize_str(self._normalize.normalize_str(part)):
                 ids += self.word_ids(word)
-        if len(self) >= CACHED_RUNS:
-            self.clear()
-        self[run] = ids
+        _keep(self, run, ids)
         return ids
 
     def encode(self, text: bytes) -> bytes:

@@ -51,6 +51,16 @@ def test_ids_and_decoded_text_equal_the_library(documents, small_documents, toke
         assert row.decoded == library.decode(ids, skip_special_tokens=False), row.text
 
 
+def test_long_runs_are_not_kept(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.RunEncoder(file.read())
+    paragraph = "中文字符没有空格" * 500
+    assert encoder.encode(paragraph.encode()) == encoder.encode(paragraph.encode())
+    encoder.encode(b"short words")
+    assert sorted(encoder) == [b"short", b"words"]
+    assert all(len(word) <= bpe.CACHED_LENGTH for word in encoder._words)
+
+
 def test_counts_equal_the_library(documents, small_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
