@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. They are
 also seeds: the label in front of a seed, such as ``contact:``, or the two plain words there,
-such as ``me at``, become a lexical pattern. Labels and the values behind them form a graph. Scores travel over it for a few rounds: a
-label is as good as the values that it introduces, a value as good as the labels that
-introduce it. Values of high-scoring labels that no pattern knows are unseen identifiers. Long
-numbers are reported wherever they occur. A short or lettered value may be any word elsewhere,
-so it is one only behind its label, and plain words introduce long numbers only.
+such as ``me at``, become a lexical pattern. Labels and the values behind them form a graph.
+Scores travel over it for a few rounds: a label is as good as the values that it introduces, a
+value as good as the labels that introduce it. Values of high-scoring labels that no pattern
+knows are unseen identifiers. Long numbers are reported wherever they occur. A short or lettered
+value may be any word elsewhere, so it is one only behind its label, and plain words introduce
+long numbers only.
 
 All of it is built-in column functions and joins.
 """
