@@ -177,8 +177,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of each base kind, spans and how many look live."""
     found = find_secrets(read_documents(spark, data_dir))
     base = F.filter("spans", lambda s: s["kind"] < 3)
-    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-             for k in range(3)]
-    return found.select("doc_id", *count, F.sha2(span_text(base, KINDS), 256).alias("base_sha256"),
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    return found.select("doc_id", *map(count, range(3)), F.sha2(span_text(base, KINDS), 256).alias("base_sha256"),
                         span_text(F.col("spans"), KINDS).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
