@@ -105,3 +105,11 @@ def test_empty_table_repeated_rows_and_clashing_columns(documents):
     docs = documents([(1, "a@b.co"), (1, "a@b.co"), (None, "1.1.1.1")]).selectExpr("*", "1 as label", "2 as value", "3 as score")
     rows = personal_data.find_personal_data(docs, keep=("doc_id", "label", "value", "score")).collect()
     assert sorted((str(r.doc_id), r.label, r.value, len(r.spans)) for r in rows) == [("1", 1, 2, 1), ("1", 1, 2, 1), ("None", 1, 2, 1)]
+
+
+def test_counts_of_each_kind(documents, spark, tmp_path):
+    rows = [(1, "a@b.co, c@d.org and 10.0.0.1"), (2, "4111 1111 1111 1111"), (3, "call +1 (555) 010-9999"), (4, None)]
+    documents(rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone)
+             for r in personal_data.document_personal_data(spark, str(tmp_path)).collect()}
+    assert found == {1: (2, 1, 0, 0), 2: (0, 0, 1, 0), 3: (0, 0, 0, 1), 4: (0, 0, 0, 0)}
