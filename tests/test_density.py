@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from lotpulse.operators import density
@@ -64,3 +65,19 @@ def test_small_groups_are_outliers_and_most_limits_clusters(spark):
 def test_no_comments(spark):
     assert text.cluster_of(spark.createDataFrame([], SCHEMA)).count() == 0
     assert text.cluster_profile_of(text.cluster_of(spark.createDataFrame([], SCHEMA))).count() == 0
+
+
+def test_groups_of_copies_that_meet_at_full_similarity():
+    """Two groups of equal vectors are linked at once, so they are one group that never split."""
+    close = np.array([[1.0, 1.0, 0.0], [1.0, 1.0, 0.0], [0.0, 0.0, 0.9]])
+    groups = density.link_groups(close, np.array([50, 40, 30]), 20)
+    assert sorted(sorted(g.members) for g in groups) == [[0, 1], [2]]
+
+
+def test_many_groups_nested_in_each_other():
+    """Each representative joins the groups before it at a lower similarity than the last one."""
+    n = 2000
+    level = 0.9 - 0.3 * np.arange(n) / n
+    close = np.minimum(level[:, None], level[None, :])
+    np.fill_diagonal(close, 0.95)
+    assert density.link_groups(close, np.full(n, 25), 20)
