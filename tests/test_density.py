@@ -81,3 +81,13 @@ def test_many_groups_nested_in_each_other():
     close = np.minimum(level[:, None], level[None, :])
     np.fill_diagonal(close, 0.95)
     assert density.link_groups(close, np.full(n, 25), 20)
+
+
+def test_profile_of_comments_with_the_same_words(spark):
+    """Different texts of the same words are one cluster, however many copies each has."""
+    lines = ["Payment delayed again", "payment delayed, again", "Again payment delayed!"]  # made up for the test
+    rows = [("detractor", line) for line in lines for _ in range(30)]
+    rows += [("promoter", "Friendly staff answered questions") for _ in range(30)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA)
+    profile = text.cluster_profile_of(text.cluster_of(docs)).collect()
+    assert sorted((r.comments, r.detractors) for r in profile) == [(30, 0), (90, 90)]
