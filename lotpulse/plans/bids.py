@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotpulse.functions.calendar import utc_date
 from lotpulse.operators.calendar_join import assign_week
-from lotpulse.operators.curation import clean_bids, current_lots, sold_lots
+from lotpulse.operators.curation import clean_bids, current_lots, partitions_for, sold_lots, spread
 from lotpulse.plans import sqlparts as S
 from lotpulse.sources.tables import Tables
 
@@ -111,7 +111,9 @@ def second_chance_of(lots: DataFrame, bids: DataFrame) -> DataFrame:
 def second_chance_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unsold or cancelled lot, the best remaining bidder to offer it to."""
     t = Tables(spark, data_dir)
-    return second_chance_of(current_lots(t.lots), clean_bids(t.lot_bids))
+    n = partitions_for(t.lot_bids)
+    return second_chance_of(current_lots(spread(t.lots, n, "lot_id")),
+                            spread(clean_bids(spread(t.lot_bids, n, "bid_id")), n, "lot_id"))
 
 
 LOT_BID_SUMMARY_SQL = f"""WITH {S.CURRENT_LOTS}, {S.CLEAN_BIDS},
