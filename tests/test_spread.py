@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lotpulse.operators import curation
+from lotpulse.operators import curation, modeling
 from lotpulse.plans import bids
 
 
@@ -14,3 +14,9 @@ def test_offers_are_spread_by_the_size_of_the_bid_log(spark, data_root, monkeypa
     found.explain()
     assert n > 8 and f", {n})" in capsys.readouterr().out
     assert few and sorted(found.collect()) == few
+
+
+def test_training_frames_have_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(modeling, "ROWS_PER_PARTITION", 30)
+    assert modeling.training_frame(spark.range(100), "id").rdd.getNumPartitions() == 4
+    assert modeling.training_frame(spark.range(10), "id").rdd.getNumPartitions() == modeling.TRAINING_PARTITIONS
