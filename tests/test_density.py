@@ -91,3 +91,13 @@ def test_profile_of_comments_with_the_same_words(spark):
     docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], SCHEMA)
     profile = text.cluster_profile_of(text.cluster_of(docs)).collect()
     assert sorted((r.comments, r.detractors) for r in profile) == [(30, 0), (90, 90)]
+
+
+def test_equal_percentages_rank_by_cluster(spark):
+    counts = {0: (2001, 6000), 1: (2002, 6000), 2: (1, 2)}  # 33.35 and 33.37 %, both shown as 33.4
+    rows = spark.createDataFrame([(c, d, n) for c, (d, n) in counts.items()], "cluster int, d int, n int").selectExpr(
+        "cluster", "d", "explode(sequence(1, n)) AS response_id").selectExpr(
+        "cluster", "cast(response_id as long) AS response_id", "concat('comment ', response_id % 5) AS nps_comment",
+        "if(response_id <= d, 'detractor', 'passive') AS nps_score_label", "0.9D AS closeness")
+    found = {r.cluster_id: (r.detractor_pct, r.detractor_rank) for r in text.cluster_profile_of(rows).collect()}
+    assert found == {0: (33.4, 2), 1: (33.4, 3), 2: (50.0, 1)}
