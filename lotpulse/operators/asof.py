@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotpulse.operators.curation import spread
+
 
 def nearest_event(keys: DataFrame, events: DataFrame, by: list[str], date_col: str,
                   payload: list[str], tie_col: str) -> DataFrame:
@@ -43,20 +45,21 @@ def nearest_event(keys: DataFrame, events: DataFrame, by: list[str], date_col: s
 
 
 def running_totals(keys: DataFrame, events: DataFrame, by: list[str], date_col: str,
-                   measures: dict[str, Column], last_dates: dict[str, Column]) -> DataFrame:
+                   measures: dict[str, Column], last_dates: dict[str, Column], partitions: int = 0) -> DataFrame:
     """For each distinct (by..., date_col) of ``keys``: sums of event measures on or before
     that day, and the latest event day for each ``last_dates`` condition.
 
     ``measures`` maps output names to numeric expressions over ``events``; ``last_dates``
-    maps output names to boolean conditions marking which events count.
+    maps output names to boolean conditions marking which events count. Rows are dealt over
+    ``partitions``, if the session would use fewer.
     """
     daily = events.groupBy(*by, F.col(date_col).alias("_d")).agg(
         *[F.sum(expr).alias(name) for name, expr in measures.items()],
         *[F.max(F.when(cond, F.col(date_col))).alias(name) for name, cond in last_dates.items()])
     ks = keys.select(*by, F.col(date_col).alias("_d")).distinct()
     filler = {name: F.lit(None).cast(daily.schema[name].dataType) for name in (*measures, *last_dates)}
-    both = daily.withColumn("_k", F.lit(0)).unionByName(
-        ks.withColumn("_k", F.lit(1)).withColumns(filler))
+    both = spread(daily.withColumn("_k", F.lit(0)).unionByName(
+        ks.withColumn("_k", F.lit(1)).withColumns(filler)), partitions, *by)
     w = Window.partitionBy(*by).orderBy("_d", "_k").rowsBetween(Window.unboundedPreceding, 0)
     out = both.select(
         *by, "_d", "_k",

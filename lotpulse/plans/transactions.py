@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotpulse.functions.calendar import utc_date
 from lotpulse.functions.nps import DETRACTOR
 from lotpulse.operators.asof import nearest_event, running_totals
-from lotpulse.operators.curation import clean_bids, sold_lots, valid_responses
+from lotpulse.operators.curation import clean_bids, partitions_for, sold_lots, spread, valid_responses
 from lotpulse.operators.ranks import exact_median
 from lotpulse.plans import sqlparts as S
 from lotpulse.sources.tables import Tables
@@ -71,37 +71,42 @@ def nearest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- account totals
 
-def account_days(sold: DataFrame, bids: DataFrame) -> DataFrame:
+def account_days(sold: DataFrame, bids: DataFrame, partitions: int = 0) -> DataFrame:
     """What each account traded and bid on each day: one row per (entity_id, day).
 
     The bid log is read once. A bid on a lot that the account had not bid on before adds to
-    ``new_lots``; a busy account's bids are spread by lot until they are summed up by day.
+    ``new_lots``; a busy account's bids are spread by lot, then by day, until they are summed up.
+    Rows are dealt over ``partitions``, if the session would use fewer.
     """
     buys, sells = F.col("txn_role") == "buyer", F.col("txn_role") == "seller"
     none = F.lit(0).cast("long")
-    traded = (lot_roles(sold).groupBy("entity_id", F.col("auction_date").alias("day")).agg(
+    traded = (spread(lot_roles(sold), partitions, "entity_id", "auction_date").groupBy("entity_id", F.col("auction_date").alias("day")).agg(
         F.count_if(buys).alias("bought"), F.sum(F.when(buys, F.col("contract_price"))).alias("bought_sum"),
         F.count_if(sells).alias("sold"), F.sum(F.when(sells, F.col("contract_price"))).alias("sold_sum"))
         .withColumns({"bids": none, "new_lots": none}))
-    lot_days = (bids.where(F.col("bidder_id").isNotNull())
-                .select(F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
-                .repartition("entity_id", "lot_id").groupBy("entity_id", "lot_id", "day").agg(F.count(F.lit(1)).alias("n")))
+    placed = bids.where(F.col("bidder_id").isNotNull()).select(
+        F.col("bidder_id").alias("entity_id"), "lot_id", utc_date(F.col("bid_at")).alias("day"))
+    by_lot = max(partitions, int(bids.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lot_days = (placed.repartition(by_lot, "entity_id", "lot_id").groupBy("entity_id", "lot_id", "day").agg(F.count(F.lit(1)).alias("n")))
     first = F.min("day").over(Window.partitionBy("entity_id", "lot_id"))
-    bid = (lot_days.withColumn("_new", F.col("day") == first).groupBy("entity_id", "day")
+    bid = (spread(lot_days.withColumn("_new", F.col("day") == first), partitions, "entity_id", "day")
+           .groupBy("entity_id", "day")
            .agg(F.sum("n").alias("bids"), F.count_if("_new").alias("new_lots")))
     return traded.unionByName(bid, allowMissingColumns=True)
 
 
-def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFrame:
-    keys = resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct()
+def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame, partitions: int = 0) -> DataFrame:
+    """Each response with its account's totals up to the survey day, over ``partitions`` at least."""
+    # A join keeps the partitions of the side that is grouped already, so the keys set their number.
+    keys = spread(resp.select("entity_id", F.col("nps_submitted_date").alias("day")).distinct(), partitions, "entity_id")
     # Only surveyed accounts' days up to their last survey day can reach a total.
     horizon = keys.groupBy("entity_id").agg(F.max("day").alias("_last"))
-    events = account_days(sold, bids).join(horizon, "entity_id").where(F.col("day") <= F.col("_last"))
+    events = account_days(sold, bids, partitions).join(horizon, "entity_id").where(F.col("day") <= F.col("_last"))
     totals = running_totals(
         keys, events, ["entity_id"], "day",
         {"bought_items": F.col("bought"), "bought_total": F.col("bought_sum"), "sold_items": F.col("sold"),
          "sold_total": F.col("sold_sum"), "bids": F.col("bids"), "lots_bid_on": F.col("new_lots")},
-        {"_last_buy": F.col("bought") > 0, "_last_sell": F.col("sold") > 0, "_last_bid": F.col("bids") > 0})
+        {"_last_buy": F.col("bought") > 0, "_last_sell": F.col("sold") > 0, "_last_bid": F.col("bids") > 0}, partitions)
     joined = resp.select("response_id", "entity_id", F.col("nps_submitted_date").alias("day")).join(
         totals, ["entity_id", "day"], "left")
     zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -118,10 +123,16 @@ def enrichment_of(resp: DataFrame, sold: DataFrame, bids: DataFrame) -> DataFram
         .when(sold_n > 0, "seller_only").otherwise("never_transacted").alias("transaction_role"))
 
 
+def enrichment_for(t: Tables) -> DataFrame:
+    """The same from the stored tables, in as many partitions as the bid log needs."""
+    n = partitions_for(t.lot_bids)
+    return enrichment_of(account_responses(t), sold_lots(spread(t.lots, n, "lot_id")),
+                         clean_bids(spread(t.lot_bids, n, "bid_id")), n)
+
+
 def lot_account_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per response: buying, selling and bidding totals up to the survey day, recency, role."""
-    t = Tables(spark, data_dir)
-    return enrichment_of(account_responses(t), sold_lots(t.lots), clean_bids(t.lot_bids)).drop("days_since_last_bid")
+    return enrichment_for(Tables(spark, data_dir)).drop("days_since_last_bid")
 
 
 def transitions_of(resp: DataFrame, sold: DataFrame) -> DataFrame:
