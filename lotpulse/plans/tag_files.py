@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from lotpulse.functions.text import tidy
 from lotpulse.operators.curation import distinct_by_key
 from lotpulse.plans import comments as C
-from lotpulse.session import run_dir
+from lotpulse.session import run_dir, written
 from lotpulse.sources.tables import Tables
 
 NOT_AN_OBJECT = "not a JSON object with a list of classifications"
 NOT_TEXTS = "categories that are not a list of texts"
+#: A file takes as long to create as many rows do to compute, so tasks are sized by files.
+FILES_PER_TASK = 100
 
 
 def write_tag_files(replies: DataFrame, responses: DataFrame, path: str) -> None:
@@ -42,8 +44,9 @@ def write_tag_files(replies: DataFrame, responses: DataFrame, path: str) -> None
 
     entries = F.transform(F.coalesce("_accounts", F.array().cast("array<struct<i:int,entity_id:bigint>>")), entry)
     document = F.to_json(F.struct(entries.alias("classifications")), {"ignoreNullFields": "false"})
+    tasks = max(1, -(-replies.count() // FILES_PER_TASK))
     (found.select("task", "batch_id", F.when(F.col("_tags").isNull(), F.col("reply")).otherwise(document).alias("value"))
-     .write.partitionBy("task", "batch_id").text(path))
+     .repartition(tasks, "task", "batch_id").write.partitionBy("task", "batch_id").text(path))
 
 
 def read_tag_files(spark: SparkSession, path: str) -> DataFrame:
@@ -81,7 +84,7 @@ def load_tag_files(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     path = run_dir(spark, "tag_files")
     write_tag_files(t.tag_replies, t.survey_responses, f"{path}/files")
-    files = read_tag_files(spark, f"{path}/files")
+    files = written(read_tag_files(spark, f"{path}/files"), "tag_file_contents")  # opens each file once
     files.where("reason is not null").drop("classifications").write.parquet(f"{path}/set_aside")
     return account_flags(files)
 

@@ -40,3 +40,15 @@ def test_files_to_flags(spark):
     flags = {r.entity_id: {c: v for c, v in r.asDict().items() if v and c != "entity_id"}
              for r in tag_files.account_flags(tag_files.read_tag_files(spark, path)).collect()}
     assert flags == {101: {"topic_fees": -1, "topic_website": 1}, 102: {}, 103: {"topic_trust": 1}}
+
+
+def test_files_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tag_files, "FILES_PER_TASK", 5)
+    at = dt.datetime(2025, 1, 1)
+    replies = spark.createDataFrame([(i, "praise_tags", [i], '{"1": []}', at) for i in range(60)],
+                                    "batch_id long, task string, response_ids array<long>, reply string, replied_at timestamp")
+    path = run_dir(spark, "tag_files_test")
+    tag_files.write_tag_files(replies, spark.createDataFrame([], "response_id long, entity_id long"), path)
+    names = [f.file.rsplit("/", 1)[1] for f in tag_files.read_tag_files(spark, path).collect()]
+    assert len(names) == 60
+    assert len({name.split("-")[1] for name in names}) > 8  # the number of the task that wrote the file
