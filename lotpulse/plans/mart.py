@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotpulse.functions.calendar import utc_date
-from lotpulse.operators.curation import clean_bids, sold_lots, valid_responses
+from lotpulse.operators.curation import valid_responses
 from lotpulse.plans import sqlparts as S
 from lotpulse.plans.comments import APPLY_TOPIC_FLAGS_SQL, FLAG_COLUMNS, flagged_snapshot
 from lotpulse.plans.curate import RESPONSE_COLUMNS
-from lotpulse.plans.transactions import LOT_ACCOUNT_ENRICHMENT_SQL, enrichment_of
+from lotpulse.plans.transactions import LOT_ACCOUNT_ENRICHMENT_SQL, enrichment_for
 from lotpulse.session import written
 from lotpulse.sources.tables import Tables
 
@@ -59,8 +59,7 @@ def enriched_response_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the wide response table to a new folder under the shared one; return it as read back."""
     t = Tables(spark, data_dir)
     valid = valid_responses(t.survey_responses)
-    activity = enrichment_of(valid.where("entity_id is not null"), sold_lots(t.lots), clean_bids(t.lot_bids))
-    return written(mart_of(valid, activity, t.accounts, t.territories, flagged_snapshot(t)[1]), "enriched_responses")
+    return written(mart_of(valid, enrichment_for(t), t.accounts, t.territories, flagged_snapshot(t)[1]), "enriched_responses")
 
 
 def _tier_sql(value: str, tiers: tuple[tuple[str, int | None], ...]) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from lotpulse.operators import curation, modeling
-from lotpulse.plans import bids, transactions
+from lotpulse.plans import bids, mart, transactions
 
 
 def test_offers_are_spread_by_the_size_of_the_bid_log(spark, data_root, monkeypatch, capsys):
@@ -35,6 +35,11 @@ def test_account_totals_are_spread_by_the_size_of_the_bid_log(spark, data_root,
     account_rows_are_spread(transactions.lot_account_enrichment, spark, data_root, monkeypatch, capsys)
 
 
+def test_wide_responses_are_spread_by_the_size_of_the_bid_log(spark, data_root, monkeypatch, capsys):
+    monkeypatch.setattr(mart, "written", lambda df, job: df)
+    account_rows_are_spread(mart.enriched_response_mart, spark, data_root, monkeypatch, capsys)
+
+
 def test_training_frames_have_more_partitions_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(modeling, "ROWS_PER_PARTITION", 30)
     assert modeling.training_frame(spark.range(100), "id").rdd.getNumPartitions() == 4
