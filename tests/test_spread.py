@@ -44,3 +44,9 @@ def test_training_frames_have_more_partitions_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(modeling, "ROWS_PER_PARTITION", 30)
     assert modeling.training_frame(spark.range(100), "id").rdd.getNumPartitions() == 4
     assert modeling.training_frame(spark.range(10), "id").rdd.getNumPartitions() == modeling.TRAINING_PARTITIONS
+
+
+def test_partitions_of_large_training_frames_grow_in_size():
+    """Every pass of a fit starts a task for each partition, so their number grows slowly."""
+    found = [modeling.partitions_of(n) for n in (0, 100_000, 150_001, 600_000, 1_500_000, 9_000_000, 30_000_000)]
+    assert found == [2, 2, 4, 12, 12, 12, 40]
